@@ -127,3 +127,13 @@ def whole_days(end, start) -> Column:
 def nan_to_null(c) -> Column:
     col = _col(c)
     return F.when(~F.isnan(col), col)
+
+
+def pearson(x, y) -> Column:
+    """Pearson correlation as an aggregate; null when either side is constant or empty.
+
+    Built from population covariance and deviations so that a constant
+    column yields null instead of a division error under ANSI mode.
+    """
+    xc, yc = _col(x).cast("double"), _col(y).cast("double")
+    return F.try_divide(F.covar_pop(xc, yc), F.stddev_pop(xc) * F.stddev_pop(yc))

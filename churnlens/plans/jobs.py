@@ -127,3 +127,506 @@ def empirical_survival_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 def band_drift(spark: SparkSession, folder: str) -> DataFrame:
     return G.band_drift(load_features(spark, folder))
+
+
+# --- churn model ------------------------------------------------------------
+
+
+def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest churn scores for every customer (trained and scored in sample)."""
+    from churnlens.operators import churn_model as M
+
+    return M.churn_scores(load_features(spark, folder))
+
+
+def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC and Brier score of the churn model on customers held out from training."""
+    from churnlens.operators import churn_model as M
+
+    return M.holdout_evaluation(load_features(spark, folder))
+
+
+# --- insights and governance ---------------------------------------------------
+
+
+def cac_payback(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.cac_payback(load_features(spark, folder))
+
+
+def discount_tier_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.discount_tier_outcomes(load_features(spark, folder))
+
+
+def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.churn_drivers(load_features(spark, folder))
+
+
+ACCESS_AUDIT_SINCE = dt.datetime(2024, 10, 1)
+
+
+def access_log_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.access_log_audit(Tables(spark, folder).access_log, ACCESS_AUDIT_SINCE)
+
+
+RETENTION_AS_OF = dt.datetime(2025, 1, 15)
+
+
+def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer feed rows kept by the retention policy (see ``run_retention`` for the write)."""
+    from churnlens.operators import insights as X
+
+    t = Tables(spark, folder)
+    erased = X.erased_customers(t.erasure_requests, RETENTION_AS_OF)
+    return X.apply_retention(t.churn_records, erased, RETENTION_AS_OF)
+
+
+def run_retention(spark: SparkSession, folder: str, out_dir: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
+    """Write the retained customers, promotions and invoices to ``out_dir``.
+
+    The source tables are never modified.  Returns removed-row counts per
+    table and reason.
+    """
+    from churnlens.operators import insights as X
+
+    t = Tables(spark, folder)
+    erased = X.erased_customers(t.erasure_requests, as_of)
+    counts = []
+    for name in ("churn_records", "promotions", "invoices"):
+        src = getattr(t, name)
+        X.apply_retention(src, erased, as_of).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+        counts.append(X.retention_removals(src, erased, as_of).withColumn("table_name", F.lit(name)))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.select("table_name", "reason", F.col("count").alias("rows_removed"))
+
+
+def hard_churn(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.hard_churn(load_silver(spark, folder).billing_current)
+
+
+def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.mrr_movements(load_silver(spark, folder).billing_current)
+
+
+def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    silver = load_silver(spark, folder)
+    return X.key_reconciliation(silver.billing, silver.customer_snapshot)
+
+
+def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.run_success_rate(Tables(spark, folder).dag_runs)
+
+
+def repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.repeat_offenders(Tables(spark, folder).incidents)
+
+
+def approx_distinct_invoicing_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import insights as X
+
+    return X.approx_distinct_invoicing_customers(C.conform_billing(Tables(spark, folder).invoices))
+
+
+def discount_usage_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the discount-usage alert (the streaming form is in ``churnlens.streaming``)."""
+    from churnlens.operators import insights as X
+
+    return X.discount_usage(Tables(spark, folder).invoices)
+
+
+# --- data quality --------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    silver = load_silver(spark, folder)
+    return Q.check_not_null(
+        {
+            "conform_customers": (silver.customers, ["customer_id", "signup_ts", "product_tier", "monthly_recurring_revenue"]),
+            "conform_billing": (silver.billing, ["customer_id", "invoice_id", "invoice_ts", "invoice_amount"]),
+            "conform_promotions": (silver.promotions, ["promotion_id", "customer_id", "promotion_start_ts", "discount_percent"]),
+        }
+    )
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    silver = load_silver(spark, folder)
+    return Q.check_unique(
+        {
+            "conform_customers": (silver.customers, "customer_id"),
+            "dedupe_promotions": (silver.promotions_resolved, "promotion_surrogate_key"),
+            "customer_features": (features_from_silver(silver), "customer_id"),
+        }
+    )
+
+
+def check_promotion_before_churn(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    silver = load_silver(spark, folder)
+    return Q.check_promotion_before_churn(silver.promotions_resolved, silver.customer_snapshot)
+
+
+def check_invoice_math(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    return Q.check_invoice_math(Tables(spark, folder).invoices)
+
+
+def check_required_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    return Q.check_required_cohorts(K.kaplan_meier_curves(load_features(spark, folder)))
+
+
+def check_tolerances(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    raw = Tables(spark, folder).churn_records
+    silver = load_silver(spark, folder)
+    recon = S.reconcile_layers(raw, silver.customers)
+    return Q.check_tolerances(recon, G.band_drift(features_from_silver(silver)))
+
+
+def quality_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    b = Bronze.load(spark, folder)
+    return Q.quality_checkpoint(b.churn_records, b.promotions, b.invoices)
+
+
+def digest_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    return Q.digest_contract_audit(Tables(spark, folder).digests)
+
+
+# --- reporting ----------------------------------------------------------------
+
+
+def reporting_bundle(spark: SparkSession, folder: str):
+    from churnlens.operators import reporting as B
+
+    b = Bronze.load(spark, folder)
+    return B.conform_for_reporting(b.churn_records, b.invoices, b.promotions)
+
+
+def conform_for_reporting(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting_bundle(spark, folder).customers
+
+
+def reporting_completeness(bundle) -> DataFrame:
+    from churnlens.operators import quality as Q
+
+    return Q.column_completeness(
+        {
+            "customers": (bundle.customers, ["customer_id", "signup_date", "product_tier"]),
+            "billing": (bundle.invoices, ["customer_id", "invoice_date", "invoice_amount"]),
+            "promotions": (bundle.promotions, ["customer_id", "start_date", "discount_percent"]),
+        }
+    )
+
+
+def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting_completeness(reporting_bundle(spark, folder))
+
+
+DASHBOARD_FILTER = {"region": "EU", "tier": "Pro", "start": dt.date(2024, 1, 1), "end": dt.date(2024, 3, 31)}
+
+
+def filter_population(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import reporting as B
+
+    return B.population_rows(B.filter_population(reporting_bundle(spark, folder), **DASHBOARD_FILTER))
+
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import reporting as B
+
+    return B.kpi_summary(reporting_bundle(spark, folder))
+
+
+def leadership_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import reporting as B
+
+    return B.leadership_indicators(reporting_bundle(spark, folder))
+
+
+def cohort_tenure_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import reporting as B
+
+    return B.cohort_tenure_matrix(reporting_bundle(spark, folder).customers)
+
+
+def tier_survival_grid(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import reporting as B
+
+    return B.tier_survival_grid(reporting_bundle(spark, folder).customers)
+
+
+def journey_flows(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import reporting as B
+
+    return B.journey_flows(reporting_bundle(spark, folder).customers)
+
+
+def discount_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import reporting as B
+
+    return B.discount_scenarios(B.leadership_indicators(reporting_bundle(spark, folder)))
+
+
+def _layer_health(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    t = Tables(spark, folder)
+    return M.layer_health(t.monitor_metrics, t.incidents)
+
+
+DIGEST_DATE = dt.date(2024, 12, 31)
+
+
+def daily_digest_figures(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+    from churnlens.operators import reporting as B
+
+    return B.daily_digest_figures(reporting_bundle(spark, folder), M.health_summary(_layer_health(spark, folder)), DIGEST_DATE)
+
+
+def dashboard_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of one filtered dashboard view (see ``serve_dashboard`` for every panel)."""
+    from churnlens.operators import reporting as B
+
+    return B.dashboard_figures(B.filter_population(reporting_bundle(spark, folder), **DASHBOARD_FILTER))
+
+
+def serve_dashboard(spark: SparkSession, folder: str, region="EU", tier="Pro", start=dt.date(2024, 1, 1), end=dt.date(2024, 3, 31)) -> dict:
+    """Every panel of one dashboard request, tagged with source layer and snapshot time."""
+    from churnlens.operators import reporting as B
+
+    bundle = reporting_bundle(spark, folder)
+    kept = B.filter_population(bundle, region, tier, start, end)
+    b = Bronze.load(spark, folder)
+    snapshot = b.churn_records.select("ingested_at_utc").unionByName(b.invoices.select("ingested_at_utc")).unionByName(
+        b.promotions.select("ingested_at_utc")
+    ).agg(F.max("ingested_at_utc").alias("snapshot_ts"))
+    return {
+        "figures": B.dashboard_figures(kept).crossJoin(snapshot).withColumn("source_layer", F.lit(bundle.source_layer)),
+        "cohort_tenure_matrix": B.cohort_tenure_matrix(kept.customers),
+        "tier_survival_grid": B.tier_survival_grid(kept.customers),
+        "journey_flows": B.journey_flows(kept.customers),
+    }
+
+
+# --- monitoring -----------------------------------------------------------------
+
+
+def volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    silver = load_silver(spark, folder)
+    b = Bronze.load(spark, folder)
+    feats = features_from_silver(silver)
+    return M.volume_monitor(
+        {
+            "bronze_churn": b.churn_records,
+            "silver_customers": silver.customer_snapshot,
+            "bronze_billing": b.invoices,
+            "silver_billing": silver.billing_current,
+            "gold_customer_ltv": G.customer_ltv(feats),
+            "gold_survival_cohort_summary": K.survival_milestones(K.kaplan_meier_curves(feats)),
+        }
+    )
+
+
+FRESHNESS_AS_OF = dt.datetime(2025, 1, 15, 12, 0)
+
+
+def freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    silver = load_silver(spark, folder)
+    b = Bronze.load(spark, folder)
+    return M.freshness_monitor(
+        {
+            "bronze_churn": b.churn_records,
+            "bronze_billing": b.invoices,
+            "silver_customers": silver.customer_snapshot,
+            "silver_billing": silver.billing_current,
+        },
+        FRESHNESS_AS_OF,
+    )
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.schema_drift(Tables(spark, folder).schema_snapshots)
+
+
+THRESHOLD_AS_OF = dt.datetime(2025, 1, 1)
+
+
+def learn_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.learn_thresholds(Tables(spark, folder).monitor_metrics, THRESHOLD_AS_OF)
+
+
+def zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.zscore_anomalies(Tables(spark, folder).monitor_metrics)
+
+
+def layer_health(spark: SparkSession, folder: str) -> DataFrame:
+    return _layer_health(spark, folder)
+
+
+def health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.health_summary(_layer_health(spark, folder))
+
+
+def layer_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.layer_incidents(Tables(spark, folder).incidents, "gold", "OPEN", 100)
+
+
+def incident_triage(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.incident_triage(Tables(spark, folder).incidents)
+
+
+ROUTING_AS_OF = dt.datetime(2025, 1, 1)
+
+
+def incident_routing(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.incident_routing(Tables(spark, folder).incidents, ROUTING_AS_OF)
+
+
+def error_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import monitoring as M
+
+    return M.error_rollup(Tables(spark, folder).pipeline_errors)
+
+
+# --- service levels ---------------------------------------------------------------
+
+SLA_AS_OF = dt.datetime(2025, 1, 15, 12, 0)
+SLA_HISTORY_AS_OF = dt.datetime(2025, 1, 1)
+
+
+def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS_OF) -> DataFrame:
+    from churnlens.operators import quality as Q
+    from churnlens.operators import sla as L
+
+    bundle = reporting_bundle(spark, folder)
+    b = Bronze.load(spark, folder)
+    rows = (
+        bundle.customers.agg(F.count(F.lit(1)).alias("a"))
+        .crossJoin(bundle.invoices.agg(F.count(F.lit(1)).alias("b")))
+        .crossJoin(bundle.promotions.agg(F.count(F.lit(1)).alias("c")))
+        .select((F.col("a") + F.col("b") + F.col("c")).alias("rows"))
+    )
+    snapshot = b.churn_records.select("ingested_at_utc").unionByName(b.invoices.select("ingested_at_utc")).unionByName(
+        b.promotions.select("ingested_at_utc")
+    ).agg(F.max("ingested_at_utc").alias("snapshot_ts"))
+    overall = reporting_completeness(bundle).where(F.col("table_name") == "overall")
+    facts = L.data_facts(rows, snapshot, overall, bundle.source_layer)
+    audit = Q.digest_contract_audit(Tables(spark, folder).digests).join(
+        Tables(spark, folder).digests.select("digest_id", "generated_at", "pipeline"), ["digest_id", "generated_at"]
+    )
+    return L.sla_items_full(facts, L.latest_digest_status(audit), as_of)
+
+
+def sla_items(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    return sla_items_full(spark, folder).select(*L.SLA_ITEM_COLUMNS)
+
+
+def sla_score(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    return L.sla_score(sla_items_full(spark, folder))
+
+
+def sla_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    items = sla_items_full(spark, folder)
+    return L.sla_alerts(items, L.sla_score(items))
+
+
+def sla_history_log(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    return L.sla_history_log(Tables(spark, folder).sla_history_lines)
+
+
+def sla_runs(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    return L.sla_runs(sla_history_log(spark, folder))
+
+
+def sla_run_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    return L.sla_run_deltas(sla_runs(spark, folder), SLA_HISTORY_AS_OF)
+
+
+def sla_audit_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    items = sla_items_full(spark, folder)
+    runs = sla_runs(spark, folder)
+    return L.sla_audit_bundle(items, L.sla_score(items), runs, L.sla_run_deltas(runs, SLA_HISTORY_AS_OF))
+
+
+def sla_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    return L.sla_status_counts(sla_history_log(spark, folder))
+
+
+def sla_trend_series(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.operators import sla as L
+
+    return L.sla_trend_series(sla_runs(spark, folder))
+
+
+def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of the feed and operations tables stored in ``folder``."""
+    from churnlens.operators import sla as L
+    from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES
+
+    return L.file_manifest(spark, folder, [f"{n}.parquet" for n in (*FEED_TABLES, *OPERATIONS_TABLES)])

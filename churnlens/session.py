@@ -35,14 +35,17 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_root(spark: SparkSession) -> str:
+    """Durable folder shared by all executors for job outputs and lineage cuts.
 
-    The checkpoint directory is read from ``spark.checkpoint.dir`` (the
-    setting the cluster names for shared, durable scratch space).  Callers
-    that run without one (tests, local runs) must set it first.
+    ``spark.checkpoint.dir`` names it on a cluster; without one, the catalog's
+    warehouse folder (``spark.sql.warehouse.dir``) is used, which is where
+    Spark keeps managed tables anyway.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder before running this job")
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return base or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh, uniquely named folder under ``shared_root`` for one job run."""
+    return os.path.join(shared_root(spark).rstrip("/"), f"churnlens-{purpose}-{uuid.uuid4().hex[:12]}")
