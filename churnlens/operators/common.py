@@ -22,3 +22,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]).select(*df.columns)
 
+
+
+def dense_index(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``_index``: 0-based position of each row in ``order`` (a unique key).
+
+    Rows are range-partitioned on the order (so no single task holds them
+    all), numbered within each partition, and shifted by the row counts of
+    the partitions before it: a table of one row per partition.
+    """
+    from pyspark.sql import Window
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_pn"))
+    offsets = sizes.select(
+        "_part", F.coalesce(F.sum("_pn").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+    )
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    out = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+    return out.withColumn("_index", (F.col("_off") + F.col("_local")).cast("bigint")).drop("_part", "_off", "_local")

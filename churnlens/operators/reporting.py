@@ -125,8 +125,8 @@ def kpi_table(customers: DataFrame, promotions: DataFrame, by: Sequence[str] = (
     cust = customers.groupBy(*by).agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.avg(F.col("churned").cast("double")).alias("_churn"),
-        F.sum(mrr).alias("_M"),
-        F.avg(mrr).alias("_m"),
+        F.sum(mrr).alias("_mrr_sum"),
+        F.avg(mrr).alias("_mrr_mean"),
         F.sum(F.when(F.col("churned"), mrr)).alias("_lost"),
     )
     promos = promotions
@@ -141,7 +141,7 @@ def kpi_table(customers: DataFrame, promotions: DataFrame, by: Sequence[str] = (
         base = cust.join(pro, by, "left")
     else:
         base = cust.crossJoin(pro)
-    M, m = F.col("_M"), F.col("_m")
+    M, m = F.col("_mrr_sum"), F.col("_mrr_mean")
     expansion = F.coalesce(F.col("_clip") / 100.0 * M * EXPANSION_RATE, F.lit(0.0))
     nrr = F.when(M > 0, (M + expansion - F.coalesce(F.col("_lost"), F.lit(0.0))) / M).otherwise(F.lit(1.0))
     ltv_cac = F.coalesce(LTV_MONTHS * m / F.greatest(F.lit(CAC_FLOOR), CAC_SHARE * m), F.lit(0.0))
@@ -219,11 +219,14 @@ def journey_flows(customers: DataFrame) -> DataFrame:
     """Four flow edges: leads, qualified, won, then retained or churned."""
     agg = customers.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("churned")).alias("a"))
     won = F.floor(F.col("n") * WON_RATE).cast("bigint")
+    def edge(src: str, dst: str, value: Column) -> Column:
+        return F.struct(F.lit(src).alias("source"), F.lit(dst).alias("target"), value.cast("bigint").alias("value"))
+
     edges = F.array(
-        F.struct(F.lit("Leads").alias("source"), F.lit("Qualified").alias("target"), F.col("n").cast("bigint").alias("value")),
-        F.struct(F.lit("Qualified"), F.lit("Won"), won),
-        F.struct(F.lit("Won"), F.lit("Retained"), F.col("a").cast("bigint")),
-        F.struct(F.lit("Won"), F.lit("Churned"), F.greatest(F.lit(0).cast("bigint"), won - F.col("a"))),
+        edge("Leads", "Qualified", F.col("n")),
+        edge("Qualified", "Won", won),
+        edge("Won", "Retained", F.col("a")),
+        edge("Won", "Churned", F.greatest(F.lit(0).cast("bigint"), won - F.col("a"))),
     )
     return agg.select(F.inline(edges))
 

@@ -630,3 +630,68 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES
 
     return L.file_manifest(spark, folder, [f"{n}.parquet" for n in (*FEED_TABLES, *OPERATIONS_TABLES)])
+
+
+# --- publishing, exports and generated inputs ----------------------------------
+
+
+def silver_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the silver models under the session's shared folder."""
+    from churnlens.plans import publish
+
+    return publish.silver_publish(spark, folder)
+
+
+def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish silver, then the tested gold models."""
+    from churnlens.plans import publish
+
+    return publish.daily_gold_build(spark, folder)
+
+
+def quality_gate_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the checkpoint result and report its verdict row (gating is ``publish.quality_gate_run``)."""
+    from churnlens.plans import publish
+
+    return publish.quality_gate_run(spark, folder, fail=False)
+
+
+def sla_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.plans import publish
+
+    return publish.sla_report_run(spark, folder)
+
+
+def export_promotions_xml(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the promotion feed as XML and read it back as text."""
+    from churnlens.session import shared_dir
+    from churnlens.sources import exports
+
+    promos = Tables(spark, folder).promotions
+    path = shared_dir(spark, "promotions-xml")
+    exports.export_promotions_xml(promos, path)
+    return exports.read_promotions_xml(spark, path, promos.columns)
+
+
+EXPORT_CONFIG = {"source": "promotions", "format": "parquet", "purpose": "downstream testing"}
+
+
+def export_with_run_record(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.session import shared_dir
+    from churnlens.sources import exports
+
+    return exports.export_with_run_record(Tables(spark, folder).promotions, shared_dir(spark, "export"), "promotion_feed_export", EXPORT_CONFIG)
+
+
+def augment_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic promotions drawn from the customer feed's ids (seed 42, 1000 rows)."""
+    from churnlens.operators import augment
+
+    return augment.augment_promotions(Tables(spark, folder).churn_records)
+
+
+def bronze_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    from churnlens.sources import ingest
+
+    b = Bronze.load(spark, folder)
+    return ingest.bronze_load_ledger(b.churn_records, b.promotions, b.invoices)
