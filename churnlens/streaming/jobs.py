@@ -18,7 +18,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from churnlens.sources.ingest import CUSTOMER_LANDING_SCHEMA
 
 
-def incremental_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, fmt: str = "parquet") -> None:
+def incremental_ingest(
+    spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str, fmt: str = "parquet", null_value: str = ""
+) -> None:
     """Append newly arrived customer landing CSV files to bronze.
 
     The file source records every file it has read in the checkpoint, so a
@@ -28,6 +30,7 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, c
     stream = (
         spark.readStream.schema(CUSTOMER_LANDING_SCHEMA)
         .option("header", "true")
+        .option("nullValue", null_value)
         .csv(landing_dir)
         .select(F.col("_metadata.file_path").alias("source_file"), *CUSTOMER_LANDING_SCHEMA.fieldNames())
     )
