@@ -143,3 +143,74 @@ def replay_filter_batch(invoices: DataFrame, delay: dt.timedelta = dt.timedelta(
 
     keyed = invoices.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").applyInPandas(fn, schema)
     return keyed.unionByName(invoices.where(F.col("invoice_id").isNull()))
+
+
+USAGE_DELTA_SCHEMA = "invoice_month string, d_invoices int, d_discounted int"
+
+
+def _latest_version_deltas(key, batches, state):
+    """Per invoice id: when a newer version arrives, retract the old one and add the new."""
+    frames = [f for f in batches if len(f)]
+    if not frames or key[0] is None:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    rows["_s"] = rows["synced_at"].map(lambda t: pd.Timestamp(t).value // 1000)
+    rows["_i"] = rows["ingested_at_utc"].map(lambda t: pd.Timestamp(t).value // 1000)
+    best = rows.sort_values(["_s", "_i"], kind="stable").iloc[-1]
+    new = (int(best["_s"]), int(best["_i"]))
+    out = []
+    if state.exists:
+        old_s, old_i, old_month, old_disc = state.get
+        if new <= (old_s, old_i):
+            return
+        out.append((old_month, -1, -int(bool(old_disc))))
+    month = best["invoice_month"] if isinstance(best["invoice_month"], str) else None
+    disc = bool(best["discounted"])
+    out.append((month, 1, int(disc)))
+    state.update((new[0], new[1], month, disc))
+    yield pd.DataFrame(out, columns=["invoice_month", "d_invoices", "d_discounted"])
+
+
+def discount_usage_stream(spark: SparkSession, source_dir: str, delta_dir: str, checkpoint_dir: str) -> None:
+    """Stream invoices into a log of per-month count changes.
+
+    State per invoice id holds its current version (by synced_at, then load
+    time); a newer version retracts the old month's counts and adds the new
+    one, so late and re-sent rows are all accounted for.  The alert table is
+    the sum of the log per month (``discount_usage_from_deltas``).
+    """
+    from churnlens.functions import parsing as P
+
+    schema = T._parse_datatype_string(INVOICE_STREAM_SCHEMA)
+    stream = spark.readStream.schema(schema).parquet(source_dir).where(F.col("invoice_id").isNotNull())
+    prepared = stream.select(
+        F.trim("invoice_id").alias("invoice_id"),
+        "synced_at",
+        "ingested_at_utc",
+        F.date_format(P.iso_timestamp(F.col("invoice_date")), "yyyy-MM").alias("invoice_month"),
+        F.coalesce(F.col("discount_amount") > 0, F.lit(False)).alias("discounted"),
+    )
+    deltas = prepared.groupBy("invoice_id").applyInPandasWithState(
+        _latest_version_deltas,
+        outputStructType=USAGE_DELTA_SCHEMA,
+        stateStructType="synced_us long, ingested_us long, invoice_month string, discounted boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    query = (
+        deltas.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(delta_dir)
+    )
+    query.awaitTermination()
+
+
+def discount_usage_from_deltas(spark: SparkSession, delta_dir: str) -> DataFrame:
+    """Per month with a current invoice: invoices, discounted ones and the alert."""
+    log = spark.read.schema(USAGE_DELTA_SCHEMA).parquet(delta_dir).where(F.col("invoice_month").isNotNull())
+    out = log.groupBy("invoice_month").agg(
+        F.sum("d_invoices").cast("bigint").alias("invoices"), F.sum("d_discounted").cast("bigint").alias("discounted")
+    ).where(F.col("invoices") > 0)
+    return out.withColumn("alert", F.col("discounted") == 0)
