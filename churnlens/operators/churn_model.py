@@ -40,7 +40,7 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 32
     partitions: int = 8
-    max_memory_mb: int = 1024
+    max_memory_mb: int = 2048
 
 
 def churn_label(state: Column) -> Column:
@@ -103,7 +103,10 @@ def churn_scores(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Train on the customer features and score the same customers (in sample)."""
-    frame = model_frame(features)
+    from churnlens.session import materialize
+
+    # Counting, fitting and scoring all read the frame: compute it once.
+    frame = materialize(model_frame(features), "churn-model-frame")
     model, constant = fit_forest(frame, params)
     scored = score_frame(model, constant, frame)
     return scored.select(
@@ -123,7 +126,9 @@ def holdout_split(customer_id: Column) -> Column:
 
 def holdout_evaluation(features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Train on three quarters of the customers; AUC and Brier score on the rest."""
-    frame = model_frame(features).withColumn("_held", holdout_split(F.col("customer_id")))
+    from churnlens.session import materialize
+
+    frame = materialize(model_frame(features).withColumn("_held", holdout_split(F.col("customer_id"))), "holdout-frame")
     train = frame.where(~F.col("_held")).drop("_held")
     hold = frame.where(F.col("_held")).drop("_held")
     model, constant = fit_forest(train, params)

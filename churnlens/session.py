@@ -49,3 +49,15 @@ def shared_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under ``shared_root`` for one job run."""
     return os.path.join(shared_root(spark).rstrip("/"), f"churnlens-{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under ``shared_root`` and return a scan of it.
+
+    Used where several passes read the same derived input (model fitting
+    then scoring): the lineage is cut at a durable table, so a lost executor
+    re-reads files instead of recomputing the whole upstream plan.
+    """
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
