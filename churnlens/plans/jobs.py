@@ -691,7 +691,11 @@ def augment_promotions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per bronze run and table; appends the ledger as CSV and writes run records as JSON."""
+    from churnlens.session import shared_dir
     from churnlens.sources import ingest
 
     b = Bronze.load(spark, folder)
-    return ingest.bronze_load_ledger(b.churn_records, b.promotions, b.invoices)
+    ledger = ingest.bronze_load_ledger(b.churn_records, b.promotions, b.invoices)
+    ingest.write_load_ledger(ledger, shared_dir(spark, "load-ledger"), {"churn": "parquet", "promotions": "parquet", "billing": "parquet"})
+    return ledger

@@ -189,3 +189,43 @@ def sla_report_run(
     if strict and scores.where(F.col("alert_count") > 0).limit(1).count() > 0:
         raise SlaBreachError(f"SLA breach; report written to {out_dir}")
     return scores
+
+
+def _versions(spark: SparkSession, table_root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The newest complete version of a keyed table, or None when there is none."""
+    versions = _versions(spark, table_root)
+    return spark.read.parquet(f"{table_root.rstrip('/')}/v={versions[-1]:08d}") if versions else None
+
+
+def upsert_latest(spark: SparkSession, table_root: str, updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Merge ``updates`` into a keyed table: the latest row per key wins.
+
+    The merged table is written whole as the next version folder; a version
+    counts only once its write has committed (``_SUCCESS``), so readers of
+    ``read_current`` never see a partial merge.  Re-merging the same rows, or
+    older ones, changes no row; feeding rows in several batches gives the
+    same table as one batch.
+    """
+    from churnlens.operators.common import latest_per_key
+
+    current = read_current(spark, table_root)
+    rows = updates if current is None else current.unionByName(updates.select(*current.columns))
+    merged = latest_per_key(rows, keys, order)
+    versions = _versions(spark, table_root)
+    nxt = (versions[-1] + 1) if versions else 1
+    merged.write.parquet(f"{table_root.rstrip('/')}/v={nxt:08d}")
+    return read_current(spark, table_root)
