@@ -68,6 +68,17 @@ def tier_kaplan_meier(features: DataFrame) -> DataFrame:
     )
 
 
+def signup_cohort_kaplan_meier(features: DataFrame) -> DataFrame:
+    """Curves per signup month (null signup labelled unknown): true retention by cohort."""
+    return kaplan_meier(
+        features,
+        F.coalesce(F.date_format("signup_ts", "yyyy-MM"), F.lit("unknown")),
+        F.col("customer_tenure_months"),
+        F.col("is_churned"),
+        group_name="signup_month",
+    )
+
+
 def survival_milestones(curves: DataFrame, months: Sequence[int] = MILESTONE_MONTHS, group_name: str = "cohort_label") -> DataFrame:
     """Survival at the last curve point at or before each milestone (0 if none)."""
     t = F.col("timeline_month")

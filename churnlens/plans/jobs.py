@@ -121,6 +121,11 @@ def tier_kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
     return K.tier_kaplan_meier(load_features(spark, folder))
 
 
+def signup_cohort_kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
+    """Kaplan-Meier retention per signup month, the survival counterpart of the cohort matrix."""
+    return K.signup_cohort_kaplan_meier(load_features(spark, folder))
+
+
 def empirical_survival_steps(spark: SparkSession, folder: str) -> DataFrame:
     return K.empirical_survival_steps(load_features(spark, folder))
 
