@@ -250,10 +250,11 @@ def run_success_rate(dag_runs: DataFrame, target: float = 0.995, recovery_minute
     """Daily and rolling success rates per pipeline, with failure recovery times."""
     runs = dag_runs.dropDuplicates(["dag_id", "run_id"]).where(F.col("state").isin(*FINISHED_STATES))
     by_start = Window.partitionBy("dag_id").orderBy("start_date", "run_id")
-    next_ok = F.first(F.when(F.col("state") == "success", F.col("end_date")), ignorenulls=True).over(
+    # The next success decides, even when its end time is unknown (recovery then unknown too).
+    next_ok = F.first(F.when(F.col("state") == "success", F.struct(F.col("end_date").alias("e"))), ignorenulls=True).over(
         by_start.rowsBetween(1, Window.unboundedFollowing)
     )
-    runs = runs.withColumn("_next_ok_end", next_ok)
+    runs = runs.withColumn("_next_ok_end", next_ok["e"])
     failed = F.col("state") != "success"
     recovery = F.when(failed, (F.unix_micros("_next_ok_end") - F.unix_micros("end_date")) / 60_000_000.0)
     runs = runs.withColumn("_recovery", recovery).withColumn("run_day", F.to_date("start_date"))
@@ -308,8 +309,9 @@ def approx_distinct_invoicing_customers(conformed_billing: DataFrame, rsd: float
 def discount_usage(invoices: DataFrame) -> DataFrame:
     """Per invoice month: current invoices, discounted ones, and the zero-usage alert."""
     keyed = invoices.where(F.col("invoice_id").isNotNull())
+    # Ties on (synced_at, load time) between different rows resolve to the greatest row.
     latest = keyed.groupBy(F.trim("invoice_id").alias("invoice_id")).agg(
-        F.max_by(F.struct("invoice_date", "discount_amount"), F.struct("synced_at", "ingested_at_utc")).alias("_r")
+        F.max(F.struct("synced_at", "ingested_at_utc", "invoice_date", "discount_amount")).alias("_r")
     )
     month = F.date_format(P.iso_timestamp(F.col("_r.invoice_date")), "yyyy-MM")
     rows = latest.select(month.alias("invoice_month"), F.coalesce(F.col("_r.discount_amount") > 0, F.lit(False)).alias("_disc"))

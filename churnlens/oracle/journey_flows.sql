@@ -1,7 +1,10 @@
 -- Four journey edges from the latest row of each customer.
 WITH latest AS (
-    SELECT trim(customer_id, ' ') AS customer_id, arg_max(churn_date, (ingested_at_utc, ingestion_run_id)) AS churn_date
-    FROM churn_records WHERE trim(customer_id, ' ') IS NOT NULL GROUP BY 1
+    SELECT trim(customer_id, ' ') AS customer_id, churn_date
+    FROM churn_records WHERE trim(customer_id, ' ') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trim(customer_id, ' ') ORDER BY ingested_at_utc DESC, ingestion_run_id DESC,
+        subscription_id DESC NULLS LAST, signup_date DESC NULLS LAST, churn_date DESC NULLS LAST, region DESC NULLS LAST,
+        product_tier DESC NULLS LAST, monthly_recurring_revenue DESC NULLS LAST) = 1
 ), agg AS (
     SELECT count(*) AS n,
            count(*) FILTER (WHERE NOT (regexp_full_match(churn_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?')

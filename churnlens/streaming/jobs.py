@@ -148,26 +148,36 @@ def replay_filter_batch(invoices: DataFrame, delay: dt.timedelta = dt.timedelta(
 USAGE_DELTA_SCHEMA = "invoice_month string, d_invoices int, d_discounted int"
 
 
+def _version_key(s, i, date, amount):
+    """Order of versions: synced_at, load time, then the greatest values (nulls lowest)."""
+    return (s, i, date is not None, date or "", amount is not None and amount == amount, amount if amount == amount and amount is not None else 0.0)
+
+
 def _latest_version_deltas(key, batches, state):
     """Per invoice id: when a newer version arrives, retract the old one and add the new."""
     frames = [f for f in batches if len(f)]
     if not frames or key[0] is None:
         return
     rows = pd.concat(frames, ignore_index=True)
-    rows["_s"] = rows["synced_at"].map(lambda t: pd.Timestamp(t).value // 1000)
-    rows["_i"] = rows["ingested_at_utc"].map(lambda t: pd.Timestamp(t).value // 1000)
-    best = rows.sort_values(["_s", "_i"], kind="stable").iloc[-1]
-    new = (int(best["_s"]), int(best["_i"]))
+    best, best_key = None, None
+    for row in rows.itertuples(index=False):
+        date = row.invoice_date if isinstance(row.invoice_date, str) else None
+        amount = None if pd.isna(row.discount_amount) else float(row.discount_amount)
+        k = _version_key(pd.Timestamp(row.synced_at).value // 1000, pd.Timestamp(row.ingested_at_utc).value // 1000, date, amount)
+        if best_key is None or k > best_key:
+            best, best_key = row, k
     out = []
     if state.exists:
-        old_s, old_i, old_month, old_disc = state.get
-        if new <= (old_s, old_i):
+        old_s, old_i, old_date, old_amount, old_month, old_disc = state.get
+        if best_key <= _version_key(old_s, old_i, old_date, old_amount):
             return
         out.append((old_month, -1, -int(bool(old_disc))))
-    month = best["invoice_month"] if isinstance(best["invoice_month"], str) else None
-    disc = bool(best["discounted"])
+    month = best.invoice_month if isinstance(best.invoice_month, str) else None
+    disc = bool(best.discounted)
     out.append((month, 1, int(disc)))
-    state.update((new[0], new[1], month, disc))
+    date = best.invoice_date if isinstance(best.invoice_date, str) else None
+    amount = None if pd.isna(best.discount_amount) else float(best.discount_amount)
+    state.update((best_key[0], best_key[1], date, amount, month, disc))
     yield pd.DataFrame(out, columns=["invoice_month", "d_invoices", "d_discounted"])
 
 
@@ -187,13 +197,15 @@ def discount_usage_stream(spark: SparkSession, source_dir: str, delta_dir: str,
         F.trim("invoice_id").alias("invoice_id"),
         "synced_at",
         "ingested_at_utc",
+        "invoice_date",
+        "discount_amount",
         F.date_format(P.iso_timestamp(F.col("invoice_date")), "yyyy-MM").alias("invoice_month"),
         F.coalesce(F.col("discount_amount") > 0, F.lit(False)).alias("discounted"),
     )
     deltas = prepared.groupBy("invoice_id").applyInPandasWithState(
         _latest_version_deltas,
         outputStructType=USAGE_DELTA_SCHEMA,
-        stateStructType="synced_us long, ingested_us long, invoice_month string, discounted boolean",
+        stateStructType="synced_us long, ingested_us long, invoice_date string, discount_amount double, invoice_month string, discounted boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

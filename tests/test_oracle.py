@@ -37,18 +37,35 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in (*FEED_TABLES, *OPERATIONS_TABLES):
-        path = os.path.join(sf001, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return _duck(sf001)
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, duck, sf001, name):
+    _compare(spark, duck, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The same on the small copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    _compare(spark, _duck(odd), odd, name)
+
+
+def _compare(spark, duck, sf001, name):
     cur = duck.execute(SQL[name])
     expected_cols = [d[0] for d in cur.description]
     expected_rows = cur.fetchall()
