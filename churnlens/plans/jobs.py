@@ -13,12 +13,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.operators import augment
+from churnlens.operators import churn_model as CM
 from churnlens.operators import conform as C
 from churnlens.operators import features as G
+from churnlens.operators import insights as X
 from churnlens.operators import lifecycle as S
+from churnlens.operators import monitoring as M
+from churnlens.operators import quality as Q
+from churnlens.operators import reporting as B
+from churnlens.operators import sla as L
 from churnlens.operators import survival as K
-from churnlens.plans.layers import Bronze, Silver, features_from_silver, load_features, load_silver
-from churnlens.sources.tables import Tables
+from churnlens.plans import publish
+from churnlens.plans.layers import Bronze, features_from_silver, load_features, load_silver
+from churnlens.session import shared_dir
+from churnlens.sources import exports, ingest
+from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES, Tables
 
 # --- amounts and dates -----------------------------------------------------
 
@@ -139,36 +149,26 @@ def band_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest churn scores for every customer (trained and scored in sample)."""
-    from churnlens.operators import churn_model as M
-
-    return M.churn_scores(load_features(spark, folder))
+    return CM.churn_scores(load_features(spark, folder))
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """AUC and Brier score of the churn model on customers held out from training."""
-    from churnlens.operators import churn_model as M
-
-    return M.holdout_evaluation(load_features(spark, folder))
+    return CM.holdout_evaluation(load_features(spark, folder))
 
 
 # --- insights and governance ---------------------------------------------------
 
 
 def cac_payback(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.cac_payback(load_features(spark, folder))
 
 
 def discount_tier_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.discount_tier_outcomes(load_features(spark, folder))
 
 
 def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.churn_drivers(load_features(spark, folder))
 
 
@@ -176,8 +176,6 @@ ACCESS_AUDIT_SINCE = dt.datetime(2024, 10, 1)
 
 
 def access_log_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.access_log_audit(Tables(spark, folder).access_log, ACCESS_AUDIT_SINCE)
 
 
@@ -186,8 +184,6 @@ RETENTION_AS_OF = dt.datetime(2025, 1, 15)
 
 def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Customer feed rows kept by the retention policy (see ``run_retention`` for the write)."""
-    from churnlens.operators import insights as X
-
     t = Tables(spark, folder)
     erased = X.erased_customers(t.erasure_requests, RETENTION_AS_OF)
     return X.apply_retention(t.churn_records, erased, RETENTION_AS_OF)
@@ -199,8 +195,6 @@ def run_retention(spark: SparkSession, folder: str, out_dir: str, as_of: dt.date
     The source tables are never modified.  Returns removed-row counts per
     table and reason.
     """
-    from churnlens.operators import insights as X
-
     t = Tables(spark, folder)
     erased = X.erased_customers(t.erasure_requests, as_of)
     counts = []
@@ -215,46 +209,32 @@ def run_retention(spark: SparkSession, folder: str, out_dir: str, as_of: dt.date
 
 
 def hard_churn(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.hard_churn(load_silver(spark, folder).billing_current)
 
 
 def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.mrr_movements(load_silver(spark, folder).billing_current)
 
 
 def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     silver = load_silver(spark, folder)
     return X.key_reconciliation(silver.billing, silver.customer_snapshot)
 
 
 def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.run_success_rate(Tables(spark, folder).dag_runs)
 
 
 def repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.repeat_offenders(Tables(spark, folder).incidents)
 
 
 def approx_distinct_invoicing_customers(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import insights as X
-
     return X.approx_distinct_invoicing_customers(C.conform_billing(Tables(spark, folder).invoices))
 
 
 def discount_usage_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the discount-usage alert (the streaming form is in ``churnlens.streaming``)."""
-    from churnlens.operators import insights as X
-
     return X.discount_usage(Tables(spark, folder).invoices)
 
 
@@ -262,8 +242,6 @@ def discount_usage_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     silver = load_silver(spark, folder)
     return Q.check_not_null(
         {
@@ -275,8 +253,6 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     silver = load_silver(spark, folder)
     return Q.check_unique(
         {
@@ -288,27 +264,19 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_promotion_before_churn(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     silver = load_silver(spark, folder)
     return Q.check_promotion_before_churn(silver.promotions_resolved, silver.customer_snapshot)
 
 
 def check_invoice_math(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     return Q.check_invoice_math(Tables(spark, folder).invoices)
 
 
 def check_required_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     return Q.check_required_cohorts(K.kaplan_meier_curves(load_features(spark, folder)))
 
 
 def check_tolerances(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     raw = Tables(spark, folder).churn_records
     silver = load_silver(spark, folder)
     recon = S.reconcile_layers(raw, silver.customers)
@@ -316,15 +284,11 @@ def check_tolerances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     b = Bronze.load(spark, folder)
     return Q.quality_checkpoint(b.churn_records, b.promotions, b.invoices)
 
 
 def digest_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     return Q.digest_contract_audit(Tables(spark, folder).digests)
 
 
@@ -332,8 +296,6 @@ def digest_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_bundle(spark: SparkSession, folder: str):
-    from churnlens.operators import reporting as B
-
     b = Bronze.load(spark, folder)
     return B.conform_for_reporting(b.churn_records, b.invoices, b.promotions)
 
@@ -343,8 +305,6 @@ def conform_for_reporting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_completeness(bundle) -> DataFrame:
-    from churnlens.operators import quality as Q
-
     return Q.column_completeness(
         {
             "customers": (bundle.customers, ["customer_id", "signup_date", "product_tier"]),
@@ -362,50 +322,34 @@ DASHBOARD_FILTER = {"region": "EU", "tier": "Pro", "start": dt.date(2024, 1, 1),
 
 
 def filter_population(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import reporting as B
-
     return B.population_rows(B.filter_population(reporting_bundle(spark, folder), **DASHBOARD_FILTER))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import reporting as B
-
     return B.kpi_summary(reporting_bundle(spark, folder))
 
 
 def leadership_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import reporting as B
-
     return B.leadership_indicators(reporting_bundle(spark, folder))
 
 
 def cohort_tenure_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import reporting as B
-
     return B.cohort_tenure_matrix(reporting_bundle(spark, folder).customers)
 
 
 def tier_survival_grid(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import reporting as B
-
     return B.tier_survival_grid(reporting_bundle(spark, folder).customers)
 
 
 def journey_flows(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import reporting as B
-
     return B.journey_flows(reporting_bundle(spark, folder).customers)
 
 
 def discount_scenarios(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import reporting as B
-
     return B.discount_scenarios(B.leadership_indicators(reporting_bundle(spark, folder)))
 
 
 def _layer_health(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     t = Tables(spark, folder)
     return M.layer_health(t.monitor_metrics, t.incidents)
 
@@ -414,23 +358,16 @@ DIGEST_DATE = dt.date(2024, 12, 31)
 
 
 def daily_digest_figures(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-    from churnlens.operators import reporting as B
-
     return B.daily_digest_figures(reporting_bundle(spark, folder), M.health_summary(_layer_health(spark, folder)), DIGEST_DATE)
 
 
 def dashboard_request(spark: SparkSession, folder: str) -> DataFrame:
     """Figures of one filtered dashboard view (see ``serve_dashboard`` for every panel)."""
-    from churnlens.operators import reporting as B
-
     return B.dashboard_figures(B.filter_population(reporting_bundle(spark, folder), **DASHBOARD_FILTER))
 
 
 def serve_dashboard(spark: SparkSession, folder: str, region="EU", tier="Pro", start=dt.date(2024, 1, 1), end=dt.date(2024, 3, 31)) -> dict:
     """Every panel of one dashboard request, tagged with source layer and snapshot time."""
-    from churnlens.operators import reporting as B
-
     bundle = reporting_bundle(spark, folder)
     kept = B.filter_population(bundle, region, tier, start, end)
     b = Bronze.load(spark, folder)
@@ -449,8 +386,6 @@ def serve_dashboard(spark: SparkSession, folder: str, region="EU", tier="Pro", s
 
 
 def volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     silver = load_silver(spark, folder)
     b = Bronze.load(spark, folder)
     feats = features_from_silver(silver)
@@ -470,8 +405,6 @@ FRESHNESS_AS_OF = dt.datetime(2025, 1, 15, 12, 0)
 
 
 def freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     silver = load_silver(spark, folder)
     b = Bronze.load(spark, folder)
     return M.freshness_monitor(
@@ -486,8 +419,6 @@ def freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.schema_drift(Tables(spark, folder).schema_snapshots)
 
 
@@ -495,14 +426,10 @@ THRESHOLD_AS_OF = dt.datetime(2025, 1, 1)
 
 
 def learn_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.learn_thresholds(Tables(spark, folder).monitor_metrics, THRESHOLD_AS_OF)
 
 
 def zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.zscore_anomalies(Tables(spark, folder).monitor_metrics)
 
 
@@ -511,20 +438,14 @@ def layer_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.health_summary(_layer_health(spark, folder))
 
 
 def layer_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.layer_incidents(Tables(spark, folder).incidents, "gold", "OPEN", 100)
 
 
 def incident_triage(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.incident_triage(Tables(spark, folder).incidents)
 
 
@@ -532,14 +453,10 @@ ROUTING_AS_OF = dt.datetime(2025, 1, 1)
 
 
 def incident_routing(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.incident_routing(Tables(spark, folder).incidents, ROUTING_AS_OF)
 
 
 def error_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import monitoring as M
-
     return M.error_rollup(Tables(spark, folder).pipeline_errors)
 
 
@@ -550,9 +467,6 @@ SLA_HISTORY_AS_OF = dt.datetime(2025, 1, 1)
 
 
 def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS_OF) -> DataFrame:
-    from churnlens.operators import quality as Q
-    from churnlens.operators import sla as L
-
     bundle = reporting_bundle(spark, folder)
     b = Bronze.load(spark, folder)
     rows = (
@@ -573,67 +487,46 @@ def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS
 
 
 def sla_items(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     return sla_items_full(spark, folder).select(*L.SLA_ITEM_COLUMNS)
 
 
 def sla_score(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     return L.sla_score(sla_items_full(spark, folder))
 
 
 def sla_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     items = sla_items_full(spark, folder)
     return L.sla_alerts(items, L.sla_score(items))
 
 
 def sla_history_log(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     return L.sla_history_log(Tables(spark, folder).sla_history_lines)
 
 
 def sla_runs(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     return L.sla_runs(sla_history_log(spark, folder))
 
 
 def sla_run_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     return L.sla_run_deltas(sla_runs(spark, folder), SLA_HISTORY_AS_OF)
 
 
 def sla_audit_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     items = sla_items_full(spark, folder)
     runs = sla_runs(spark, folder)
     return L.sla_audit_bundle(items, L.sla_score(items), runs, L.sla_run_deltas(runs, SLA_HISTORY_AS_OF))
 
 
 def sla_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     return L.sla_status_counts(sla_history_log(spark, folder))
 
 
 def sla_trend_series(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.operators import sla as L
-
     return L.sla_trend_series(sla_runs(spark, folder))
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of the feed and operations tables stored in ``folder``."""
-    from churnlens.operators import sla as L
-    from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES
-
     return L.file_manifest(spark, folder, [f"{n}.parquet" for n in (*FEED_TABLES, *OPERATIONS_TABLES)])
 
 
@@ -642,36 +535,25 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the silver models under the session's shared folder."""
-    from churnlens.plans import publish
-
     return publish.silver_publish(spark, folder)
 
 
 def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish silver, then the tested gold models."""
-    from churnlens.plans import publish
-
     return publish.daily_gold_build(spark, folder)
 
 
 def quality_gate_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write the checkpoint result and report its verdict row (gating is ``publish.quality_gate_run``)."""
-    from churnlens.plans import publish
-
     return publish.quality_gate_run(spark, folder, fail=False)
 
 
 def sla_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.plans import publish
-
     return publish.sla_report_run(spark, folder)
 
 
 def export_promotions_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Export the promotion feed as XML and read it back as text."""
-    from churnlens.session import shared_dir
-    from churnlens.sources import exports
-
     promos = Tables(spark, folder).promotions
     path = shared_dir(spark, "promotions-xml")
     exports.export_promotions_xml(promos, path)
@@ -682,24 +564,16 @@ EXPORT_CONFIG = {"source": "promotions", "format": "parquet", "purpose": "downst
 
 
 def export_with_run_record(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.session import shared_dir
-    from churnlens.sources import exports
-
     return exports.export_with_run_record(Tables(spark, folder).promotions, shared_dir(spark, "export"), "promotion_feed_export", EXPORT_CONFIG)
 
 
 def augment_promotions(spark: SparkSession, folder: str) -> DataFrame:
     """Synthetic promotions drawn from the customer feed's ids (seed 42, 1000 rows)."""
-    from churnlens.operators import augment
-
     return augment.augment_promotions(Tables(spark, folder).churn_records)
 
 
 def bronze_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per bronze run and table; appends the ledger as CSV and writes run records as JSON."""
-    from churnlens.session import shared_dir
-    from churnlens.sources import ingest
-
     b = Bronze.load(spark, folder)
     ledger = ingest.bronze_load_ledger(b.churn_records, b.promotions, b.invoices)
     ingest.write_load_ledger(ledger, shared_dir(spark, "load-ledger"), {"churn": "parquet", "promotions": "parquet", "billing": "parquet"})
