@@ -94,3 +94,25 @@ def test_risk_buckets_and_band_drift(spark):
     assert drift["other"].current_share == 0.5 and drift["other"].drift_status == "within_baseline"
     empty = G.band_drift(feats.where(F.lit(False))).collect()
     assert len(empty) == 3 and all(r.current_share == 0.0 for r in empty)
+
+
+def test_churn_scores_edge_inputs(spark):
+    from churnlens.operators import churn_model as CM
+
+    cols = "customer_id string, state_transition string, customer_tenure_months double, monthly_recurring_revenue double, discount_intensity_index double, contributed_margin_monthly double, invoice_count bigint, avg_invoice_amount double, max_discount_percent double"
+    empty = spark.createDataFrame([], cols)
+    assert CM.churn_scores(empty).count() == 0
+    one_class = spark.createDataFrame([(f"c{i}", "active_to_churn", float(i), 1.0, 0.1, 1.0, 1, 1.0, 10.0) for i in range(5)], cols)
+    scores = {r.churn_probability for r in CM.churn_scores(one_class).collect()}
+    assert scores == {1.0}
+
+
+def test_required_cohorts_and_tolerances(spark):
+    from churnlens.operators import quality as Q
+
+    curves = spark.createDataFrame([("high_discount_gt20", 0.0, 1.0)], "cohort_label string, timeline_month double, survival_probability double")
+    assert [r.missing_cohort for r in Q.check_required_cohorts(curves).collect()] == ["low_discount_lt5"]
+    recon = spark.createDataFrame([("customers", 0.01, 0.03)], "entity_name string, count_delta_ratio double, mrr_delta_ratio double")
+    drift = spark.createDataFrame([("other", 0.25, "out_of_baseline"), ("x", 0.1, "within_baseline")], "discount_band string, drift_abs double, drift_status string")
+    got = sorted(map(tuple, Q.check_tolerances(recon, drift).collect()))
+    assert got == [("drift", "other", 0.25), ("reconciliation", "customers", 0.03)]
