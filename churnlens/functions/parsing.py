@@ -36,34 +36,56 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space, as the strict rule strips it from both ends.
+WHITESPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space of any kind (tabs too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
+def _strict_parts(c):
+    """(text, number text, suffix) of the strict rule, with a single regex pass.
+
+    The number is extracted once (empty when the text does not match); the
+    suffix is what follows it, compared literally, so the hot path costs one
+    regular-expression evaluation per value.
+    """
+    text = F.lower(F.replace(strip_ws(c), F.lit(","), F.lit("")))
+    number = F.regexp_extract(text, STRICT_AMOUNT_PATTERN, 1)
+    suffix = F.btrim(F.substr(text, F.length(number) + 1), F.lit(WHITESPACE))
+    return text, number, suffix
 
 
 def strict_amount(c) -> Column:
-    """Money text to double under the strict ingest rule; null when unreadable."""
-    text = F.lower(F.regexp_replace(strip_ws(c), ",", ""))
-    matched = text.rlike(STRICT_AMOUNT_PATTERN)
-    number = F.regexp_extract(text, STRICT_AMOUNT_PATTERN, 1).try_cast("double")
-    suffix = F.regexp_extract(text, STRICT_AMOUNT_PATTERN, 3)
-    mult = F.when(suffix == "k", F.lit(1_000.0)).when(suffix.isin("m", "mio", "million"), F.lit(1_000_000.0)).otherwise(F.lit(1.0))
-    return F.when(matched, number * mult)
+    """Money text to double under the strict ingest rule; null when unreadable.
+
+    Written without conditional branches so whole-stage code generation can
+    share the parsed parts instead of re-running the regular expression.
+    """
+    _, number, suffix = _strict_parts(c)
+    multipliers = F.create_map(*[F.lit(x) for kv in [("", 1.0), *STRICT_SUFFIX_MULTIPLIERS.items()] for x in kv])
+    return number.try_cast("double") * F.try_element_at(multipliers, suffix)
 
 
 def strict_amount_rejected(c) -> Column:
     """True when non-empty text fails the strict rule (null stays null)."""
-    text = F.lower(F.regexp_replace(strip_ws(c), ",", ""))
-    return F.when(_col(c).isNull(), F.lit(None).cast("boolean")).otherwise((text != "") & ~text.rlike(STRICT_AMOUNT_PATTERN))
+    text, number, _ = _strict_parts(c)
+    return F.when(_col(c).isNull(), F.lit(None).cast("boolean")).otherwise((text != "") & (number == ""))
 
 
 def _lenient_parts(c):
+    """(number text, multiplier) of the lenient rule; the number is empty when unreadable."""
     text = F.regexp_replace(F.regexp_replace(F.upper(_col(c)), r"[,\s]", ""), "MIO", "M")
-    text = F.regexp_replace(text, "MN", "M")
+    text = F.replace(text, F.lit("MN"), F.lit("M"))
     last = F.substring(text, -1, 1)
-    mult = F.when(last == "K", F.lit(1_000.0)).when(last == "M", F.lit(1_000_000.0)).otherwise(F.lit(1.0))
-    body = F.when(last.isin("K", "M"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
-    return body, mult
+    scaled = last.isin("K", "M")
+    mult = F.try_element_at(F.create_map(F.lit("K"), F.lit(1_000.0), F.lit("M"), F.lit(1_000_000.0)), last)
+    body = F.substr(text, F.lit(1), F.length(text) - scaled.cast("int"))
+    number = F.regexp_extract(body, "(" + LENIENT_NUMBER_PATTERN.strip("^$") + ")$", 0)
+    full = F.when(F.length(number) == F.length(body), number).otherwise(F.lit(""))
+    return full, F.coalesce(mult, F.lit(1.0))
 
 
 def lenient_amount(c) -> Column:
@@ -71,15 +93,14 @@ def lenient_amount(c) -> Column:
 
     Null is 0; rejected text is null (see ``lenient_amount_rejected``).
     """
-    body, mult = _lenient_parts(c)
-    ok = body.rlike(LENIENT_NUMBER_PATTERN)
-    return F.when(_col(c).isNull(), F.lit(0.0)).when(ok, body.try_cast("double") * mult)
+    number, mult = _lenient_parts(c)
+    return F.when(_col(c).isNull(), F.lit(0.0)).otherwise(number.try_cast("double") * mult)
 
 
 def lenient_amount_rejected(c) -> Column:
     """True when non-null text fails the lenient rule."""
-    body, _ = _lenient_parts(c)
-    return F.when(_col(c).isNull(), F.lit(False)).otherwise(~F.coalesce(body.rlike(LENIENT_NUMBER_PATTERN), F.lit(False)))
+    number, _ = _lenient_parts(c)
+    return _col(c).isNotNull() & (number == "")
 
 
 def to_money(c) -> Column:
