@@ -210,13 +210,18 @@ def strip_code_fence(text: Column) -> Column:
     return F.when(fenced, body).otherwise(t)
 
 
-def digest_contract_errors(payload: Column) -> Column:
-    """Array of contract errors for one digest payload (empty when valid)."""
+def json_contract_errors(payload: Column, contract=DIGEST_KEYS) -> Column:
+    """Array of contract errors for one JSON text (empty when valid).
+
+    ``contract`` lists (key, kind) pairs, kind ``str`` or ``list`` (of text).
+    Types are read from the parsed variant, so a number is never mistaken
+    for text.
+    """
     v = F.try_parse_json(strip_code_fence(payload))
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
     errors = []
     item_checks = []
-    for key, kind in DIGEST_KEYS:
+    for key, kind in contract:
         field = F.try_variant_get(v, f"$.{key}", "variant")
         ftype = F.schema_of_variant(field)
         if kind == "str":
@@ -232,9 +237,12 @@ def digest_contract_errors(payload: Column) -> Column:
     return F.when(v.isNull(), F.array(F.lit("invalid_json"))).otherwise(checks)
 
 
+def json_contract_audit(df: DataFrame, col: str, contract=DIGEST_KEYS, keys: Sequence[str] = ()) -> DataFrame:
+    """Validate a column of JSON documents: ``keys``, ``contract_valid`` and ``errors``."""
+    errs = json_contract_errors(F.col(col), contract)
+    return df.select(*keys, errs.alias("errors")).select(*keys, (F.size("errors") == 0).alias("contract_valid"), "errors")
+
+
 def digest_contract_audit(digests: DataFrame) -> DataFrame:
     """Every digest document validated against its JSON contract."""
-    errs = digest_contract_errors(F.col("payload"))
-    return digests.select("digest_id", "generated_at", errs.alias("errors")).select(
-        "digest_id", "generated_at", (F.size("errors") == 0).alias("contract_valid"), "errors"
-    )
+    return json_contract_audit(digests, "payload", DIGEST_KEYS, ["digest_id", "generated_at"])

@@ -263,7 +263,7 @@ def discount_scenarios(segments: DataFrame, discounts=SCENARIO_DISCOUNTS, elasti
     )
 
 
-def daily_digest_figures(bundle: ReportingBundle, health: DataFrame, summary_date: dt.date) -> DataFrame:
+def daily_digest(bundle: ReportingBundle, health: DataFrame, summary_date: dt.date) -> DataFrame:
     """Figures and headline of the daily executive digest."""
     c = bundle.customers.agg(F.coalesce(F.avg(F.col("churned").cast("double")), F.lit(0.0)).alias("churn_rate"))
     i = bundle.invoices.agg(F.count(F.lit(1)).alias("invoice_count"), F.countDistinct("customer_id").alias("active_customers"))

@@ -358,7 +358,7 @@ DIGEST_DATE = dt.date(2024, 12, 31)
 
 
 def daily_digest_figures(spark: SparkSession, folder: str) -> DataFrame:
-    return B.daily_digest_figures(reporting_bundle(spark, folder), M.health_summary(_layer_health(spark, folder)), DIGEST_DATE)
+    return B.daily_digest(reporting_bundle(spark, folder), M.health_summary(_layer_health(spark, folder)), DIGEST_DATE)
 
 
 def dashboard_request(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,5 +576,5 @@ def bronze_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per bronze run and table; appends the ledger as CSV and writes run records as JSON."""
     b = Bronze.load(spark, folder)
     ledger = ingest.bronze_load_ledger(b.churn_records, b.promotions, b.invoices)
-    ingest.write_load_ledger(ledger, shared_dir(spark, "load-ledger"), {"churn": "parquet", "promotions": "parquet", "billing": "parquet"})
+    ingest.ingest_audit_log(ledger, shared_dir(spark, "load-ledger"), {"churn": "parquet", "promotions": "parquet", "billing": "parquet"})
     return ledger

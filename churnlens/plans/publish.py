@@ -45,6 +45,26 @@ def publish_model(df: DataFrame, root: str, layer: str, name: str, build_id: str
     return published
 
 
+def publish_layers(
+    silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], root: str, build_id: str | None = None
+) -> DataFrame:
+    """Publish cleaned models under ``silver`` and analytical models under ``gold``.
+
+    Each model is written whole to a new build folder and its view swapped
+    to it; returns one row per model with its layer and row count.
+    """
+    build_id = build_id or uuid.uuid4().hex[:12]
+    rows = []
+    for layer, models in (("silver", silver), ("gold", gold)):
+        for name, df in models.items():
+            out = publish_model(df, root, layer, name, build_id)
+            rows.append(out.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), F.lit(layer).alias("layer"), "row_count"))
+    result = rows[0]
+    for r in rows[1:]:
+        result = result.unionByName(r)
+    return result
+
+
 def _report(rows: list[tuple[str, DataFrame]], layer: str | None) -> DataFrame:
     out = None
     for name, df in rows:
