@@ -74,3 +74,19 @@ def test_manifest_round_trip(spark):
         fh.write(b"changed")
     problems = {r.path: r.problem for r in L.verify_file_manifest(spark, manifest, folder).collect()}
     assert problems == {"b.txt": "checksum_mismatch"}
+
+
+def test_messy_csv_encodings_and_headers(spark):
+    folder = _tmp()
+    # Made-up landing exports: two preamble lines, then a header, then quoted rows.
+    utf8 = 'exported by crm\nrows: 2\ncustomer_id,region,monthly_recurring_revenue\n"C1","Zürich ","1,250.00"\n"C2","",""\n'
+    latin1 = 'exported by billing\nrows: 1\nregion,customer_id,churn_date\n"Genève","C3","2024-01-01"\n'
+    with open(os.path.join(folder, "a.csv"), "wb") as fh:
+        fh.write(utf8.encode("utf-8"))
+    with open(os.path.join(folder, "b.csv"), "wb") as fh:
+        fh.write(latin1.encode("latin-1"))
+    rows = {r.customer_id: r for r in ingest.ingest_messy_csv(spark, folder, header_skip=2).collect()}
+    assert set(rows) == {"C1", "C2", "C3"}
+    assert rows["C1"].region == "Zürich " and rows["C1"].monthly_recurring_revenue == "1,250.00" and rows["C1"].churn_date is None
+    assert rows["C2"].region is None and rows["C2"].monthly_recurring_revenue is None
+    assert rows["C3"].region == "Genève" and rows["C3"].churn_date == "2024-01-01" and rows["C3"].signup_date is None
