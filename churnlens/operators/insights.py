@@ -179,34 +179,48 @@ def hard_churn(current_billing: DataFrame, as_of: dt.datetime = dt.datetime(2024
 
 
 def mrr_movements(current_billing: DataFrame) -> DataFrame:
-    """Monthly opening, new, expansion, contraction and churned revenue from invoicing."""
+    """Monthly opening, new, expansion, contraction and churned revenue from invoicing.
+
+    One pass per customer in month order (previous and next invoiced month by
+    window) replaces a self-join of the customer-month table: each row adds
+    its own movement at its month, and a churn at the following month when
+    the customer is not invoiced then.  The window per customer spans its
+    invoiced months only, which the calendar bounds.
+    """
     rows = current_billing.where(
         F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull() & F.col("invoice_amount").isNotNull()
     )
     month_start = F.trunc(F.to_date("invoice_ts"), "month")
     cm = rows.groupBy("customer_id", month_start.alias("m")).agg(F.sum(F.col("invoice_amount").cast("double")).alias("amt"))
-    prev = cm.select("customer_id", F.add_months("m", 1).alias("m"), F.col("amt").alias("prev_amt"))
-    pairs = cm.join(prev, ["customer_id", "m"], "full_outer")
-    cur, old = F.col("amt"), F.col("prev_amt")
-    per_month = pairs.groupBy("m").agg(
-        F.sum(F.coalesce(old, F.lit(0.0))).alias("opening"),
-        F.sum(F.when(old.isNull(), cur).otherwise(0.0)).alias("new_revenue"),
-        F.sum(F.when(cur.isNotNull() & old.isNotNull() & (cur > old), cur - old).otherwise(0.0)).alias("expansion"),
-        F.sum(F.when(cur.isNotNull() & old.isNotNull() & (cur < old), old - cur).otherwise(0.0)).alias("contraction"),
-        F.sum(F.when(cur.isNull(), old).otherwise(0.0)).alias("churned"),
+    w = Window.partitionBy("customer_id").orderBy("m")
+    cm = cm.withColumn("_prev_m", F.lag("m").over(w)).withColumn("_prev_amt", F.lag("amt").over(w)).withColumn("_next_m", F.lead("m").over(w))
+    cont = F.col("_prev_m") == F.add_months("m", -1)
+    cur, old = F.col("amt"), F.col("_prev_amt")
+    zero = F.lit(0.0)
+    here = cm.select(
+        "m",
+        F.when(cont, old).otherwise(zero).alias("opening"),
+        F.when(cont, zero).otherwise(cur).alias("new_revenue"),
+        F.when(cont & (cur > old), cur - old).otherwise(zero).alias("expansion"),
+        F.when(cont & (cur < old), old - cur).otherwise(zero).alias("contraction"),
+        zero.alias("churned"),
+        F.lit(True).alias("_invoiced"),
     )
-    bounds = cm.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+    gone = cm.where(F.col("_next_m").isNull() | (F.col("_next_m") != F.add_months("m", 1))).select(
+        F.add_months("m", 1).alias("m"), cur.alias("opening"), zero.alias("new_revenue"), zero.alias("expansion"),
+        zero.alias("contraction"), cur.alias("churned"), F.lit(False).alias("_invoiced"),
+    )
+    measures = ["opening", "new_revenue", "expansion", "contraction", "churned"]
+    per_month = here.unionByName(gone).groupBy("m").agg(*[F.sum(c).alias(c) for c in measures], F.bool_or("_invoiced").alias("_invoiced"))
+    # per_month has one row per calendar month: a small table from here on.
+    bounds = per_month.where("_invoiced").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     months = bounds.select(F.explode(F.sequence(F.add_months("lo", 1), "hi", F.expr("interval 1 month"))).alias("m"))
-    full = months.join(per_month, "m", "left").na.fill(0.0, ["opening", "new_revenue", "expansion", "contraction", "churned"])
+    full = months.join(per_month, "m", "left").na.fill(0.0, measures)
     ok = F.col("opening") > 0
     nrr = (F.col("opening") + F.col("expansion") - F.col("contraction") - F.col("churned")) / F.col("opening")
     return full.select(
         F.date_format("m", "yyyy-MM").alias("month"),
-        "opening",
-        "new_revenue",
-        "expansion",
-        "contraction",
-        "churned",
+        *measures,
         F.when(ok, nrr).alias("nrr"),
         F.when(ok, F.col("churned") / F.col("opening")).alias("gross_churn"),
     )
