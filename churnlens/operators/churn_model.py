@@ -39,7 +39,9 @@ class ForestParams:
     min_instances_per_node: int = 5
     max_depth: int = 10
     max_bins: int = 32
-    partitions: int = 8
+    # None: the session's shuffle partition count, so training spreads over
+    # the cluster as the customer table grows.
+    partitions: int | None = None
     max_memory_mb: int = 2048
 
 
@@ -71,7 +73,8 @@ def fit_forest(frame: DataFrame, params: ForestParams = ForestParams()):
         return None, (float(counts[0]["label"]) if counts else 0.0)
     assembled = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(weighted)
     # A seeded forest repeats only under the same partitioning and row order.
-    assembled = assembled.repartition(params.partitions, "customer_id").sortWithinPartitions("customer_id")
+    parts = params.partitions or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assembled = assembled.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
     rf = RandomForestClassifier(
         labelCol="label",
         featuresCol="features",

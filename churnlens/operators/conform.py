@@ -7,6 +7,8 @@ aggregation, which is safe when one key holds a large share of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,23 @@ def billing_upsert(conformed_billing: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["invoice_id"], ["synced_at", "ingested_at_utc"])
 
 
+def billing_upsert_columns(conformed_billing: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``billing_upsert`` carrying only the invoice key and ``columns``.
+
+    The pick aggregate holds whole rows, which Catalyst cannot prune, so a
+    job that needs a few columns narrows the rows before the pick; the scan
+    and the shuffle then carry only those.  The kept columns are widened to
+    the leading run of the row that ends at the last one asked for: the pick
+    then equals the full-row pick restricted to them, ties included.
+    """
+    names = conformed_billing.columns
+    last = max(names.index(c) for c in columns)
+    order = ("synced_at", "ingested_at_utc")
+    keep = [c for i, c in enumerate(names) if i <= last or c in order]
+    picked = billing_upsert(conformed_billing.select(*keep))
+    return picked.select(*[c for c in keep if c == "invoice_id" or c in columns])
+
+
 def conform_promotions(promotions: DataFrame) -> DataFrame:
     """One conformed row per bronze promotion row, with its identity key."""
     start = P.mixed_date("promotion_start_date")

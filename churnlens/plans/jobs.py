@@ -89,7 +89,7 @@ def discount_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifecycle_states(spark: SparkSession, folder: str) -> DataFrame:
     silver = load_silver(spark, folder)
-    return S.lifecycle_states(silver.customer_snapshot, silver.promotions_resolved, silver.billing_current)
+    return S.lifecycle_states(silver.customer_snapshot, silver.promotions_resolved, silver.billing_for_rollup)
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,11 +209,13 @@ def run_retention(spark: SparkSession, folder: str, out_dir: str, as_of: dt.date
 
 
 def hard_churn(spark: SparkSession, folder: str) -> DataFrame:
-    return X.hard_churn(load_silver(spark, folder).billing_current)
+    billing = C.conform_billing(Tables(spark, folder).invoices)
+    return X.hard_churn(C.billing_upsert_columns(billing, ["customer_id", "invoice_ts"]))
 
 
 def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
-    return X.mrr_movements(load_silver(spark, folder).billing_current)
+    billing = C.conform_billing(Tables(spark, folder).invoices)
+    return X.mrr_movements(C.billing_upsert_columns(billing, ["customer_id", "invoice_ts", "invoice_amount"]))
 
 
 def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,13 +49,18 @@ class Silver:
             promotions_resolved=C.dedupe_promotions(promotions),
         )
 
+    @property
+    def billing_for_rollup(self) -> DataFrame:
+        """Current invoices narrowed to what per-customer billing roll-ups read."""
+        return C.billing_upsert_columns(self.billing, ["customer_id", "invoice_amount"])
+
 
 def load_silver(spark: SparkSession, folder: str) -> Silver:
     return Silver.build(Bronze.load(spark, folder))
 
 
 def features_from_silver(silver: Silver, as_of: dt.datetime = G.DEFAULT_AS_OF) -> DataFrame:
-    return G.customer_features(silver.customer_snapshot, silver.promotions_resolved, silver.billing_current, as_of)
+    return G.customer_features(silver.customer_snapshot, silver.promotions_resolved, silver.billing_for_rollup, as_of)
 
 
 def load_features(spark: SparkSession, folder: str, as_of: dt.datetime = G.DEFAULT_AS_OF) -> DataFrame:

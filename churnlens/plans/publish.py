@@ -83,7 +83,7 @@ def silver_models(bronze: Bronze) -> tuple[Silver, dict[str, DataFrame]]:
         "conform_promotions": silver.promotions,
         "dedupe_promotions": silver.promotions_resolved,
         "discount_cohorts": S.discount_cohorts(silver.promotions_resolved, silver.customer_snapshot),
-        "lifecycle_states": S.lifecycle_states(silver.customer_snapshot, silver.promotions_resolved, silver.billing_current),
+        "lifecycle_states": S.lifecycle_states(silver.customer_snapshot, silver.promotions_resolved, silver.billing_for_rollup),
         "reconcile_layers": S.reconcile_layers(bronze.churn_records, silver.customers),
     }
 

@@ -106,3 +106,19 @@ def test_lifecycle_states(spark):
     assert float(got["C2"].latest_discount_percent) == 30.0  # the maximum, not the latest
     assert got["C3"].state_transition == "active_with_discount"
     assert got["C4"].state_transition == "active_without_discount" and got["C4"].invoice_count is None
+
+
+def test_narrowed_billing_upsert_matches_full_pick(spark, data_root):
+    import os
+
+    from churnlens.sources.tables import Tables
+
+    # The odd tables repeat invoices with ties on the version order.
+    for folder in (os.path.join(data_root, "odd"), os.path.join(data_root, "sf0.01")):
+        billing = C.conform_billing(Tables(spark, folder).invoices)
+        full = C.billing_upsert(billing)
+        for cols in (["customer_id", "invoice_ts"], ["customer_id", "invoice_amount"], ["payment_status"]):
+            narrow = C.billing_upsert_columns(billing, cols)
+            assert narrow.columns == [c for c in billing.columns if c == "invoice_id" or c in cols]
+            expected = full.select(*narrow.columns)
+            assert narrow.exceptAll(expected).count() == 0 and expected.exceptAll(narrow).count() == 0

@@ -90,3 +90,30 @@ def test_messy_csv_encodings_and_headers(spark):
     assert rows["C1"].region == "Zürich " and rows["C1"].monthly_recurring_revenue == "1,250.00" and rows["C1"].churn_date is None
     assert rows["C2"].region is None and rows["C2"].monthly_recurring_revenue is None
     assert rows["C3"].region == "Genève" and rows["C3"].churn_date == "2024-01-01" and rows["C3"].signup_date is None
+
+
+def test_messy_csv_large_file_split_across_tasks(spark):
+    folder = _tmp()
+    # Made-up export: CRLF lines, one preamble line, and a single Latin-1 byte
+    # far into the file, so the whole file must be decoded as Latin-1.
+    body = ["generated nightly", "monthly_recurring_revenue,customer_id,region"]
+    expected = {}
+    for i in range(400):
+        region = "Genève" if i == 350 else f"R{i % 7}"
+        body.append(f'"{i}.00","C{i}","{region}"')
+        expected[f"C{i}"] = (region, f"{i}.00")
+    with open(os.path.join(folder, "big.csv"), "wb") as fh:
+        fh.write("\r\n".join(body).encode("latin-1") + b"\r\n")
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        df = ingest.ingest_messy_csv(spark, folder, header_skip=1)
+        got = {r.customer_id: (r.region, r.monthly_recurring_revenue) for r in df.collect()}
+        splits = spark.read.text(folder).rdd.getNumPartitions()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert splits > 1
+    assert got == expected
