@@ -19,10 +19,16 @@ BASE_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "churnlens") -> SparkSession:
-    """Create (or reuse) a session configured for the library's jobs."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "churnlens", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """Create (or reuse) a session configured for the library's jobs.
+
+    ``conf`` adds or overrides settings, such as ``spark.driver.memory``
+    (which only takes effect when this call starts the JVM).
+    """
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in BASE_CONF.items():
+    for key, value in {**BASE_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
