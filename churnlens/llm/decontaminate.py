@@ -15,11 +15,12 @@ from functools import reduce
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import ARROW
+
 WORD = re.compile(r"\w+")
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 BLOCK_WORDS = 1_000_000
@@ -145,16 +146,18 @@ def find_leaks(
     not searched for.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"{id_col} {dict(slim.dtypes)['id']}, {item_col} {dict(benchmark.dtypes)[item_col]}, coverage double, stretches int"
+    item_kind = dict(benchmark.dtypes)[item_col]
+    schema, item_type = f"{id_col} {dict(slim.dtypes)['id']}, {item_col} {item_kind}, coverage double, stretches int", ARROW[item_kind]
 
     def search(index: BenchmarkIndex) -> DataFrame:
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [(i, *leak) for i, text in zip(batch["id"], batch["text"]) for leak in index.leaks(text, coverage)]
-                if found:
-                    yield pd.DataFrame(found, columns=[id_col, item_col, "coverage", "stretches"])
+                found = [(row, *leak) for row, text in enumerate(batch.column(1).to_pylist()) for leak in index.leaks(text, coverage)]
+                rows, items, covered, stretches = zip(*found) if found else [()] * 4
+                arrays = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, item_type), pa.array(covered, pa.float64()), pa.array(stretches, pa.int32())]
+                yield pa.RecordBatch.from_arrays(arrays, [id_col, item_col, "coverage", "stretches"])
 
-        return slim.mapInPandas(run, schema)
+        return slim.mapInArrow(run, schema)
 
     return reduce(DataFrame.unionByName, map(search, benchmark_blocks(benchmark, seed, item_col)))
 

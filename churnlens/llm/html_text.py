@@ -9,14 +9,14 @@ label of the nearest decided neighbours in the second pass.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import derive
+
 WORD = re.compile(r"\w+")
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
@@ -162,10 +162,9 @@ def main_text(html: str | None) -> str:
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per input row: the id, ``url``, ``text`` and ``n_chars`` (code points).  Null and empty pages have an empty text."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [main_text(h) for h in batch["html"]]
-            yield pd.DataFrame({id_col: batch["id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
+    def run(pages: list[str | None]) -> dict:
+        texts = [main_text(html) for html in pages]
+        return {"text": texts, "n_chars": [len(t) for t in texts]}
 
-    slim = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    return slim.mapInPandas(run, f"{id_col} {dict(slim.dtypes)['id']}, url string, text string, n_chars long")
+    slim = pages.select(F.col(id_col), F.col(url_col).alias("url"), F.col(html_col).alias("_html"))
+    return derive(slim, "_html", run, "text string, n_chars long")

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import derive
+
 DIM = 4096
 LETTER = re.compile(r"[^\W\d_]")
 TEXT_BLOCK = 1 << 20
@@ -71,15 +73,22 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most ``max_rows`` whole texts, drawn by a hash of the id in equal numbers per language.
 
-    Rows without a language or a letter teach nothing.  ``labelled`` must hold at least one usable row.
+    Rows without a language or a letter teach nothing.  A model that learnt nothing calls every text ``und``
+    and rejects only those without letters.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    drawn = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max(1, max_rows // len(languages)))
+        return LanguageModel([], *[np.zeros((0, DIM), np.float32)] * 4)
+    each = max(1, max_rows // len(languages))
+    # Only rows whose hash is small can be drawn; this keeps all but a few times the sample out of the shuffle.
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, (4 * each + 50) / n))])
+    draw = F.xxhash64(F.lit(seed), "id")
+    small = rows.select("id", "lang", draw.alias("draw")).where(F.shiftrightunsigned("draw", 11) / float(1 << 53) <= F.element_at(shares, F.col("lang")))
+    order = Window.partitionBy("lang").orderBy(F.shiftrightunsigned("draw", 11), "id")
+    drawn = small.withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
     sample = rows.join(F.broadcast(drawn.select("id", "lang").distinct()), ["id", "lang"], "left_semi")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,6 +119,9 @@ def _judge(texts: list[str | None], model: LanguageModel, min_letters: int) -> t
         part = texts[start : start + ROWS_AT_ONCE]
         lettered = np.array([bool(t) and LETTER.search(t) is not None for t in part], dtype=bool)
         counts = np.array([trigram_counts(t) if ok else np.zeros(DIM, np.float32) for t, ok in zip(part, lettered)]).reshape(-1, DIM)
+        if not model.languages:
+            out.append((np.full(len(part), UNKNOWN, dtype=object), np.zeros(len(part)), ~lettered))
+            continue
         likeness = _unit(np.sqrt(counts) * model.idf) @ model.centroids.T
         best = likeness.argmax(axis=1)
         score = np.take_along_axis(likeness, best[:, None], 1)[:, 0].clip(0, 1)
@@ -126,13 +138,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_letters: int =
     too few to be far from anything with certainty, and are never rejected by distance.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            language, score, rejected = _judge(batch["text"].to_list(), model, min_letters)
-            yield pd.DataFrame({id_col: batch["id"], "lang_pred": language, "score": score, "rejected": rejected})
+    def run(texts: list[str | None]) -> dict:
+        return dict(zip(["lang_pred", "score", "rejected"], _judge(texts, model, min_letters)))
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return slim.mapInPandas(run, f"{id_col} {dict(slim.dtypes)['id']}, lang_pred string, score double, rejected boolean")
+    slim = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
+    return derive(slim, "_text", run, "lang_pred string, score double, rejected boolean")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_letters: int = 40, text_col: str = "text") -> DataFrame:

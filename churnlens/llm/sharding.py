@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 from churnlens.session import materialize
 
 MAX_BROADCAST_RUNS = 2_000_000
+MAX_DRAWS = 4_000_000
+NUMPY_LIMIT = 10**9
 ROW_BITS = 33  # monotonically_increasing_id(): partition above, row below
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
     """Good items among ``draws`` taken without replacement, for populations of any size.
 
-    Inverts the distribution over twelve standard deviations around its mean;
+    Above a billion items, where numpy draws no more, this inverts the distribution over twelve standard deviations around its mean;
     what lies beyond is less likely than a float can show.
     """
     low, high = max(0, draws - bad), min(good, draws)
     total = good + bad
     if low == high:
         return low
+    if total < NUMPY_LIMIT:
+        return int(rng.hypergeometric(good, bad, draws))
     mean = draws * good / total
     spread = 12 * (mean * bad / total * (total - draws) / max(1, total - 1)) ** 0.5 + 12
     k = np.arange(max(low, int(mean - spread)), min(high, int(mean + spread)) + 1, dtype=np.float64)
@@ -53,7 +57,7 @@ def communication_matrix(sent: list[int], received: list[int], seed: int) -> np.
     return matrix
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 7, rows_per_block: int = 1_000_000) -> DataFrame:
+def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 7, rows_per_block: int = 100_000) -> DataFrame:
     """Every row of ``docs`` with its ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
     Shard sizes differ by one row at most.  Rows are never looked into, so
@@ -61,6 +65,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 7, rows_per_bl
     named ``shard`` or ``slot`` are replaced.  A shard longer than
     ``rows_per_block`` is put in order block by block, so that no task holds a
     whole shard; the blocks take part in the draw like shards of their own.
+    Blocks are longer where the draw would need more than ``MAX_DRAWS`` numbers.
     """
     docs = docs.drop("shard", "slot")
     permuted = docs.withColumn("_random", F.rand(seed)).sortWithinPartitions("_random").drop("_random")
@@ -72,7 +77,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 7, rows_per_bl
     targets = []  # (shard, first slot, rows)
     for shard in range(shards):
         rows = total // shards + (shard < total % shards)
-        blocks = max(1, -(-rows // rows_per_block))
+        blocks = max(1, min(-(-rows // rows_per_block), MAX_DRAWS // (shards * max(1, len(sizes)))))
         edges = [rows * b // blocks for b in range(blocks + 1)]
         targets += [(shard, a, b - a) for a, b in zip(edges, edges[1:])]
     parts = sorted(sizes)

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import derive
 from churnlens.llm.components import connected_components
 from churnlens.session import materialize
 
@@ -67,13 +68,10 @@ def fingerprint(text: str | None, width: int = 3) -> int:
 def fingerprints(docs: DataFrame, width: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``fp``, the fingerprint as a signed 64-bit number."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, width) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fp": values.view(np.int64)})
+    def run(texts: list[str | None]) -> dict:
+        return {"fp": np.array([fingerprint(t, width) for t in texts], dtype=np.uint64).view(np.int64)}
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return slim.mapInPandas(run, f"id {dict(slim.dtypes)['id']}, fp long")
+    return derive(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", run, "fp long")
 
 
 def group_bits(agreement: np.ndarray, parts: int) -> list[list[int]]:

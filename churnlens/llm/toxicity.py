@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import derive
 from churnlens.session import materialize
 
 
@@ -89,7 +90,7 @@ def fit_toxicity(
     """Learn from at most ``max_rows`` labelled documents, drawn by a hash of the id.
 
     ``labels`` has the id and a 0/1 column per category; null counts as 0, and of repeated ids the largest value
-    holds.  The features used are those that most clearly occur more often in a category than outside it.
+    holds.  Without a labelled document every probability is 0.  The features used are those that most clearly occur more often in a category than outside it.
     """
     marks = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(*[F.max(F.coalesce(c, F.lit(0))).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
     marks = F.broadcast(marks.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_rows))
@@ -105,7 +106,7 @@ def fit_toxicity(
     rows = materialize(rows.select("id", *ys, "text").mapInPandas(run, schema), "toxicity")
     total = rows.agg(F.count("*").alias("n"), *[F.sum(y).alias(y) for y in ys]).first()
     if not total["n"]:
-        raise ValueError("no labelled document to learn toxicity from")
+        return ToxicityChain(list(categories), [], [np.append(np.zeros(i), -30.0) for i in range(len(categories))])
     counts = rows.select(*ys, F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), *[F.sum(y).alias(y) for y in ys])
     vocabulary = set()
     for y in ys:
@@ -132,15 +133,14 @@ def _presence(rows: Iterable[Iterable[str]], vocabulary: list[str]) -> np.ndarra
 
 def score_toxicity(docs: DataFrame, model: ToxicityChain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: the id and the probability of each category.  Null and empty texts are scored as wordless."""
-    slim, known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), frozenset(model.vocabulary)
+    known = frozenset(model.vocabulary)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x, out = _presence((features_of(t) & known for t in batch["text"]), model.vocabulary), {id_col: batch["id"].to_numpy()}
-            for category, weights in zip(model.categories, model.weights):
-                out[category] = _probability(x, weights)
-                x = np.column_stack([x, out[category]])
-            yield pd.DataFrame(out)
-
-    columns = ", ".join(f"{c} double" for c in model.categories)
-    return slim.mapInPandas(run, f"{id_col} {dict(slim.dtypes)['id']}, {columns}")
+    def run(texts: list[str | None]) -> dict:
+        x, out = _presence((features_of(t) & known for t in texts), model.vocabulary), {}
+        for category, weights in zip(model.categories, model.weights):
+            out[category] = _probability(x, weights)
+            x = np.column_stack([x, out[category]])
+        return out
+
+    slim = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
+    return derive(slim, "_text", run, ", ".join(f"{c} double" for c in model.categories))

@@ -15,18 +15,21 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.columns import ARROW
 from churnlens.session import materialize
 
 # Numbers and layout of the seekable format: a skippable frame with two sizes per frame, then a footer of nine bytes.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 ENTRY, FOOTER = struct.Struct("<II"), struct.Struct("<IBI")
 FRAME_BYTES, BUNDLE_BYTES = 256 << 10, 512 << 20
+INDEX = "id bigint, bundle string, frame int, offset bigint, length bigint"
+RECORDS = "id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -115,6 +118,12 @@ def parse_record(record: bytes) -> dict:
     return fields | {"payload": payload if fields["warc-type"] == "response" else None, "payload_bytes": length}
 
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names, kinds = zip(*(field.split() for field in schema.split(", ")))
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, ARROW[kind]) for c, kind in zip(columns, kinds)], names)
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Archive every page under ``folder`` (shared by all executors) and return the index of records.
 
@@ -131,24 +140,23 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: st
     marked = marked.withColumn("refers_to", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first"))).drop("first")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
             found = []
-            for page, url, html, refers_to in batch[["id", "url", "html", "refers_to"]].astype(object).itertuples(index=False):
+            for page, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if bundle is None or bundle.size >= BUNDLE_BYTES:
                     if bundle is not None:
                         bundle.close()
                     bundle = BundleWriter(folder)
-                page = None if pd.isna(page) else int(page)
-                record = make_record(page, url, html.encode("utf-8", "surrogatepass"), None if pd.isna(refers_to) else int(refers_to), date)
+                record = make_record(page, url, html.encode("utf-8"), refers_to, date)
                 found.append((page, bundle.name, *bundle.add(record), len(record)))
-            index = pd.DataFrame(found, columns=[id_col, "bundle", "frame", "offset", "length"])
-            yield index.astype({id_col: "Int64"})
+            yield _batch(found, INDEX)
         if bundle is not None:
             bundle.close()
 
-    return materialize(marked.mapInPandas(run, f"{id_col} long, bundle string, frame int, offset long, length long"), "warc-index")
+    index = marked.select(F.col("id").cast("long"), "url", "html", F.col("refers_to").cast("long")).mapInArrow(run, INDEX)
+    return materialize(index.withColumnRenamed("id", id_col), "warc-index")
 
 
 def read_archives(index: DataFrame, folder: str, id_col: str = "page_id") -> DataFrame:
@@ -157,20 +165,18 @@ def read_archives(index: DataFrame, folder: str, id_col: str = "page_id") -> Dat
     Digests of responses are computed from the payload that was read.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
             found = []
-            for name, frame, offset, length in batch[["bundle", "frame", "offset", "length"]].itertuples(index=False):
+            for name, frame, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if bundle is None or bundle.name != name:
                     bundle = BundleReader(folder, name)
                 r = parse_record(bundle.read(frame, offset, length))
                 ids = [re.fullmatch(r"<urn:page:(-?\d+)>", r.get(k, "")) for k in ("warc-record-id", "warc-refers-to")]
                 digest = r["warc-payload-digest"].removeprefix("sha1:") if r["payload"] is None else digest_of(r["payload"])
                 found.append((int(ids[0][1]) if ids[0] else None, r.get("warc-target-uri"), r["payload_bytes"], digest, r["warc-type"], int(ids[1][1]) if ids[1] else None))
-            out = pd.DataFrame(found, columns=[id_col, "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-            yield out.astype({id_col: "Int64", "refers_to": "Int64"})
+            yield _batch(found, RECORDS)
 
     ordered = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
-    schema = f"{id_col} long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return ordered.select("bundle", "frame", "offset", "length").mapInPandas(run, schema)
+    return ordered.select("bundle", "frame", "offset", "length").mapInArrow(run, RECORDS).withColumnRenamed("id", id_col)
