@@ -104,8 +104,20 @@ def lenient_amount_rejected(c) -> Column:
 
 
 def to_money(c) -> Column:
-    """Double to decimal(18,2), rounding half up."""
-    return F.round(_col(c), 2).cast("decimal(18,2)")
+    """Double to decimal(18,2), rounding half up; null if it doesn't fit."""
+    return F.round(_col(c), 2).try_cast("decimal(18,2)")
+
+
+def whole_json(text: Column) -> Column:
+    """Variant of a text that is one JSON value and nothing else; null otherwise.
+
+    The parser stops after the first value, so the text must also parse as
+    the only item of a list and as the value of a key.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = listed.isNotNull() & keyed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(text))
 
 
 def iso_timestamp(c) -> Column:

@@ -66,7 +66,7 @@ def augment_promotions(
     channel = F.element_at(channels, (F.floor(uniform(seed, i, "channel") * len(PROMOTION_CHANNELS)) + 1).cast("int"))
     rows = picked.select(
         "i",
-        F.concat(F.lit("PR-"), F.lpad(i.cast("string"), 6, "0")).alias("promotion_id"),
+        F.concat(F.lit("PR-"), F.when(i < 1_000_000, F.lpad(i.cast("string"), 6, "0")).otherwise(i.cast("string"))).alias("promotion_id"),
         "customer_id",
         "tenure_months",
         dtype.alias("discount_type"),

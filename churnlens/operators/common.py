@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import materialize
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by ``order`` (later columns break ties).
@@ -23,18 +25,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return out.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-
 def dense_index(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add ``_index``: 0-based position of each row in ``order`` (a unique key).
 
     Rows are range-partitioned on the order (so no single task holds them
     all), numbered within each partition, and shifted by the row counts of
-    the partitions before it: a table of one row per partition.
+    the partitions before it: a table of one row per partition.  The
+    partitioned rows are stored first: range boundaries are sampled, so a
+    second pass over the same plan could draw them elsewhere.
     """
-    from pyspark.sql import Window
-
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "order")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_pn"))
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_pn").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")

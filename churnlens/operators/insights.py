@@ -148,13 +148,16 @@ def apply_retention(table: DataFrame, erased: DataFrame, as_of: dt.datetime, mon
 
 
 def retention_removals(table: DataFrame, erased: DataFrame, as_of: dt.datetime, months: int = 12) -> DataFrame:
-    """Rows removed per reason: expired (older than the window) or erased."""
+    """Rows removed per reason: erased, or else expired (older than the window); 0 rows included."""
     cutoff = F.add_months(F.lit(as_of).cast("timestamp"), -months).cast("timestamp")
     flagged = table.withColumn("_cid", F.trim("customer_id")).join(
         erased.withColumn("_hit", F.lit(True)), F.col("_cid") == F.col("_erased_id"), "left"
     )
-    reason = F.when(F.col("ingested_at_utc") < cutoff, F.lit("expired")).when(F.col("_hit"), F.lit("erased"))
-    return flagged.select(reason.alias("reason")).where(F.col("reason").isNotNull()).groupBy("reason").count()
+    totals = flagged.agg(
+        F.count_if(F.col("_hit")).alias("erased"),
+        F.count_if(F.col("_hit").isNull() & (F.col("ingested_at_utc") < cutoff)).alias("expired"),
+    )
+    return totals.unpivot([], ["expired", "erased"], "reason", "count")
 
 
 def hard_churn(current_billing: DataFrame, as_of: dt.datetime = dt.datetime(2024, 12, 31), gap_days: int = 30) -> DataFrame:
@@ -214,7 +217,7 @@ def mrr_movements(current_billing: DataFrame) -> DataFrame:
     per_month = here.unionByName(gone).groupBy("m").agg(*[F.sum(c).alias(c) for c in measures], F.bool_or("_invoiced").alias("_invoiced"))
     # per_month has one row per calendar month: a small table from here on.
     bounds = per_month.where("_invoiced").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    months = bounds.select(F.explode(F.sequence(F.add_months("lo", 1), "hi", F.expr("interval 1 month"))).alias("m"))
+    months = bounds.select(F.explode(F.when(F.add_months("lo", 1) <= F.col("hi"), F.sequence(F.add_months("lo", 1), "hi", F.expr("interval 1 month")))).alias("m"))
     full = months.join(per_month, "m", "left").na.fill(0.0, measures)
     ok = F.col("opening") > 0
     nrr = (F.col("opening") + F.col("expansion") - F.col("contraction") - F.col("churned")) / F.col("opening")
@@ -251,10 +254,10 @@ def key_reconciliation(conformed_billing: DataFrame, customer_snapshot: DataFram
 
 
 def orphan_keys(conformed_billing: DataFrame, customer_snapshot: DataFrame) -> DataFrame:
-    """The orphan keys of both sides: (key, side) with side source or target."""
+    """Customer keys found on one side only: ``customer_id`` and ``side``, billing or customers."""
     pairs = key_pairs(conformed_billing, customer_snapshot)
-    side = F.when(F.col("in_source"), F.lit("source")).otherwise(F.lit("target"))
-    return pairs.where(F.col("in_source") != F.col("in_target")).select("key", side.alias("side"))
+    side = F.when(F.col("in_source"), F.lit("billing")).otherwise(F.lit("customers"))
+    return pairs.where(F.col("in_source") != F.col("in_target")).select(F.col("key").alias("customer_id"), side.alias("side"))
 
 
 FINISHED_STATES = ("success", "failed", "upstream_failed")

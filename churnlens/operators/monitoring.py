@@ -50,8 +50,10 @@ def freshness_monitor(tables: dict[str, DataFrame], as_of: dt.datetime, limits=F
     spark = newest.sparkSession
     rules = spark.createDataFrame(limits, "monitored_table string, limit_minutes bigint")
     out = rules.join(newest, "monitored_table", "left")
+    known = F.col("newest_ts").isNotNull()
     age = F.greatest(F.lit(0), F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("newest_ts")) / 60_000_000)).cast("bigint")
-    out = out.withColumn("age_minutes", age).withColumn("late_minutes", F.greatest(F.lit(0).cast("bigint"), F.col("age_minutes") - F.col("limit_minutes")))
+    late = F.greatest(F.lit(0).cast("bigint"), F.col("age_minutes") - F.col("limit_minutes"))
+    out = out.withColumn("age_minutes", F.when(known, age)).withColumn("late_minutes", F.when(known, late))
     status = F.when(F.col("newest_ts").isNull(), "unknown").when(F.col("late_minutes") == 0, "fresh").otherwise("late")
     return out.select("monitored_table", "newest_ts", "limit_minutes", "age_minutes", "late_minutes", status.alias("status"))
 
@@ -206,6 +208,81 @@ def incident_triage(incidents: DataFrame) -> DataFrame:
     return names.join(allrows, "outcome", "left").select("outcome", F.coalesce("incident_count", F.lit(0)).cast("bigint").alias("incident_count"))
 
 
+# What to do first about an incident of each type.
+FIRST_STEPS = {
+    "FRESHNESS": "Start the load again and ask the source why its data is late.",
+    "VOLUME": "Compare the loaded rows with the source and look for lost or doubled ones.",
+    "SCHEMA": "Hold back this table until its changed columns are agreed.",
+}
+
+
+def remediate_incidents(incidents: DataFrame) -> DataFrame:
+    """Outcome of every open incident, with advice and a runbook where people must act."""
+    cur = current_incidents(incidents).where(F.col("status").isin("OPEN", "ACKNOWLEDGED"))
+    kind = F.coalesce(F.upper(F.trim("type")), F.lit("UNKNOWN"))
+    severity = F.coalesce(F.upper(F.trim("severity")), F.lit("MEDIUM"))
+    out = cur.select("id", "layer", kind.alias("type"), severity.alias("severity"), "status")
+    outcome = (
+        F.when(~F.col("type").isin(*SUPPORTED_INCIDENT_TYPES), "unsupported")
+        .when(F.col("severity") == "LOW", "auto_resolved")
+        .when(F.col("severity").isin("HIGH", "CRITICAL"), "escalated")
+        .otherwise("recommended")
+    )
+    out = out.withColumn("outcome", outcome)
+    acted = F.col("outcome").isin("escalated", "recommended")
+    advice = F.coalesce(*[F.when(F.col("type") == t, F.lit(text)) for t, text in FIRST_STEPS.items()])
+    return out.select(
+        "id",
+        "layer",
+        "type",
+        "severity",
+        "outcome",
+        F.when(F.col("outcome") == "auto_resolved", "RESOLVED").otherwise(F.col("status")).alias("new_status"),
+        F.when(acted, F.when(F.col("layer").isin("bronze", "silver", "gold"), F.col("layer")).otherwise("default")).alias("runbook"),
+        F.when(acted, advice).alias("advice"),
+    )
+
+
+# Severity of monitored tables; others are low.
+TABLE_SEVERITY = {
+    "bronze.churn": "high",
+    "bronze.billing": "high",
+    "gold.customer_ltv": "high",
+    "silver.customers": "medium",
+    "gold.survival_cohort_summary": "medium",
+}
+# By severity: share of rows that may be missing, minutes that data may be late, and minutes until each is escalated.
+ALERT_LIMITS = {"high": (0.20, 30, 30, 15), "medium": (0.30, 120, 60, 60), "low": (0.50, 240, 120, 120)}
+EXPECTED_MINUTES = {"bronze.billing": 90, "bronze": 60, "silver": 120, "gold": 180}
+DAY_MICROS = 86_400_000_000
+
+
+def monitor_alerts(metrics: DataFrame, days: int = 14, least_points: int = 10) -> DataFrame:
+    """Points with too few rows against the days before them, or with data later than its table allows."""
+    parts = F.split("monitor_key", r"\.")
+    points = metrics.where(F.col("value").isNotNull() & ~F.isnan("value") & parts.getItem(3).isin("row_count", "freshness_minutes"))
+    points = points.groupBy("monitor_key", "observed_at").agg(F.max_by("value", "seq").alias("value"))
+    table, layer, metric = F.concat_ws(".", parts.getItem(1), parts.getItem(2)), parts.getItem(1), parts.getItem(3)
+
+    def lookup(values: dict, key: Column) -> Column:
+        return F.coalesce(*[F.when(key == k, F.lit(v)) for k, v in values.items()])
+
+    points = points.withColumn("severity", F.coalesce(lookup(TABLE_SEVERITY, table), F.lit("low")))
+    before = Window.partitionBy("monitor_key").orderBy(F.unix_micros("observed_at")).rangeBetween(-days * DAY_MICROS, -1)
+    mean = F.when(F.count("value").over(before) >= least_points, F.avg("value").over(before))
+    rows = metric == "row_count"
+    minutes = F.coalesce(lookup(EXPECTED_MINUTES, table), lookup(EXPECTED_MINUTES, layer)).cast("double")
+    points = points.withColumn("expected", F.when(rows, F.when(mean > 0, mean)).otherwise(minutes))
+    points = points.withColumn("deviation", F.when(rows, 1 - F.col("value") / F.col("expected")).otherwise(F.col("value") - F.col("expected")))
+
+    def limit(of_rows: int, of_minutes: int) -> Column:
+        pick = [lookup({s: v[i] for s, v in ALERT_LIMITS.items()}, F.col("severity")) for i in (of_rows, of_minutes)]
+        return F.when(rows, pick[0]).otherwise(pick[1])
+
+    alerts = points.where(F.col("deviation") > limit(0, 1))
+    return alerts.select("monitor_key", "observed_at", "severity", "value", "expected", "deviation", limit(2, 3).cast("int").alias("escalate_after_minutes"))
+
+
 # Minutes unresolved before escalation, by layer: (HIGH or CRITICAL, MEDIUM).
 ESCALATION_MINUTES = {"bronze": (15, 60), "silver": (60, 120), "gold": (30, 120)}
 

@@ -204,7 +204,7 @@ DIGEST_KEYS = (("summary_date", "str"), ("headline", "str"), ("insights", "list"
 
 def strip_code_fence(text: Column) -> Column:
     """Trim; if fenced with three backticks, drop the first line and a final fence line."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(" \t\r\n"))
     fenced = t.startswith("```")
     body = F.regexp_replace(F.regexp_replace(t, r"^```[^\n]*(\n|$)", ""), r"(^|\n)```\s*$", "")
     return F.when(fenced, body).otherwise(t)
@@ -217,7 +217,7 @@ def json_contract_errors(payload: Column, contract=DIGEST_KEYS) -> Column:
     Types are read from the parsed variant, so a number is never mistaken
     for text.
     """
-    v = F.try_parse_json(strip_code_fence(payload))
+    v = P.whole_json(strip_code_fence(payload))
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
     errors = []
     item_checks = []

@@ -134,7 +134,7 @@ def kpi_table(customers: DataFrame, promotions: DataFrame, by: Sequence[str] = (
         promos = promotions.join(customers.select("customer_id", *by), "customer_id")
     dp = F.col("discount_percent")
     pro = promos.groupBy(*by).agg(
-        F.avg(F.least(F.greatest(dp, F.lit(0.0)), F.lit(100.0))).alias("_clip"),
+        F.avg(F.when(dp.isNotNull(), F.least(F.greatest(dp, F.lit(0.0)), F.lit(100.0)))).alias("_clip"),
         F.avg(dp).alias("_mean_dp"),
     )
     if by:

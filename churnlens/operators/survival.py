@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import materialize
 from churnlens.operators.features import discount_band
 
 UNBOUNDED = Window.unboundedPreceding
@@ -96,6 +97,8 @@ def empirical_survival_steps(features: DataFrame, partitions: int | None = None)
     rows are range-partitioned on the sort key (which splits even a heavily
     repeated duration across tasks), each partition accumulates locally, and a
     per-partition event total (one row per partition) supplies the offsets.
+    The partitioned rows are stored first, as sampled range boundaries may
+    differ from one pass to the next.
     """
     spark = features.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,6 +109,7 @@ def empirical_survival_steps(features: DataFrame, partitions: int | None = None)
         F.col("is_churned").cast("int").alias("_e"),
     )
     ranged = rows.repartitionByRange(n_parts, "duration_months", "customer_id").withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged, "survival-order")
     part_totals = ranged.groupBy("_part").agg(F.sum("_e").alias("_pe"), F.count(F.lit(1)).alias("_pn"))
     # One row per partition: a bounded, broadcastable table of offsets.
     offsets = part_totals.select(

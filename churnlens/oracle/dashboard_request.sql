@@ -40,7 +40,7 @@ ca AS (
            avg(monthly_recurring_revenue) AS mrr_mean, sum(CASE WHEN churned THEN monthly_recurring_revenue END) AS lost
     FROM kc 
 ), pa AS (
-    SELECT avg(least(greatest(discount_percent, 0.0), 100.0)) AS clip, avg(discount_percent) AS mean_dp FROM (SELECT discount_percent FROM kp) 
+    SELECT avg(CASE WHEN discount_percent IS NOT NULL THEN least(greatest(discount_percent, 0.0), 100.0) END) AS clip, avg(discount_percent) AS mean_dp FROM (SELECT discount_percent FROM kp) 
 ), k0 AS (
     SELECT ca.*, pa.clip, pa.mean_dp,
            CASE WHEN mrr_sum > 0 THEN (mrr_sum + coalesce(pa.clip / 100.0 * mrr_sum * 0.08, 0.0) - coalesce(lost, 0.0)) / mrr_sum ELSE 1.0 END AS nrr

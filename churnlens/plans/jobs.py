@@ -9,6 +9,7 @@ scheduler or notebook calls; the operators they compose live in
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from churnlens.operators import sla as L
 from churnlens.operators import survival as K
 from churnlens.plans import publish
 from churnlens.plans.layers import Bronze, features_from_silver, load_features, load_silver
-from churnlens.session import shared_dir
+from churnlens.session import materialize, shared_dir
 from churnlens.sources import exports, ingest
 from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES, Tables
 
@@ -223,6 +224,38 @@ def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return X.key_reconciliation(silver.billing, silver.customer_snapshot)
 
 
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer keys that billing and the customer dimension do not share."""
+    silver = load_silver(spark, folder)
+    return X.orphan_keys(silver.billing, silver.customer_snapshot)
+
+
+def retention_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the retention policy removes, per table and reason."""
+    t = Tables(spark, folder)
+    erased = X.erased_customers(t.erasure_requests, RETENTION_AS_OF)
+    counts = [
+        X.retention_removals(getattr(t, name), erased, RETENTION_AS_OF).select(F.lit(name).alias("table_name"), "reason", F.col("count").alias("removed_rows"))
+        for name in ("churn_records", "promotions", "invoices")
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def remediate_incidents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Work through the open incidents; resolutions and escalations are written under ``out_dir``."""
+    out_dir = (out_dir or shared_dir(spark, "incidents")).rstrip("/")
+    worked = materialize(M.remediate_incidents(Tables(spark, folder).incidents), "incidents")
+    note = F.concat(F.lit("Closed without action: "), F.lower("type"), F.lit(" incident of low severity."))
+    worked.where("outcome = 'auto_resolved'").select("id", F.col("new_status").alias("status"), note.alias("note")).write.mode("append").parquet(f"{out_dir}/resolved")
+    worked.where("outcome = 'escalated'").write.mode("overwrite").parquet(f"{out_dir}/escalations")
+    return worked
+
+
+def monitor_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume and freshness alerts over the whole monitor history."""
+    return M.monitor_alerts(Tables(spark, folder).monitor_metrics)
+
+
 def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     return X.run_success_rate(Tables(spark, folder).dag_runs)
 
@@ -482,9 +515,7 @@ def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS
     ).agg(F.max("ingested_at_utc").alias("snapshot_ts"))
     overall = reporting_completeness(bundle).where(F.col("table_name") == "overall")
     facts = L.data_facts(rows, snapshot, overall, bundle.source_layer)
-    audit = Q.digest_contract_audit(Tables(spark, folder).digests).join(
-        Tables(spark, folder).digests.select("digest_id", "generated_at", "pipeline"), ["digest_id", "generated_at"]
-    )
+    audit = Q.json_contract_audit(Tables(spark, folder).digests, "payload", keys=["pipeline", "generated_at"])
     return L.sla_items_full(facts, L.latest_digest_status(audit), as_of)
 
 

@@ -20,7 +20,8 @@ from churnlens.operators import lifecycle as S
 from churnlens.operators import quality as Q
 from churnlens.operators import survival as K
 from churnlens.plans.layers import Bronze, Silver, features_from_silver
-from churnlens.session import shared_dir
+from churnlens.session import materialize, shared_dir
+from churnlens.sources.tables import Tables
 
 
 class PublishError(RuntimeError):
@@ -197,15 +198,20 @@ def sla_report_run(
 
     as_of = as_of or J.SLA_AS_OF
     out_dir = (out_dir or shared_dir(spark, "sla")).rstrip("/")
-    items = J.sla_items_full(spark, folder, as_of)
+    items = materialize(J.sla_items_full(spark, folder, as_of), "sla-items")
     scores = L.sla_score(items)
+    earlier = L.sla_history_log(Tables(spark, folder).sla_history_lines)
     L.append_history(items, scores, f"{out_dir}/history", as_of.strftime("%Y-%m-%dT%H:%M:%S+00:00"))
-    history = L.read_history(spark, f"{out_dir}/history")
-    runs = L.sla_runs(history)
+    # What this report log adds comes after the stored history.
+    last = earlier.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("last"))
+    added = L.read_history(spark, f"{out_dir}/history").crossJoin(last).withColumn("seq", F.col("last") + 1 + F.col("seq")).drop("last")
+    runs = materialize(L.sla_runs(earlier.unionByName(added)), "sla-runs")
     bundle = L.sla_audit_bundle(items, scores, runs, L.sla_run_deltas(runs, as_of))
     bundle.select("pipeline", "record_json").write.mode("overwrite").json(f"{out_dir}/audit_bundle")
     L.sla_alerts(items, scores).write.mode("overwrite").json(f"{out_dir}/alerts")
-    L.file_manifest(spark, out_dir).write.mode("overwrite").json(f"{out_dir}/manifest")
+    # The manifest doesn't list itself: an earlier one lies in the folder that is about to be replaced.
+    listed = materialize(L.file_manifest(spark, out_dir).where(~F.col("path").startswith("manifest/")), "sla-manifest")
+    listed.write.mode("overwrite").json(f"{out_dir}/manifest")
     if strict and scores.where(F.col("alert_count") > 0).limit(1).count() > 0:
         raise SlaBreachError(f"SLA breach; report written to {out_dir}")
     return scores

@@ -27,7 +27,7 @@ def export_promotions_xml(df: DataFrame, path: str) -> None:
 def read_promotions_xml(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read the export back with every value as text (empty text as null)."""
     schema = ", ".join(f"{c} string" for c in columns)
-    return spark.read.option("rowTag", "promotion").option("nullValue", "").schema(schema).xml(path)
+    return spark.read.option("rowTag", "promotion").option("nullValue", "").option("ignoreSurroundingSpaces", "false").schema(schema).xml(path)
 
 
 def export_with_run_record(df: DataFrame, path: str, generator: str, config: dict[str, str]) -> DataFrame:

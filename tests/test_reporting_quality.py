@@ -64,9 +64,9 @@ def _raw(spark, mrr, churn, promo_start, subtotal, disc, total, amount):
 
 
 def test_quality_checkpoint(spark):
-    ok = Q.quality_checkpoint(*_raw(spark, "100", "2024-03-31", "2024-01-10", 105.0, 5.0, 100.0, "100"))
+    ok = Q.quality_checkpoint(*_raw(spark, "72.50", "2023-11-20", "2023-08-09", 90.0, 17.5, 72.5, "72.50"))
     assert ok.where("suite = 'checkpoint'").first().success is True
-    bad = {r.suite: r for r in Q.quality_checkpoint(*_raw(spark, "-5", None, "2024-01-10", 6.0, 1.0, 5.0, "5")).collect()}
+    bad = {r.suite: r for r in Q.quality_checkpoint(*_raw(spark, "-8", None, "2023-08-09", 31.0, 4.0, 27.0, "27")).collect()}
     assert bad["customers_mrr"].success is False and bad["checkpoint"].success is False
     skipped = Q.quality_checkpoint(None, None, None, allow_missing=True).first()
     assert skipped.success and skipped.skipped
@@ -96,12 +96,12 @@ def test_digest_contract(spark):
 
 
 def test_zscore_and_health(spark):
-    values = [10.0, 10.2, 9.9, 10.1, 50.0]
+    values = [4.0, 6.0, 5.0, 3.0, 5.0, 31.0]
     metrics = spark.createDataFrame(
         [(i, "ws1.gold.t.m", dt.datetime(2024, 1, 1, i), v, "ok") for i, v in enumerate(values)],
         "seq bigint, monitor_key string, observed_at timestamp, value double, status string",
     )
-    assert [r.position for r in M.zscore_anomalies(metrics, 1.5).collect()] == [4]
+    assert [r.position for r in M.zscore_anomalies(metrics, 2.0).collect()] == [5]
     health = spark.createDataFrame(
         [("a", 0, 0, "healthy"), ("b", 0, 0, "degraded"), ("c", 1, 1, "critical")], "layer_id string, open_incidents bigint, critical_incidents bigint, status string"
     )
@@ -113,18 +113,18 @@ def test_zscore_and_health(spark):
 
 def test_sla_score_and_history(spark):
     items = spark.createDataFrame(
-        [("p", "Bronze", "FAIL"), ("p", "Silver", "FAIL"), ("p", "Gold", "PASS"), ("p", "Presentation", "FAIL")], "pipeline string, layer string, status string"
+        [("p", "Bronze", "PASS"), ("p", "Silver", "WARN"), ("p", "Gold", "FAIL"), ("p", "Presentation", "PASS")], "pipeline string, layer string, status string"
     )
     s = L.sla_score(items).first()
-    assert (s.overall_score, s.grade, s.alert_count, s.contract_valid) == (20.0, "D", 3, False)
+    assert (s.overall_score, s.grade, s.alert_count, s.contract_valid) == (71.0, "D", 1, True)
     # Made-up history lines, with blank, truncated and non-object lines.
     lines = spark.createDataFrame(
         [
-            (1, '{"generated_at": "2024-01-02T00:00:00+00:00", "pipeline": "p", "layer": "gold", "overall_score": 91.0, "grade": "B", "breach_count": 0}'),
+            (1, '{"generated_at": "2024-01-02T00:00:00+00:00", "pipeline": "p", "layer": "gold", "overall_score": 84.0, "grade": "C", "breach_count": 2}'),
             (2, ""),
             (3, '{"generated_at": "2024-01-03T00:00:00+00:00", "pipeline": "p", "layer": "gold", "overall_score'),
             (4, "[1, 2]"),
-            (5, '{"generated_at": "2024-01-03T00:00:00+00:00", "pipeline": "p", "layer": "gold", "overall_score": 89.5, "grade": "C", "breach_count": 1}'),
+            (5, '{"generated_at": "2024-01-03T00:00:00+00:00", "pipeline": "p", "layer": "gold", "overall_score": 96.5, "grade": "A", "breach_count": 0}'),
             (6, '{"generated_at": "2024-01-03T00:00:00+00:00", "pipeline": "p", "layer": "silver", "overall_score": "bad"}'),
         ],
         "seq bigint, line string",
@@ -133,6 +133,6 @@ def test_sla_score_and_history(spark):
     assert hist.count() == 3
     runs = L.sla_runs(hist)
     latest = runs.where("generated_at like '2024-01-03%'").first()
-    assert (latest.grade, latest.overall_score, latest.history_rows) == ("C", 89.5, 2)
+    assert (latest.grade, latest.overall_score, latest.history_rows) == ("A", 96.5, 2)
     d = L.sla_run_deltas(runs, dt.datetime(2024, 1, 4)).first()
-    assert (d.run_count, d.score_delta, d.breach_delta, d.hours_since_latest) == (2, -1.5, 1, 24.0)
+    assert (d.run_count, d.score_delta, d.breach_delta, d.hours_since_latest) == (2, 12.5, -2, 24.0)
