@@ -417,6 +417,22 @@ def serve_dashboard(spark: SparkSession, folder: str, region="EU", tier="Pro", s
     }
 
 
+def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """The panels of one dashboard request as one long table, with their source and the time of its newest data."""
+    served = serve_dashboard(spark, folder, **DASHBOARD_FILTER)
+
+    def panel(name: str, rows: DataFrame, row: str, column: str, value: str) -> DataFrame:
+        labels = [F.lit(name).alias("panel"), F.col(row).cast("string").alias("row_label"), F.col(column).cast("string").alias("column_label")]
+        return rows.select(*labels, F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("value"))
+
+    panels = [
+        panel("cohort_matrix", served["cohort_tenure_matrix"], "cohort_month", "tenure_bucket", "share"),
+        panel("survival_grid", served["tier_survival_grid"], "product_tier", "tenure_month", "survival_probability"),
+        panel("flows", served["journey_flows"], "source", "target", "value"),
+    ]
+    return reduce(DataFrame.unionByName, panels).crossJoin(F.broadcast(served["figures"].select("source_layer", "snapshot_ts")))
+
+
 # --- monitoring -----------------------------------------------------------------
 
 

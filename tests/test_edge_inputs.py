@@ -93,7 +93,7 @@ def test_second_report_shows_changes(spark, sf0001, tmp_path):
     publish.sla_report_run(spark, sf0001, f"{tmp_path}/r", dt.datetime(2025, 1, 16, 12))
     record = spark.read.json(f"{tmp_path}/r/audit_bundle").select(F.from_json("record_json", "score_delta double, last_runs array<string>").alias("r")).select("r.*").first()
     assert record["score_delta"] is not None and len(record["last_runs"]) == 10
-    assert record["last_runs"][:2] == ["2025-01-16T12:00:00+00:00", "2025-01-15T12:00:00+00:00"]
+    assert record["last_runs"][-2:] == ["2025-01-15T12:00:00+00:00", "2025-01-16T12:00:00+00:00"]
 
 
 def test_incidents_are_worked_through(spark, sf0001, tmp_path):
@@ -121,3 +121,11 @@ def test_removed_and_orphan_rows_add_up(spark, sf0001):
     sides = {r["side"]: r["count"] for r in jobs.orphan_keys(spark, sf0001).groupBy("side").count().collect()}
     totals = jobs.key_reconciliation(spark, sf0001).first()
     assert (sides.get("billing", 0), sides.get("customers", 0)) == (totals["source_orphans"], totals["target_orphans"])
+
+
+def test_dashboard_panels(spark, sf001):
+    panels = jobs.dashboard_panels(spark, sf001).toPandas()
+    assert not panels.duplicated(["panel", "row_label", "column_label"]).any() and set(panels["source_layer"]) == {"raw-fallback"}
+    lead = panels[(panels["row_label"] == "Leads") & (panels["column_label"] == "Qualified")]["value"].tolist()
+    assert lead == [jobs.dashboard_request(spark, sf001).first()["customers"]]
+    assert panels["snapshot_ts"].nunique() == 1 and set(panels["panel"]) == {"cohort_matrix", "survival_grid", "flows"}

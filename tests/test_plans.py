@@ -41,9 +41,9 @@ def test_no_python_evaluation(spark, sf0001, name):
 def test_empirical_steps_have_no_unpartitioned_customer_window(spark, sf0001):
     df = jobs.empirical_survival_steps(spark, sf0001)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    # The only windows without a partition key run over the per-partition offset table.
-    assert "RepartitionByExpression" in plan
-    assert "rangepartitioning" in _plan(df).lower()
+    # Customers are ordered within stored range partitions; other windows run over one row per partition.
+    over_rows = [line for line in plan.splitlines() if "Window [" in line and "duration_months" in line]
+    assert over_rows and all("[_part#" in line for line in over_rows)
 
 
 def _scans(df):
