@@ -7,7 +7,9 @@ are a handful of class counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,7 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.features import risk_bucket
+from churnlens.operators.conform import latest_customer_snapshot
+from churnlens.operators.features import customer_features, point_in_time_inputs, risk_bucket
+from churnlens.session import materialize
 
 CHURN_STATES = ("discounted_to_churn", "active_to_churn")
 
@@ -106,8 +110,6 @@ def churn_scores(
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Train on the customer features and score the same customers (in sample)."""
-    from churnlens.session import materialize
-
     # Counting, fitting and scoring all read the frame: compute it once.
     frame = materialize(model_frame(features), "churn-model-frame")
     model, constant = fit_forest(frame, params)
@@ -127,10 +129,16 @@ def holdout_split(customer_id: Column) -> Column:
     return F.substring(F.md5(customer_id), 1, 1).isin("0", "1", "2", "3")
 
 
+def area_under_roc(scored: DataFrame, churners: int, customers: int) -> float | None:
+    """Exact area under the ROC curve (ties between the classes count half); None without both classes."""
+    if not 0 < churners < customers:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label", metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(scored))
+
+
 def holdout_evaluation(features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Train on three quarters of the customers; AUC and Brier score on the rest."""
-    from churnlens.session import materialize
-
     frame = materialize(model_frame(features).withColumn("_held", holdout_split(F.col("customer_id"))), "holdout-frame")
     train = frame.where(~F.col("_held")).drop("_held")
     hold = frame.where(F.col("_held")).drop("_held")
@@ -141,14 +149,52 @@ def holdout_evaluation(features: DataFrame, params: ForestParams = ForestParams(
         F.sum("label").cast("bigint").alias("holdout_churners"),
         F.avg((F.col("churn_probability") - F.col("label")) ** 2).alias("brier"),
     ).first()
-    auc = None
-    if stats["holdout_size"] and 0 < (stats["holdout_churners"] or 0) < stats["holdout_size"]:
-        # Exact area (no down-sampling): ties between the classes count half.
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label", metricName="areaUnderROC", numBins=0)
-        auc = float(evaluator.evaluate(scored))
+    auc = area_under_roc(scored, stats["holdout_churners"] or 0, stats["holdout_size"])
     spark = features.sparkSession
     train_size = train.count()
     return spark.createDataFrame(
         [(train_size, stats["holdout_size"], stats["holdout_churners"] or 0, auc, stats["brier"])],
         "train_size bigint, holdout_size bigint, holdout_churners bigint, auc double, brier double",
     )
+
+
+def churned_soon(snapshot: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
+    """Customers of ``snapshot`` who churned after ``as_of``, within ``days``."""
+    until = as_of + dt.timedelta(days=days)
+    return snapshot.where((F.col("churn_ts") > F.lit(as_of)) & (F.col("churn_ts") <= F.lit(until))).select("customer_id")
+
+
+def churn_backtest(
+    customers: DataFrame,
+    promotions: DataFrame,
+    billing: DataFrame,
+    dates: Sequence[dt.datetime],
+    days: int = 60,
+    params: ForestParams = ForestParams(),
+) -> DataFrame:
+    """How well churn within ``days`` was foreseeable at each of ``dates`` but the first.
+
+    Takes the conformed feeds.  The model of a date learns from the customers
+    active at the date before, and from what had been loaded by its own date;
+    it is tested on the customers then active, against all loads.
+    """
+
+    def active(as_of: dt.datetime) -> DataFrame:
+        features = customer_features(*point_in_time_inputs(customers, promotions, billing, as_of), as_of)
+        return materialize(model_frame(features.where(~F.col("is_churned"))).drop("label"), "backtest")
+
+    def labelled(frame: DataFrame, churners: DataFrame) -> DataFrame:
+        marks = churners.withColumn("label", F.lit(1.0))
+        return materialize(frame.join(marks, "customer_id", "left").fillna(0.0, ["label"]), "backtest")
+
+    frames, latest, rows = {date: active(date) for date in dates}, latest_customer_snapshot(customers), []
+    for before, date in pairwise(dates):
+        known = latest_customer_snapshot(customers.where(F.col("ingested_at_utc") <= F.lit(date)))
+        train = labelled(frames[before], churned_soon(known, before, days))
+        test = labelled(frames[date], churned_soon(latest, date, days))
+        size = test.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).cast("long").alias("churners")).first()
+        auc = area_under_roc(score_frame(*fit_forest(train, params), test), size["churners"], size["n"])
+        rows.append((date.date(), train.count(), size["n"], size["churners"], auc))
+    return customers.sparkSession.createDataFrame(
+        rows, "observation_date date, train_customers long, active_customers long, churners long, auc double"
+    )

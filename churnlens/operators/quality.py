@@ -127,6 +127,18 @@ def check_tolerances(reconciliation: DataFrame, drift: DataFrame, max_ratio: flo
     return rec.unionByName(dri)
 
 
+def broken_rules(churn_records: DataFrame, promotions: DataFrame, invoices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bronze feeds with a column ``broken_rule``: the integrity rule that the row breaks, or null."""
+    customers = churn_records.withColumn("broken_rule", F.when(P.strict_amount("monthly_recurring_revenue").isNull(), "unreadable_revenue"))
+    churn = F.min(P.iso_timestamp("churn_date")).alias("_churn")
+    first_churn = churn_records.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(churn)
+    late = P.mixed_date("promotion_start_date") > F.col("_churn")
+    offers = promotions.join(first_churn, "customer_id", "left").withColumn("broken_rule", F.when(late, "starts_after_churn"))
+    unreadable = F.when(P.strict_amount("invoice_amount").isNull(), "unreadable_amount")
+    bills = invoices.withColumn("broken_rule", unreadable.when(invoice_math_violation(), "total_differs"))
+    return customers, offers.select(*promotions.columns, "broken_rule"), bills
+
+
 CHECKPOINT_SCHEMA = "suite string, evaluated_expectations int, failed_expectations int, success boolean, skipped boolean"
 
 

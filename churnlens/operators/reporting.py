@@ -71,6 +71,29 @@ def conform_for_reporting(churn_records: DataFrame, invoices: DataFrame, promoti
     return ReportingBundle(customers, inv, promos)
 
 
+def bundle_from_gold(customers: DataFrame, billing: DataFrame, promotions: DataFrame) -> ReportingBundle:
+    """The same bundle from the published tables: revenue, dates and ids are already clean there."""
+    people = customers.select(
+        "customer_id",
+        F.col("signup_ts").alias("signup_date"),
+        F.col("churn_ts").alias("churn_date"),
+        F.coalesce("region", F.lit("Unknown")).alias("region"),
+        F.coalesce(F.initcap("product_tier"), F.lit("Unknown")).alias("product_tier"),
+        F.coalesce(F.col("monthly_recurring_revenue").cast("double"), F.lit(0.0)).alias("monthly_recurring_revenue"),
+        F.col("monthly_recurring_revenue").isNull().alias("amount_rejected"),
+        F.col("churn_ts").isNotNull().alias("churned"),
+    )
+    bills = billing.select(
+        "invoice_id",
+        "customer_id",
+        F.col("invoice_ts").alias("invoice_date"),
+        F.coalesce(F.col("invoice_amount").cast("double"), F.lit(0.0)).alias("invoice_amount"),
+        F.col("invoice_amount").isNull().alias("amount_rejected"),
+    )
+    offers = promotions.select("promotion_id", "customer_id", F.col("promotion_start_ts").alias("start_date"), F.col("discount_percent").cast("double").alias("discount_percent"))
+    return ReportingBundle(people, bills, offers, "gold")
+
+
 def filter_population(
     bundle: ReportingBundle,
     region: str = "All",

@@ -9,6 +9,7 @@ scheduler or notebook calls; the operators they compose live in
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from churnlens.operators import augment
 from churnlens.operators import churn_model as CM
 from churnlens.operators import conform as C
 from churnlens.operators import features as G
+from churnlens.operators import identity as I
 from churnlens.operators import insights as X
 from churnlens.operators import lifecycle as S
 from churnlens.operators import monitoring as M
@@ -29,7 +31,7 @@ from churnlens.plans import publish
 from churnlens.plans.layers import Bronze, features_from_silver, load_features, load_silver
 from churnlens.session import materialize, shared_dir
 from churnlens.sources import exports, ingest
-from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES, Tables
+from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES, Tables, table_path
 
 # --- amounts and dates -----------------------------------------------------
 
@@ -63,16 +65,20 @@ def conform_customers(spark: SparkSession, folder: str) -> DataFrame:
     return C.conform_customers(Tables(spark, folder).churn_records)
 
 
-def latest_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return load_silver(spark, folder).customer_snapshot
+def latest_customer_snapshot(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Merge the loaded customers into the silver customer table at ``table_root`` and return it."""
+    rows = conform_customers(spark, folder).where(F.col("customer_id").isNotNull())
+    return publish.upsert_latest(spark, table_root or shared_dir(spark, "customers"), rows, ["customer_id"], ["ingested_at_utc", "ingestion_run_id"])
 
 
 def conform_billing(spark: SparkSession, folder: str) -> DataFrame:
     return C.conform_billing(Tables(spark, folder).invoices)
 
 
-def billing_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return load_silver(spark, folder).billing_current
+def billing_upsert(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Merge the synced invoices into the silver billing table at ``table_root`` and return it."""
+    rows = conform_billing(spark, folder).where(F.col("invoice_id").isNotNull())
+    return publish.upsert_latest(spark, table_root or shared_dir(spark, "billing"), rows, ["invoice_id"], ["synced_at", "ingested_at_utc"])
 
 
 def conform_promotions(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +164,15 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return CM.holdout_evaluation(load_features(spark, folder))
 
 
+BACKTEST_DATES = tuple(dt.datetime(*day) for day in ((2023, 12, 31), (2024, 3, 31), (2024, 6, 30), (2024, 9, 30)))
+
+
+def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Was churn within 60 days foreseeable at the ends of past quarters?"""
+    silver = load_silver(spark, folder)
+    return CM.churn_backtest(silver.customers, silver.promotions, silver.billing, BACKTEST_DATES)
+
+
 # --- insights and governance ---------------------------------------------------
 
 
@@ -183,30 +198,17 @@ def access_log_audit(spark: SparkSession, folder: str) -> DataFrame:
 RETENTION_AS_OF = dt.datetime(2025, 1, 15)
 
 
-def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer feed rows kept by the retention policy (see ``run_retention`` for the write)."""
-    t = Tables(spark, folder)
-    erased = X.erased_customers(t.erasure_requests, RETENTION_AS_OF)
-    return X.apply_retention(t.churn_records, erased, RETENTION_AS_OF)
-
+def apply_retention(spark: SparkSession, folder: str, out_dir: str | None = None, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
+    """Write the customers, promotions and invoices that the retention policy keeps to ``out_dir``; returns the customers.
 
-def run_retention(spark: SparkSession, folder: str, out_dir: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
-    """Write the retained customers, promotions and invoices to ``out_dir``.
-
-    The source tables are never modified.  Returns removed-row counts per
-    table and reason.
+    The source tables are never modified.  What is removed is counted beside them, per table and reason.
     """
-    t = Tables(spark, folder)
+    t, out_dir = Tables(spark, folder), (out_dir or shared_dir(spark, "retained")).rstrip("/")
     erased = X.erased_customers(t.erasure_requests, as_of)
-    counts = []
-    for name in ("churn_records", "promotions", "invoices"):
-        src = getattr(t, name)
-        X.apply_retention(src, erased, as_of).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
-        counts.append(X.retention_removals(src, erased, as_of).withColumn("table_name", F.lit(name)))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("table_name", "reason", F.col("count").alias("rows_removed"))
+    for name in FEED_TABLES:
+        X.apply_retention(getattr(t, name), erased, as_of).write.parquet(f"{out_dir}/{name}.parquet")
+    retention_removals(spark, folder, as_of).coalesce(1).write.json(f"{out_dir}/removals")
+    return Tables(spark, out_dir).churn_records
 
 
 def hard_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +221,10 @@ def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
     return X.mrr_movements(C.billing_upsert_columns(billing, ["customer_id", "invoice_ts", "invoice_amount"]))
 
 
-def key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def key_reconciliation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the customer keys of billing and the customer dimension; those not shared are listed in ``out_dir``."""
     silver = load_silver(spark, folder)
+    X.orphan_keys(silver.billing, silver.customer_snapshot).write.parquet(out_dir or shared_dir(spark, "orphan-keys"))
     return X.key_reconciliation(silver.billing, silver.customer_snapshot)
 
 
@@ -230,13 +234,13 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     return X.orphan_keys(silver.billing, silver.customer_snapshot)
 
 
-def retention_removals(spark: SparkSession, folder: str) -> DataFrame:
+def retention_removals(spark: SparkSession, folder: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     """Rows that the retention policy removes, per table and reason."""
     t = Tables(spark, folder)
-    erased = X.erased_customers(t.erasure_requests, RETENTION_AS_OF)
+    erased = X.erased_customers(t.erasure_requests, as_of)
     counts = [
-        X.retention_removals(getattr(t, name), erased, RETENTION_AS_OF).select(F.lit(name).alias("table_name"), "reason", F.col("count").alias("removed_rows"))
-        for name in ("churn_records", "promotions", "invoices")
+        X.retention_removals(getattr(t, name), erased, as_of).select(F.lit(name).alias("table_name"), "reason", F.col("count").alias("removed_rows"))
+        for name in FEED_TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
 
@@ -256,6 +260,43 @@ def monitor_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return M.monitor_alerts(Tables(spark, folder).monitor_metrics)
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each customer over time, from which the dimension can be restored as of any moment."""
+    return I.customer_history(conform_customers(spark, folder))
+
+
+def resolve_customer_identity(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Which customer each id in invoices and promotions means; both feeds are written re-keyed to ``out_dir``."""
+    t, out_dir, found = Tables(spark, folder), out_dir or shared_dir(spark, "rekeyed"), []
+    known = conform_customers(spark, folder).select("customer_id")
+    for name in ("invoices", "promotions"):
+        feed = getattr(t, name)
+        resolved = materialize(I.resolve_customer_ids(feed, known), "identity")
+        I.rekey(feed, resolved).write.parquet(table_path(out_dir, name))
+        found.append(resolved.select(F.lit(name).alias("source_table"), *resolved.columns))
+    return reduce(DataFrame.unionByName, found)
+
+
+def masked_dev_copy(spark: SparkSession, folder: str, out_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """Write the raw feeds with masked ids to ``out_dir`` for development; returns the masked customer feed.
+
+    The same ``secret`` gives the same pseudonyms.  Without one a random secret is used and forgotten, so that nobody can
+    repeat the masking.
+    """
+    t, out_dir, secret = Tables(spark, folder), out_dir or shared_dir(spark, "masked"), secret or secrets.token_hex(32)
+    for name in FEED_TABLES:
+        I.mask_feed(getattr(t, name), secret).write.parquet(table_path(out_dir, name))
+    copy = Tables(spark, out_dir)
+
+    def ids(tables: Tables) -> DataFrame:
+        texts = reduce(DataFrame.unionByName, [getattr(tables, name).select(F.trim("customer_id").alias("id")) for name in FEED_TABLES])
+        return texts.where("id <> ''").distinct()
+
+    if not ids(copy).join(ids(t), "id", "left_semi").isEmpty():
+        raise publish.PublishError(f"real customer ids are left in {out_dir}")
+    return copy.churn_records
+
+
 def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     return X.run_success_rate(Tables(spark, folder).dag_runs)
 
@@ -318,9 +359,11 @@ def check_tolerances(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_tolerances(recon, G.band_drift(features_from_silver(silver)))
 
 
-def quality_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
-    b = Bronze.load(spark, folder)
-    return Q.quality_checkpoint(b.churn_records, b.promotions, b.invoices)
+def quality_checkpoint(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the integrity checkpoint on bronze, write its result as JSON and return it."""
+    b, out_dir = Bronze.load(spark, folder), out_dir or shared_dir(spark, "checkpoint")
+    Q.quality_checkpoint(b.churn_records, b.promotions, b.invoices).coalesce(1).write.json(out_dir)
+    return spark.read.schema(Q.CHECKPOINT_SCHEMA).json(out_dir)
 
 
 def digest_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,8 +374,7 @@ def digest_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_bundle(spark: SparkSession, folder: str):
-    b = Bronze.load(spark, folder)
-    return B.conform_for_reporting(b.churn_records, b.invoices, b.promotions)
+    return publish.reporting_source(spark, folder)[0]
 
 
 def conform_for_reporting(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,14 +443,15 @@ def dashboard_request(spark: SparkSession, folder: str) -> DataFrame:
     return B.dashboard_figures(B.filter_population(reporting_bundle(spark, folder), **DASHBOARD_FILTER))
 
 
-def serve_dashboard(spark: SparkSession, folder: str, region="EU", tier="Pro", start=dt.date(2024, 1, 1), end=dt.date(2024, 3, 31)) -> dict:
-    """Every panel of one dashboard request, tagged with source layer and snapshot time."""
-    bundle = reporting_bundle(spark, folder)
+def serve_dashboard(
+    spark: SparkSession, folder: str, region="EU", tier="Pro", start=dt.date(2024, 1, 1), end=dt.date(2024, 3, 31), gold_root: str | None = None
+) -> dict:
+    """Every panel of one dashboard request, tagged with source layer and snapshot time.
+
+    Served from the tables published under ``gold_root`` if all are there, else from the raw feeds.
+    """
+    bundle, snapshot = publish.reporting_source(spark, folder, gold_root)
     kept = B.filter_population(bundle, region, tier, start, end)
-    b = Bronze.load(spark, folder)
-    snapshot = b.churn_records.select("ingested_at_utc").unionByName(b.invoices.select("ingested_at_utc")).unionByName(
-        b.promotions.select("ingested_at_utc")
-    ).agg(F.max("ingested_at_utc").alias("snapshot_ts"))
     return {
         "figures": B.dashboard_figures(kept).crossJoin(snapshot).withColumn("source_layer", F.lit(bundle.source_layer)),
         "cohort_tenure_matrix": B.cohort_tenure_matrix(kept.customers),
@@ -544,7 +587,7 @@ def sla_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sla_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    items = sla_items_full(spark, folder)
+    items = materialize(sla_items_full(spark, folder), "sla-items")
     return L.sla_alerts(items, L.sla_score(items))
 
 
@@ -560,10 +603,12 @@ def sla_run_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return L.sla_run_deltas(sla_runs(spark, folder), SLA_HISTORY_AS_OF)
 
 
-def sla_audit_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    items = sla_items_full(spark, folder)
-    runs = sla_runs(spark, folder)
-    return L.sla_audit_bundle(items, L.sla_score(items), runs, L.sla_run_deltas(runs, SLA_HISTORY_AS_OF))
+def sla_audit_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The compliance record of each pipeline; the JSON documents are written to ``out_dir``."""
+    items, runs = materialize(sla_items_full(spark, folder), "sla-items"), sla_runs(spark, folder)
+    records = materialize(L.sla_audit_bundle(items, L.sla_score(items), runs, L.sla_run_deltas(runs, SLA_HISTORY_AS_OF)), "sla-records")
+    records.select("record_json").write.text(out_dir or shared_dir(spark, "sla-audit"))
+    return records
 
 
 def sla_status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -592,6 +637,16 @@ def daily_gold_build(spark: SparkSession, folder: str) -> DataFrame:
     return publish.daily_gold_build(spark, folder)
 
 
+def gated_gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside rows that break an integrity rule, then build and publish gold from the rest."""
+    return publish.gated_gold_build(spark, folder)
+
+
+def serve_gold_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tables that reporting reads and answer the dashboard's headline request from them."""
+    return publish.serve_gold_dashboard(spark, folder)
+
+
 def quality_gate_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write the checkpoint result and report its verdict row (gating is ``publish.quality_gate_run``)."""
     return publish.quality_gate_run(spark, folder, fail=False)

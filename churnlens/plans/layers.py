@@ -37,9 +37,11 @@ class Silver:
 
     @classmethod
     def build(cls, bronze: Bronze) -> "Silver":
-        customers = C.conform_customers(bronze.churn_records)
-        billing = C.conform_billing(bronze.invoices)
-        promotions = C.conform_promotions(bronze.promotions)
+        return cls.resolve(C.conform_customers(bronze.churn_records), C.conform_billing(bronze.invoices), C.conform_promotions(bronze.promotions))
+
+    @classmethod
+    def resolve(cls, customers: DataFrame, billing: DataFrame, promotions: DataFrame) -> "Silver":
+        """From feeds that are already conformed."""
         return cls(
             customers=customers,
             customer_snapshot=C.latest_customer_snapshot(customers),

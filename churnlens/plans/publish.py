@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,13 @@ from churnlens.operators import churn_model as M
 from churnlens.operators import features as G
 from churnlens.operators import lifecycle as S
 from churnlens.operators import quality as Q
+from churnlens.operators import reporting as B
 from churnlens.operators import survival as K
-from churnlens.plans.layers import Bronze, Silver, features_from_silver
+from churnlens.operators.common import latest_per_key
+from churnlens.plans.layers import Bronze, Silver, features_from_silver, load_silver
 from churnlens.session import materialize, shared_dir
-from churnlens.sources.tables import Tables
+from churnlens.sources.ingest import path_exists
+from churnlens.sources.tables import Tables, table_path
 
 
 class PublishError(RuntimeError):
@@ -66,97 +71,170 @@ def publish_layers(
     return result
 
 
-def _report(rows: list[tuple[str, DataFrame]], layer: str | None) -> DataFrame:
-    out = None
-    for name, df in rows:
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), "row_count")
-        if layer is not None:
-            part = part.select("model_name", F.lit(layer).alias("layer"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+def _report(models: Mapping[str, DataFrame], **labels: str) -> DataFrame:
+    """One row per model with its row count, after constant columns ``labels``."""
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).withColumn("model_name", F.lit(name)) for name, df in models.items()]
+    fixed = [F.lit(value).alias(name) for name, value in labels.items()]
+    return reduce(DataFrame.unionByName, counts).select("model_name", *fixed, "row_count")
 
 
-def silver_models(bronze: Bronze) -> tuple[Silver, dict[str, DataFrame]]:
-    silver = Silver.build(bronze)
-    return silver, {
-        "conform_customers": silver.customers,
-        "conform_billing": silver.billing,
-        "conform_promotions": silver.promotions,
-        "dedupe_promotions": silver.promotions_resolved,
-        "discount_cohorts": S.discount_cohorts(silver.promotions_resolved, silver.customer_snapshot),
-        "lifecycle_states": S.lifecycle_states(silver.customer_snapshot, silver.promotions_resolved, silver.billing_for_rollup),
-        "reconcile_layers": S.reconcile_layers(bronze.churn_records, silver.customers),
-    }
+def publish_silver(bronze: Bronze, root: str, build_id: str | None = None) -> tuple[Silver, dict[str, DataFrame]]:
+    """Publish the conformed feeds, then the models made from them; returns both as published."""
+    build_id = build_id or uuid.uuid4().hex[:12]
+
+    def publish(models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: publish_model(df, root, "silver", name, build_id) for name, df in models.items()}
+
+    conformed = Silver.build(bronze)
+    models = publish({"conform_customers": conformed.customers, "conform_billing": conformed.billing, "conform_promotions": conformed.promotions})
+    silver = Silver.resolve(*models.values())
+    models |= publish({"dedupe_promotions": silver.promotions_resolved})
+    silver = replace(silver, promotions_resolved=models["dedupe_promotions"])
+    return silver, models | publish(
+        {
+            "discount_cohorts": S.discount_cohorts(silver.promotions_resolved, silver.customer_snapshot),
+            "lifecycle_states": S.lifecycle_states(silver.customer_snapshot, silver.promotions_resolved, silver.billing_for_rollup),
+            "reconcile_layers": S.reconcile_layers(bronze.churn_records, silver.customers),
+        }
+    )
 
 
 def silver_publish(spark: SparkSession, folder: str, root: str | None = None, build_id: str | None = None) -> DataFrame:
     """Publish the conformed models as the silver layer; one report row per model."""
-    from churnlens.plans.layers import Bronze as _B
-
-    root = root or shared_dir(spark, "layers")
-    build_id = build_id or uuid.uuid4().hex[:12]
-    _, models = silver_models(_B.load(spark, folder))
-    published = [(name, publish_model(df, root, "silver", name, build_id)) for name, df in models.items()]
-    return _report(published, "silver")
-
-
-# Declared tests of the gold models: (not-null columns, unique key or None).
-GOLD_TESTS: Mapping[str, tuple[tuple[str, ...], str | None]] = {
-    "customer_features": (("customer_id", "customer_tenure_months", "discount_intensity_index"), "customer_id"),
-    "churn_scores": (("customer_id", "churn_probability", "risk_bucket"), "customer_id"),
-    "customer_ltv": (("customer_id", "churn_probability"), "customer_id"),
-    "kaplan_meier_curves": (("cohort_label", "survival_probability"), None),
-    "survival_milestones": (("cohort_label", "survival_12m"), "cohort_label"),
-    "score_diagnostics": (("scored_population",), None),
-    "band_drift": (("discount_band", "drift_status"), "discount_band"),
-}
-
-
-def run_declared_tests(name: str, df: DataFrame) -> None:
-    """Fail when a declared not-null column has nulls or a unique key repeats."""
-    not_null, key = GOLD_TESTS[name]
-    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in not_null]
-    if key is not None:
-        aggs.append((F.count(F.col(key)) - F.countDistinct(key)).alias("_dupes"))
-    result = df.agg(*aggs).first().asDict()
-    bad = {k: v for k, v in result.items() if v}
+    _, models = publish_silver(Bronze.load(spark, folder), root or shared_dir(spark, "layers"), build_id)
+    return _report(models, layer="silver")
+
+
+# Declared tests of the gold models: columns that are never null, in every model that has them, ...
+NEVER_NULL = (
+    "customer_id", "customer_tenure_months", "discount_intensity_index", "churn_probability", "risk_bucket", "cohort_label",
+    "survival_probability", "survival_12m", "scored_population", "directional_accuracy_proxy", "discount_band", "drift_status",
+)
+# ... those that are null only where the customer's revenue is unknown, ...
+NEEDS_REVENUE = ("contributed_margin_monthly", "ltv_net_value")
+# ... and unique keys.
+UNIQUE = {"customer_features": "customer_id", "churn_scores": "customer_id", "customer_ltv": "customer_id", "survival_milestones": "cohort_label", "band_drift": "discount_band"}
+
+
+def run_declared_tests(name: str, df: DataFrame, revenue_known: bool = False) -> None:
+    """Fail when a declared column has nulls or a unique key repeats; ``revenue_known`` allows no unknown revenue."""
+    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in NEVER_NULL if c in df.columns]
+    excused = F.lit(False) if revenue_known else F.col("monthly_recurring_revenue").isNull()
+    aggs += [F.count_if(F.col(c).isNull() & ~excused).alias(c) for c in NEEDS_REVENUE if c in df.columns]
+    if key := UNIQUE.get(name):
+        aggs.append((F.count(F.col(key)) - F.countDistinct(key)).alias("repeated keys"))
+    bad = {k: v for k, v in df.agg(*aggs).first().asDict().items() if v}
     if bad:
         raise PublishError(f"declared tests failed for {name}: {bad}")
 
 
-def daily_gold_build(
-    spark: SparkSession,
-    folder: str,
-    root: str | None = None,
+def publish_gold(
+    silver: Silver,
+    root: str,
     as_of: dt.datetime = G.DEFAULT_AS_OF,
     built_at: dt.datetime = dt.datetime(2024, 12, 31, 6, 0),
-    build_id: str | None = None,
-) -> DataFrame:
-    """Silver first, then the gold models, each tested before it is published."""
-    root = root or shared_dir(spark, "layers")
-    build_id = build_id or uuid.uuid4().hex[:12]
-    bronze = Bronze.load(spark, folder)
-    silver, models = silver_models(bronze)
+    revenue_known: bool = False,
+) -> dict[str, DataFrame]:
+    """Build the gold models as the next version of ``root/gold``: all of them are published, or none.
+
+    Each model is computed once, into the new version's folder, and tested as
+    written.  Only when all have passed does the version count and do the
+    views change to it.
+    """
+    spark = silver.customers.sparkSession
+    version, stamp, models = next_version(spark, f"{root.rstrip('/')}/gold"), F.lit(built_at).cast("timestamp"), {}
+
+    def build(name: str, df: DataFrame) -> DataFrame:
+        df.withColumn("model_built_at", stamp).write.parquet(f"{version}/{name}")
+        models[name] = spark.read.parquet(f"{version}/{name}")
+        run_declared_tests(name, models[name], revenue_known)
+        return models[name].drop("model_built_at")
+
+    feats = build("customer_features", features_from_silver(silver, as_of))
+    scores = build("churn_scores", M.churn_scores(feats, run_at=built_at))
+    build("customer_ltv", G.customer_ltv(feats, scores))
+    curves = build("kaplan_meier_curves", K.kaplan_meier_curves(feats))
+    build("survival_milestones", K.survival_milestones(curves))
+    build("score_diagnostics", G.score_diagnostics(scores, feats))
+    build("band_drift", G.band_drift(feats))
+    commit_version(spark, version)
     for name, df in models.items():
-        publish_model(df, root, "silver", name, build_id)
-    stamp = F.lit(built_at).cast("timestamp")
-    published: list[tuple[str, DataFrame]] = []
-
-    def gold(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        df = build()
-        run_declared_tests(name, df)
-        out = publish_model(df.withColumn("model_built_at", stamp), root, "gold", name, build_id)
-        published.append((name, out))
-        return out.drop("model_built_at")
-
-    feats = gold("customer_features", lambda: features_from_silver(silver, as_of))
-    scores = gold("churn_scores", lambda: M.churn_scores(feats, run_at=built_at))
-    gold("customer_ltv", lambda: G.customer_ltv(feats, scores))
-    curves = gold("kaplan_meier_curves", lambda: K.kaplan_meier_curves(feats))
-    gold("survival_milestones", lambda: K.survival_milestones(curves))
-    gold("score_diagnostics", lambda: G.score_diagnostics(scores, feats))
-    gold("band_drift", lambda: G.band_drift(feats))
-    return _report(published, None)
+        df.createOrReplaceTempView(f"gold_{name}")
+    return models
+
+
+def daily_gold_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish silver, then the tested gold models built from it; one report row per gold model."""
+    root = root or shared_dir(spark, "layers")
+    silver, _ = publish_silver(Bronze.load(spark, folder), root)
+    return _report(publish_gold(silver, root))
+
+
+def gated_gold_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Set aside bronze rows that break an integrity rule, then build and publish gold from the rest.
+
+    The rows set aside are kept under ``root/quarantine`` with the rule each
+    breaks.  If the checkpoint still fails on the others, or a declared test
+    fails, nothing is published and earlier gold tables stay as they are.
+    """
+    root = (root or shared_dir(spark, "layers")).rstrip("/")
+    bronze, run = Bronze.load(spark, folder), uuid.uuid4().hex[:12]
+    names = ("churn_records", "promotions", "invoices")
+    kept, set_aside = [], {}
+    for name, rows in zip(names, Q.broken_rules(bronze.churn_records, bronze.promotions, bronze.invoices)):
+        path = f"{root}/quarantine/{name}/run={run}"
+        rows.where(F.col("broken_rule").isNotNull()).write.parquet(path)
+        set_aside[name] = spark.read.parquet(path)
+        kept.append(rows.where(F.col("broken_rule").isNull()).drop("broken_rule"))
+    result = f"{root}/checkpoint/run={run}"
+    Q.quality_checkpoint(*kept).coalesce(1).write.json(result)
+    if not spark.read.schema(Q.CHECKPOINT_SCHEMA).json(result).where("suite = 'checkpoint'").first()["success"]:
+        raise QualityGateError(f"quality checkpoint failed after quarantine; result written to {result}")
+    silver, _ = publish_silver(Bronze(*kept), root)
+    built = _report(publish_gold(silver, root, revenue_known=True), layer="gold")
+    return _report(set_aside, layer="quarantine").unionByName(built).select("layer", F.col("model_name").alias("name"), "row_count")
+
+
+SERVED = ("customers", "billing", "promotions")
+
+
+def publish_serving_tables(spark: SparkSession, folder: str, root: str) -> None:
+    """Publish the three tables that reporting reads as the next version of ``root``, all or none."""
+    silver = load_silver(spark, folder)
+    feats = materialize(features_from_silver(silver), "features")
+    profile = silver.customer_snapshot.select("customer_id", "region", "signup_ts", "churn_ts")
+    customers = G.customer_ltv(feats, M.churn_scores(feats)).join(profile, "customer_id")
+    version = next_version(spark, root)
+    for name, df in zip(SERVED, (customers, silver.billing_current, silver.promotions_resolved)):
+        df.write.parquet(f"{version}/{name}")
+    commit_version(spark, version)
+
+
+def reporting_source(spark: SparkSession, folder: str, gold_root: str | None = None) -> tuple[B.ReportingBundle, DataFrame]:
+    """What reports are made from, and one row with the time of its data (``snapshot_ts``).
+
+    Gold, if ``gold_root`` has a published version with all three tables; else the raw feeds in ``folder``.
+    """
+    version = current_version(spark, gold_root) if gold_root else None
+    if version and all(path_exists(spark, f"{version}/{name}/_SUCCESS") for name in SERVED):
+        tables = [spark.read.parquet(f"{version}/{name}") for name in SERVED]
+        times = [t.select(F.col("_metadata.file_modification_time").alias("t")) for t in tables]
+        bundle = B.bundle_from_gold(*tables)
+    else:
+        raw = Bronze.load(spark, folder)
+        times = [t.select(F.col("ingested_at_utc").alias("t")) for t in (raw.churn_records, raw.invoices, raw.promotions)]
+        bundle = B.conform_for_reporting(raw.churn_records, raw.invoices, raw.promotions)
+    return bundle, reduce(DataFrame.unionByName, times).agg(F.max("t").alias("snapshot_ts"))
+
+
+def serve_gold_dashboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the serving tables, then answer the unfiltered dashboard request from them."""
+    root = root or shared_dir(spark, "serving")
+    publish_serving_tables(spark, folder, root)
+    bundle, snapshot = reporting_source(spark, folder, root)
+    answer = B.dashboard_figures(bundle).drop("margin_risk", "expansion_readiness").crossJoin(snapshot)
+    figures = [c for c in answer.columns if c != "snapshot_ts"]
+    return answer.select(F.lit(bundle.source_layer).alias("source_layer"), "snapshot_ts", *figures)
 
 
 def quality_gate_run(
@@ -167,9 +245,6 @@ def quality_gate_run(
     With ``fail=False`` the checkpoint row is returned instead of raising, for
     callers that report the verdict rather than gate on it.
     """
-    from churnlens.sources.ingest import path_exists
-    from churnlens.sources.tables import table_path
-
     out_dir = out_dir or shared_dir(spark, "quality")
     present = all(path_exists(spark, table_path(folder, n)) for n in ("churn_records", "promotions", "invoices"))
     if present:
@@ -217,24 +292,41 @@ def sla_report_run(
     return scores
 
 
-def _versions(spark: SparkSession, table_root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_root)
+    path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith("v=")]
+    return sorted(int(f.getName()[2:]) for f in folders if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:08d}"
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """Folder for a new version under ``root``, past those that a failed run left incomplete."""
+    return _version_path(root, max(_versions(spark, root, complete=False), default=0) + 1)
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Make a version of several tables count, by the one file that readers look for."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version under ``root``, or None."""
+    versions = _versions(spark, root)
+    return _version_path(root, versions[-1]) if versions else None
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The newest complete version of a keyed table, or None when there is none."""
-    versions = _versions(spark, table_root)
-    return spark.read.parquet(f"{table_root.rstrip('/')}/v={versions[-1]:08d}") if versions else None
+    path = current_version(spark, table_root)
+    return spark.read.parquet(path) if path else None
 
 
 def upsert_latest(spark: SparkSession, table_root: str, updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -246,12 +338,8 @@ def upsert_latest(spark: SparkSession, table_root: str, updates: DataFrame, keys
     older ones, changes no row; feeding rows in several batches gives the
     same table as one batch.
     """
-    from churnlens.operators.common import latest_per_key
-
     current = read_current(spark, table_root)
     rows = updates if current is None else current.unionByName(updates.select(*current.columns))
     merged = latest_per_key(rows, keys, order)
-    versions = _versions(spark, table_root)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.parquet(f"{table_root.rstrip('/')}/v={nxt:08d}")
+    merged.write.parquet(next_version(spark, table_root))
     return read_current(spark, table_root)
