@@ -7,6 +7,7 @@ rule) instead of one scan per rule.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,23 +192,22 @@ def quality_checkpoint(churn_records: DataFrame | None, promotions: DataFrame |
 
 
 def completeness(df: DataFrame, required: Sequence[str], table_name: str) -> DataFrame:
-    """Mean non-null share over the required columns present (0 if none or empty)."""
-    present = [c for c in required if c in df.columns]
-    if not present:
-        return df.sparkSession.createDataFrame([(table_name, 0.0)], "table_name string, completeness double")
-    shares = [F.avg(F.col(c).isNotNull().cast("double")) for c in present]
-    mean = sum(shares[1:], shares[0]) / len(present)
-    return df.agg(F.coalesce(mean, F.lit(0.0)).alias("completeness")).select(F.lit(table_name).alias("table_name"), "completeness")
+    """Mean non-null share over the required columns present (0 if none or empty), and the row count."""
+    shares = [F.avg(F.col(c).isNotNull().cast("double")) for c in required if c in df.columns]
+    mean = sum(shares[1:], shares[0]) / len(shares) if shares else F.lit(0.0)
+    figures = df.agg(F.coalesce(mean, F.lit(0.0)).alias("completeness"), F.count(F.lit(1)).alias("row_count"))
+    return figures.select(F.lit(table_name).alias("table_name"), "completeness", "row_count")
+
+
+def table_completeness(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Completeness and row count per table, in one pass over each."""
+    return reduce(DataFrame.unionByName, [completeness(df, cols, name) for name, (df, cols) in tables.items()])
 
 
 def column_completeness(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Completeness per table plus an ``overall`` row holding the minimum."""
-    parts = [completeness(df, cols, name) for name, (df, cols) in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    overall = out.agg(F.lit("overall").alias("table_name"), F.min("completeness").alias("completeness"))
-    return out.unionByName(overall)
+    out = table_completeness(tables).drop("row_count")
+    return out.unionByName(out.agg(F.lit("overall").alias("table_name"), F.min("completeness").alias("completeness")))
 
 
 # Narrative digest contract: text keys and list-of-text keys, in checking order.

@@ -381,18 +381,16 @@ def conform_for_reporting(spark: SparkSession, folder: str) -> DataFrame:
     return reporting_bundle(spark, folder).customers
 
 
-def reporting_completeness(bundle) -> DataFrame:
-    return Q.column_completeness(
-        {
-            "customers": (bundle.customers, ["customer_id", "signup_date", "product_tier"]),
-            "billing": (bundle.invoices, ["customer_id", "invoice_date", "invoice_amount"]),
-            "promotions": (bundle.promotions, ["customer_id", "start_date", "discount_percent"]),
-        }
-    )
+def required_columns(bundle) -> dict:
+    return {
+        "customers": (bundle.customers, ["customer_id", "signup_date", "product_tier"]),
+        "billing": (bundle.invoices, ["customer_id", "invoice_date", "invoice_amount"]),
+        "promotions": (bundle.promotions, ["customer_id", "start_date", "discount_percent"]),
+    }
 
 
 def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting_completeness(reporting_bundle(spark, folder))
+    return Q.column_completeness(required_columns(reporting_bundle(spark, folder)))
 
 
 DASHBOARD_FILTER = {"region": "EU", "tier": "Pro", "start": dt.date(2024, 1, 1), "end": dt.date(2024, 3, 31)}
@@ -561,19 +559,8 @@ SLA_HISTORY_AS_OF = dt.datetime(2025, 1, 1)
 
 
 def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS_OF) -> DataFrame:
-    bundle = reporting_bundle(spark, folder)
-    b = Bronze.load(spark, folder)
-    rows = (
-        bundle.customers.agg(F.count(F.lit(1)).alias("a"))
-        .crossJoin(bundle.invoices.agg(F.count(F.lit(1)).alias("b")))
-        .crossJoin(bundle.promotions.agg(F.count(F.lit(1)).alias("c")))
-        .select((F.col("a") + F.col("b") + F.col("c")).alias("rows"))
-    )
-    snapshot = b.churn_records.select("ingested_at_utc").unionByName(b.invoices.select("ingested_at_utc")).unionByName(
-        b.promotions.select("ingested_at_utc")
-    ).agg(F.max("ingested_at_utc").alias("snapshot_ts"))
-    overall = reporting_completeness(bundle).where(F.col("table_name") == "overall")
-    facts = L.data_facts(rows, snapshot, overall, bundle.source_layer)
+    bundle, snapshot = publish.reporting_source(spark, folder)
+    facts = L.data_facts(Q.table_completeness(required_columns(bundle)), snapshot, bundle.source_layer)
     audit = Q.json_contract_audit(Tables(spark, folder).digests, "payload", keys=["pipeline", "generated_at"])
     return L.sla_items_full(facts, L.latest_digest_status(audit), as_of)
 

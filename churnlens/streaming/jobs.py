@@ -8,14 +8,14 @@ folder, so stopping and restarting never loses or repeats input.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from churnlens.sources.ingest import CUSTOMER_LANDING_SCHEMA
+from churnlens.operators.insights import discount_usage
+from churnlens.plans.publish import read_current, upsert_latest
+from churnlens.sources.ingest import CUSTOMER_LANDING_SCHEMA, path_exists
 
 
 def incremental_ingest(
@@ -51,36 +51,31 @@ INVOICE_STREAM_SCHEMA = (
 )
 
 
-def _keep_unreplayed(delay_us: int):
-    """Per invoice id: keep a row unless a kept copy is at most ``delay`` older."""
-
-    def fn(key, batches, state):
-        frames = [f for f in batches if len(f)]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if key[0] is None:
-            yield rows
-            return
-        rows = rows.sort_values("synced_at", kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for ts in rows["synced_at"]:
-            t = int(pd.Timestamp(ts).value // 1000)
-            replay = last is not None and 0 <= t - last <= delay_us
-            keep.append(not replay)
-            if not replay:
-                last = t
-        expires_ms = last // 1000 + delay_us // 1000 + 1
-        if expires_ms > state.getCurrentWatermarkMs():
-            state.update((last,))
-            state.setTimeoutTimestamp(expires_ms)
-        elif state.exists:
-            state.remove()
-        yield rows[keep]
-
-    return fn
+def without_replays(rows: DataFrame, kept: DataFrame, delay: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """``rows`` less the replays: those at most ``delay`` after a row of the same invoice that was kept.
+
+    ``kept`` has ``invoice_id`` and ``synced_at`` of the rows kept earlier.
+    Which copies stay is decided on each invoice's distinct times, in order;
+    rows never gather in one place, and those without an id or time all stay.
+    """
+    micros = int(delay.total_seconds() * 1_000_000)
+    named = rows.where("invoice_id is not null and synced_at is not null")
+    times = named.select("invoice_id", F.unix_micros("synced_at").alias("t"), F.lit(True).alias("new"))
+    earlier = kept.select("invoice_id", F.unix_micros("synced_at").alias("t"), F.lit(False).alias("new"))
+    copies = times.unionByName(earlier.join(times.select("invoice_id"), "invoice_id", "left_semi")).groupBy("invoice_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("new"), F.col("t")))).alias("new"), F.collect_set(F.when(~F.col("new"), F.col("t"))).alias("old")
+    )
+    # The last row kept so far decides among new ones, as they come in order; late rows also meet older ones.
+    staying = F.expr(f"""aggregate(
+        filter(new, t -> not exists(old, k -> t - k between 0 and {micros})), cast(array() as array<bigint>),
+        (stay, t) -> if(size(stay) > 0 and t - element_at(stay, -1) <= {micros}, stay, array_append(stay, t)))""")
+    stay = copies.select("invoice_id", F.explode(staying).alias("_t"))
+    once = named.dropDuplicates(["invoice_id", "synced_at"]).withColumn("_t", F.unix_micros("synced_at"))
+    return once.join(stay, ["invoice_id", "_t"], "left_semi").select(*rows.columns).unionByName(rows.where("invoice_id is null or synced_at is null"))
+
+
+def _run_batches(stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
+    stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
 def incremental_billing_sync(
@@ -90,139 +85,42 @@ def incremental_billing_sync(
     checkpoint_dir: str,
     delay: dt.timedelta = dt.timedelta(hours=1),
 ) -> None:
-    """Append the billing sync stream to bronze, dropping replays within ``delay``.
+    """Append the billing sync stream to bronze, dropping replays within ``delay``, however late rows arrive.
 
-    State per invoice id is the time of its last kept copy; it expires once
-    the watermark passes that time plus the delay, so state stays bounded by
-    the invoices seen within one delay window.
+    Each micro-batch is one partition ``sync_batch`` of bronze, replaced as a
+    whole if the batch is repeated after a failure.  Earlier rows are looked
+    up in bronze itself, from the oldest time that the batch can depend on, so
+    the stream carries no state.
     """
-    delay_us = int(delay.total_seconds() * 1_000_000)
-    schema = T._parse_datatype_string(INVOICE_STREAM_SCHEMA)
-    stream = spark.readStream.schema(schema).parquet(source_dir)
-    seconds = int(delay.total_seconds())
-    kept = stream.withWatermark("synced_at", f"{seconds} seconds").groupBy("invoice_id").applyInPandasWithState(
-        _keep_unreplayed(delay_us),
-        outputStructType=schema,
-        stateStructType="last_kept_us long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    query = (
-        kept.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(bronze_dir)
-    )
-    query.awaitTermination()
+    root = bronze_dir.rstrip("/")
 
+    def handle(batch: DataFrame, number: int) -> None:
+        session, kept = batch.sparkSession, batch.select("invoice_id", "synced_at").limit(0)
+        if path_exists(session, f"{root}/sync_batch=*"):
+            oldest = batch.agg(F.min("synced_at")).first()[0]
+            since = F.lit(oldest).cast("timestamp") - F.lit(delay)
+            kept = read_billing_bronze(session, root).where((F.col("sync_batch") < number) & (F.col("synced_at") >= since))
+        without_replays(batch, kept, delay).write.mode("overwrite").parquet(f"{root}/sync_batch={number}")
 
-def replay_filter_batch(invoices: DataFrame, delay: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Batch statement of the same rule, for checking the stream's result.
+    _run_batches(spark.readStream.schema(INVOICE_STREAM_SCHEMA).parquet(source_dir), checkpoint_dir, handle)
 
-    A row is kept unless an earlier kept row of its invoice id has synced_at at
-    most ``delay`` before its own.  Evaluated per invoice id with a grouped
-    pandas function: the rule chains through kept rows, so it is sequential
-    within an id (ids have a handful of copies), parallel across ids.
-    """
-    schema = invoices.schema
-    delay_us = int(delay.total_seconds() * 1_000_000)
-
-    def fn(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["invoice_id"].isna().all():
-            return rows
-        rows = rows.sort_values("synced_at", kind="stable")
-        last, keep = None, []
-        for ts in rows["synced_at"]:
-            t = int(pd.Timestamp(ts).value // 1000)
-            replay = last is not None and 0 <= t - last <= delay_us
-            keep.append(not replay)
-            if not replay:
-                last = t
-        return rows[keep]
-
-    keyed = invoices.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").applyInPandas(fn, schema)
-    return keyed.unionByName(invoices.where(F.col("invoice_id").isNull()))
-
-
-USAGE_DELTA_SCHEMA = "invoice_month string, d_invoices int, d_discounted int"
-
-
-def _version_key(s, i, date, amount):
-    """Order of versions: synced_at, load time, then the greatest values (nulls lowest)."""
-    return (s, i, date is not None, date or "", amount is not None and amount == amount, amount if amount == amount and amount is not None else 0.0)
-
-
-def _latest_version_deltas(key, batches, state):
-    """Per invoice id: when a newer version arrives, retract the old one and add the new."""
-    frames = [f for f in batches if len(f)]
-    if not frames or key[0] is None:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    best, best_key = None, None
-    for row in rows.itertuples(index=False):
-        date = row.invoice_date if isinstance(row.invoice_date, str) else None
-        amount = None if pd.isna(row.discount_amount) else float(row.discount_amount)
-        k = _version_key(pd.Timestamp(row.synced_at).value // 1000, pd.Timestamp(row.ingested_at_utc).value // 1000, date, amount)
-        if best_key is None or k > best_key:
-            best, best_key = row, k
-    out = []
-    if state.exists:
-        old_s, old_i, old_date, old_amount, old_month, old_disc = state.get
-        if best_key <= _version_key(old_s, old_i, old_date, old_amount):
-            return
-        out.append((old_month, -1, -int(bool(old_disc))))
-    month = best.invoice_month if isinstance(best.invoice_month, str) else None
-    disc = bool(best.discounted)
-    out.append((month, 1, int(disc)))
-    date = best.invoice_date if isinstance(best.invoice_date, str) else None
-    amount = None if pd.isna(best.discount_amount) else float(best.discount_amount)
-    state.update((best_key[0], best_key[1], date, amount, month, disc))
-    yield pd.DataFrame(out, columns=["invoice_month", "d_invoices", "d_discounted"])
-
-
-def discount_usage_stream(spark: SparkSession, source_dir: str, delta_dir: str, checkpoint_dir: str) -> None:
-    """Stream invoices into a log of per-month count changes.
-
-    State per invoice id holds its current version (by synced_at, then load
-    time); a newer version retracts the old month's counts and adds the new
-    one, so late and re-sent rows are all accounted for.  The alert table is
-    the sum of the log per month (``discount_usage_from_deltas``).
+
+def read_billing_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The synced invoices, with the ``sync_batch`` that brought them."""
+    return spark.read.schema(f"{INVOICE_STREAM_SCHEMA}, sync_batch bigint").parquet(bronze_dir)
+
+
+def discount_usage_stream(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str) -> DataFrame:
+    """Stream invoices into a table of current versions and return discount usage per month.
+
+    Each micro-batch is reduced to its latest version per invoice and merged
+    into the keyed table at ``table_root``; merging one twice changes nothing,
+    and late rows count like any others.
     """
-    from churnlens.functions import parsing as P
-
-    schema = T._parse_datatype_string(INVOICE_STREAM_SCHEMA)
-    stream = spark.readStream.schema(schema).parquet(source_dir).where(F.col("invoice_id").isNotNull())
-    prepared = stream.select(
-        F.trim("invoice_id").alias("invoice_id"),
-        "synced_at",
-        "ingested_at_utc",
-        "invoice_date",
-        "discount_amount",
-        F.date_format(P.iso_timestamp(F.col("invoice_date")), "yyyy-MM").alias("invoice_month"),
-        F.coalesce(F.col("discount_amount") > 0, F.lit(False)).alias("discounted"),
-    )
-    deltas = prepared.groupBy("invoice_id").applyInPandasWithState(
-        _latest_version_deltas,
-        outputStructType=USAGE_DELTA_SCHEMA,
-        stateStructType="synced_us long, ingested_us long, invoice_date string, discount_amount double, invoice_month string, discounted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    query = (
-        deltas.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(delta_dir)
-    )
-    query.awaitTermination()
 
+    def handle(batch: DataFrame, number: int) -> None:
+        versions = batch.where("invoice_id is not null").select(F.trim("invoice_id").alias("invoice_id"), "synced_at", "ingested_at_utc", "invoice_date", "discount_amount")
+        upsert_latest(batch.sparkSession, table_root, versions, ["invoice_id"], ["synced_at", "ingested_at_utc"])
 
-def discount_usage_from_deltas(spark: SparkSession, delta_dir: str) -> DataFrame:
-    """Per month with a current invoice: invoices, discounted ones and the alert."""
-    log = spark.read.schema(USAGE_DELTA_SCHEMA).parquet(delta_dir).where(F.col("invoice_month").isNotNull())
-    out = log.groupBy("invoice_month").agg(
-        F.sum("d_invoices").cast("bigint").alias("invoices"), F.sum("d_discounted").cast("bigint").alias("discounted")
-    ).where(F.col("invoices") > 0)
-    return out.withColumn("alert", F.col("discounted") == 0)
+    _run_batches(spark.readStream.schema(INVOICE_STREAM_SCHEMA).parquet(source_dir), checkpoint_dir, handle)
+    return discount_usage(read_current(spark, table_root))

@@ -117,3 +117,24 @@ def test_messy_csv_large_file_split_across_tasks(spark):
             spark.conf.set(k, v)
     assert splits > 1
     assert got == expected
+
+
+def test_bronze_load_replaces_only_its_run_and_keeps_a_ledger(spark, tmp_path):
+    landing, bronze = f"{tmp_path}/landing", f"{tmp_path}/bronze"
+    runs = ["20240101T060000Z", "20240102T060000Z"]
+    for n, run in enumerate(runs, 1):
+        people = spark.range(n).selectExpr("'C' customer_id", "'S' subscription_id", "'2024-01-01' signup_date", "'' churn_date", "'EU' region", "'pro' product_tier", "'1.5K' monthly_recurring_revenue")
+        people.write.option("header", "true").csv(f"{landing}/customers/ingestion_run_id={run}")
+        offers = "'P' promotion_id, 'C' customer_id, 1D tenure_months, 'x' discount_type, 5D discount_percent, '2024-01-01' promotion_start_date, 'web' promotion_channel, 'crm' source_system"
+        spark.range(2 * n).selectExpr(*offers.split(", ")).write.parquet(f"{landing}/promotions/ingestion_run_id={run}")
+    ledger = {(r.table_name, r.ingestion_run_id): (r.rows_written, r.format) for r in ingest.bronze_ingest(spark, landing, bronze).collect()}
+    assert ledger == {
+        ("churn", runs[0]): (1, "parquet"), ("churn", runs[1]): (2, "parquet"),
+        ("promotions", runs[0]): (2, "parquet"), ("promotions", runs[1]): (4, "parquet"),
+        ("billing", runs[0]): (0, "not_ingested"), ("billing", runs[1]): (0, "not_ingested"),
+    }
+    ingest.bronze_ingest(spark, landing, bronze, run_ids=runs[1:])
+    stored = spark.read.parquet(f"{bronze}/churn")
+    assert stored.count() == 3 and {r.monthly_recurring_revenue for r in stored.collect()} == {1500.0}
+    assert spark.read.option("header", "true").csv(f"{bronze}/load_ledger/ledger").count() == 9
+    assert spark.read.json(f"{bronze}/load_ledger/run_records").count() == 3
