@@ -246,12 +246,12 @@ def retention_removals(spark: SparkSession, folder: str, as_of: dt.datetime = RE
 
 
 def remediate_incidents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Work through the open incidents; resolutions and escalations are written under ``out_dir``."""
+    """Work through the open incidents; resolutions and escalations are added to the tables under ``out_dir``."""
     out_dir = (out_dir or shared_dir(spark, "incidents")).rstrip("/")
     worked = materialize(M.remediate_incidents(Tables(spark, folder).incidents), "incidents")
     note = F.concat(F.lit("Closed without action: "), F.lower("type"), F.lit(" incident of low severity."))
     worked.where("outcome = 'auto_resolved'").select("id", F.col("new_status").alias("status"), note.alias("note")).write.mode("append").parquet(f"{out_dir}/resolved")
-    worked.where("outcome = 'escalated'").write.mode("overwrite").parquet(f"{out_dir}/escalations")
+    worked.where("outcome = 'escalated'").write.mode("append").parquet(f"{out_dir}/escalations")
     return worked
 
 

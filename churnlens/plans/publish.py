@@ -27,6 +27,7 @@ from churnlens.plans.layers import Bronze, Silver, features_from_silver, load_si
 from churnlens.session import materialize, shared_dir
 from churnlens.sources.ingest import path_exists
 from churnlens.sources.tables import Tables, table_path
+from churnlens.sources.versions import commit_version, current_version, next_version, read_current
 
 
 class PublishError(RuntimeError):
@@ -240,23 +241,23 @@ def serve_gold_dashboard(spark: SparkSession, folder: str, root: str | None = No
 def quality_gate_run(
     spark: SparkSession, folder: str, out_dir: str | None = None, allow_missing: bool = False, fail: bool = True
 ) -> DataFrame:
-    """Run the checkpoint, write its result as JSON, and fail when any suite failed.
+    """Run the checkpoint, write its result as JSON to a new folder under ``out_dir``, and fail when any suite failed.
 
     With ``fail=False`` the checkpoint row is returned instead of raising, for
     callers that report the verdict rather than gate on it.
     """
-    out_dir = out_dir or shared_dir(spark, "quality")
+    result_dir = f"{(out_dir or shared_dir(spark, 'quality')).rstrip('/')}/run={uuid.uuid4().hex[:12]}"
     present = all(path_exists(spark, table_path(folder, n)) for n in ("churn_records", "promotions", "invoices"))
     if present:
         b = Bronze.load(spark, folder)
         result = Q.quality_checkpoint(b.churn_records, b.promotions, b.invoices)
     else:
         result = Q.quality_checkpoint(None, None, None, allow_missing=allow_missing)
-    result.coalesce(1).write.mode("overwrite").json(out_dir)
-    written = spark.read.schema(Q.CHECKPOINT_SCHEMA).json(out_dir)
+    result.coalesce(1).write.json(result_dir)
+    written = spark.read.schema(Q.CHECKPOINT_SCHEMA).json(result_dir)
     verdict = written.where(F.col("suite") == "checkpoint")
     if fail and not verdict.first()["success"]:
-        raise QualityGateError(f"quality checkpoint failed; result written to {out_dir}")
+        raise QualityGateError(f"quality checkpoint failed; result written to {result_dir}")
     return verdict
 
 
@@ -267,12 +268,16 @@ def sla_report_run(
     as_of: dt.datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Evaluate, score, append history, write bundle, alerts and manifest; fail on breach if strict."""
+    """Evaluate, score, append history, write bundle, alerts and manifest; fail on breach if strict.
+
+    All reports under ``out_dir`` share its history; each has a folder of its own, named by its time.
+    """
     from churnlens.operators import sla as L
     from churnlens.plans import jobs as J
 
     as_of = as_of or J.SLA_AS_OF
     out_dir = (out_dir or shared_dir(spark, "sla")).rstrip("/")
+    report = f"{out_dir}/report={as_of:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
     items = materialize(J.sla_items_full(spark, folder, as_of), "sla-items")
     scores = L.sla_score(items)
     earlier = L.sla_history_log(Tables(spark, folder).sla_history_lines)
@@ -282,53 +287,15 @@ def sla_report_run(
     added = L.read_history(spark, f"{out_dir}/history").crossJoin(last).withColumn("seq", F.col("last") + 1 + F.col("seq")).drop("last")
     runs = materialize(L.sla_runs(earlier.unionByName(added)), "sla-runs")
     bundle = L.sla_audit_bundle(items, scores, runs, L.sla_run_deltas(runs, as_of))
-    bundle.select("pipeline", "record_json").write.mode("overwrite").json(f"{out_dir}/audit_bundle")
-    L.sla_alerts(items, scores).write.mode("overwrite").json(f"{out_dir}/alerts")
-    # The manifest doesn't list itself: an earlier one lies in the folder that is about to be replaced.
-    listed = materialize(L.file_manifest(spark, out_dir).where(~F.col("path").startswith("manifest/")), "sla-manifest")
-    listed.write.mode("overwrite").json(f"{out_dir}/manifest")
+    bundle.select("pipeline", "record_json").write.json(f"{report}/audit_bundle")
+    L.sla_alerts(items, scores).write.json(f"{report}/alerts")
+    # Listed before the manifest is written, as it doesn't list itself.
+    materialize(L.file_manifest(spark, report), "sla-manifest").write.json(f"{report}/manifest")
     if strict and scores.where(F.col("alert_count") > 0).limit(1).count() > 0:
-        raise SlaBreachError(f"SLA breach; report written to {out_dir}")
+        raise SlaBreachError(f"SLA breach; report written to {report}")
     return scores
 
 
-def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith("v=")]
-    return sorted(int(f.getName()[2:]) for f in folders if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
-
-
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:08d}"
-
-
-def next_version(spark: SparkSession, root: str) -> str:
-    """Folder for a new version under ``root``, past those that a failed run left incomplete."""
-    return _version_path(root, max(_versions(spark, root, complete=False), default=0) + 1)
-
-
-def commit_version(spark: SparkSession, path: str) -> None:
-    """Make a version of several tables count, by the one file that readers look for."""
-    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version under ``root``, or None."""
-    versions = _versions(spark, root)
-    return _version_path(root, versions[-1]) if versions else None
-
-
-def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest complete version of a keyed table, or None when there is none."""
-    path = current_version(spark, table_root)
-    return spark.read.parquet(path) if path else None
-
-
 def upsert_latest(spark: SparkSession, table_root: str, updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Merge ``updates`` into a keyed table: the latest row per key wins.
 

@@ -13,10 +13,9 @@ XML_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def export_promotions_xml(df: DataFrame, path: str) -> None:
-    """One XML document tree: root ``promotions``, one ``promotion`` element per row."""
+    """One XML document tree at a new ``path``: root ``promotions``, one ``promotion`` element per row."""
     (
-        df.write.mode("overwrite")
-        .option("rootTag", "promotions")
+        df.write.option("rootTag", "promotions")
         .option("rowTag", "promotion")
         .option("nullValue", "")
         .option("timestampFormat", XML_TIMESTAMP_FORMAT)
@@ -31,9 +30,9 @@ def read_promotions_xml(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def export_with_run_record(df: DataFrame, path: str, generator: str, config: dict[str, str]) -> DataFrame:
-    """Write rows as Parquet and a JSON run record next to them; returns the record."""
+    """Write rows as Parquet and a JSON run record next to them, under a new ``path``; returns the record."""
     data_path = f"{path.rstrip('/')}/data"
-    df.write.mode("overwrite").parquet(data_path)
+    df.write.parquet(data_path)
     spark = df.sparkSession
     written = spark.read.parquet(data_path).agg(F.count(F.lit(1)).alias("row_count"))
     record = written.select(
@@ -42,7 +41,7 @@ def export_with_run_record(df: DataFrame, path: str, generator: str, config: dic
         "row_count",
         F.lit(data_path).alias("output_path"),
     )
-    record.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/run_record")
+    record.coalesce(1).write.json(f"{path.rstrip('/')}/run_record")
     return spark.read.schema("generator string, config string, row_count bigint, output_path string").json(f"{path.rstrip('/')}/run_record")
 
 

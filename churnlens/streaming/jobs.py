@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.insights import discount_usage
-from churnlens.plans.publish import read_current, upsert_latest
-from churnlens.sources.ingest import CUSTOMER_LANDING_SCHEMA, path_exists
+from churnlens.plans.publish import upsert_latest
+from churnlens.sources.ingest import CUSTOMER_LANDING_SCHEMA
+from churnlens.sources.versions import read_current, read_partitions, write_partitions
 
 
 def incremental_ingest(
@@ -87,27 +88,24 @@ def incremental_billing_sync(
 ) -> None:
     """Append the billing sync stream to bronze, dropping replays within ``delay``, however late rows arrive.
 
-    Each micro-batch is one partition ``sync_batch`` of bronze, replaced as a
-    whole if the batch is repeated after a failure.  Earlier rows are looked
+    Each micro-batch is one partition ``sync_batch`` of bronze, of which readers
+    see the last copy if the batch is repeated after a failure.  Earlier rows are looked
     up in bronze itself, from the oldest time that the batch can depend on, so
     the stream carries no state.
     """
-    root = bronze_dir.rstrip("/")
 
     def handle(batch: DataFrame, number: int) -> None:
-        session, kept = batch.sparkSession, batch.select("invoice_id", "synced_at").limit(0)
-        if path_exists(session, f"{root}/sync_batch=*"):
-            oldest = batch.agg(F.min("synced_at")).first()[0]
-            since = F.lit(oldest).cast("timestamp") - F.lit(delay)
-            kept = read_billing_bronze(session, root).where((F.col("sync_batch") < number) & (F.col("synced_at") >= since))
-        without_replays(batch, kept, delay).write.mode("overwrite").parquet(f"{root}/sync_batch={number}")
+        oldest = batch.agg(F.min("synced_at")).first()[0]
+        since = F.lit(oldest).cast("timestamp") - F.lit(delay)
+        kept = read_billing_bronze(batch.sparkSession, bronze_dir).where((F.col("sync_batch") < number) & (F.col("synced_at") >= since))
+        write_partitions(without_replays(batch, kept, delay).withColumn("sync_batch", F.lit(number)), bronze_dir, "sync_batch")
 
     _run_batches(spark.readStream.schema(INVOICE_STREAM_SCHEMA).parquet(source_dir), checkpoint_dir, handle)
 
 
 def read_billing_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The synced invoices, with the ``sync_batch`` that brought them."""
-    return spark.read.schema(f"{INVOICE_STREAM_SCHEMA}, sync_batch bigint").parquet(bronze_dir)
+    return read_partitions(spark, bronze_dir, "sync_batch", f"{INVOICE_STREAM_SCHEMA}, sync_batch bigint")
 
 
 def discount_usage_stream(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def test_one_month_of_invoices_and_huge_amounts(spark):
 def test_second_report_shows_changes(spark, sf0001, tmp_path):
     publish.sla_report_run(spark, sf0001, f"{tmp_path}/r", dt.datetime(2025, 1, 15, 12))
     publish.sla_report_run(spark, sf0001, f"{tmp_path}/r", dt.datetime(2025, 1, 16, 12))
-    record = spark.read.json(f"{tmp_path}/r/audit_bundle").select(F.from_json("record_json", "score_delta double, last_runs array<string>").alias("r")).select("r.*").first()
+    record = spark.read.json(f"{tmp_path}/r/report=20250116*/audit_bundle").select(F.from_json("record_json", "score_delta double, last_runs array<string>").alias("r")).select("r.*").first()
     assert record["score_delta"] is not None and len(record["last_runs"]) == 10
     assert record["last_runs"][-2:] == ["2025-01-15T12:00:00+00:00", "2025-01-16T12:00:00+00:00"]
 

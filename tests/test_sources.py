@@ -29,7 +29,8 @@ def test_bronze_append_replaces_only_its_run(spark):
     ingest.bronze_append(df("r1", 3), out)
     ingest.bronze_append(df("r2", 2), out)
     ingest.bronze_append(df("r1", 1), out)  # a retried run replaces its own partition
-    counts = {r.ingestion_run_id: r["count"] for r in spark.read.parquet(out).groupBy("ingestion_run_id").count().collect()}
+    stored = ingest.read_bronze(spark, out, "customer_id string, ingestion_run_id string")
+    counts = {r.ingestion_run_id: r["count"] for r in stored.groupBy("ingestion_run_id").count().collect()}
     assert counts == {"r1": 1, "r2": 2}
 
 
@@ -134,7 +135,7 @@ def test_bronze_load_replaces_only_its_run_and_keeps_a_ledger(spark, tmp_path):
         ("billing", runs[0]): (0, "not_ingested"), ("billing", runs[1]): (0, "not_ingested"),
     }
     ingest.bronze_ingest(spark, landing, bronze, run_ids=runs[1:])
-    stored = spark.read.parquet(f"{bronze}/churn")
+    stored = ingest.read_bronze(spark, f"{bronze}/churn", "customer_id string, monthly_recurring_revenue double, ingestion_run_id string")
     assert stored.count() == 3 and {r.monthly_recurring_revenue for r in stored.collect()} == {1500.0}
     assert spark.read.option("header", "true").csv(f"{bronze}/load_ledger/ledger").count() == 9
     assert spark.read.json(f"{bronze}/load_ledger/run_records").count() == 3
