@@ -141,7 +141,7 @@ def erased_customers(erasure_requests: DataFrame, as_of: dt.datetime, grace_days
 
 def apply_retention(table: DataFrame, erased: DataFrame, as_of: dt.datetime, months: int = 12) -> DataFrame:
     """Rows loaded within ``months`` of ``as_of`` and not of an erased customer."""
-    cutoff = F.add_months(F.lit(as_of).cast("timestamp"), -months).cast("timestamp")
+    cutoff = F.lit(as_of).cast("timestamp") - F.make_ym_interval(F.lit(0), F.lit(months))
     recent = table.where(F.col("ingested_at_utc") >= cutoff).withColumn("_cid", F.trim("customer_id"))
     kept = recent.join(erased, recent["_cid"] == erased["_erased_id"], "left_anti")
     return kept.drop("_cid")
@@ -149,7 +149,7 @@ def apply_retention(table: DataFrame, erased: DataFrame, as_of: dt.datetime, mon
 
 def retention_removals(table: DataFrame, erased: DataFrame, as_of: dt.datetime, months: int = 12) -> DataFrame:
     """Rows removed per reason: erased, or else expired (older than the window); 0 rows included."""
-    cutoff = F.add_months(F.lit(as_of).cast("timestamp"), -months).cast("timestamp")
+    cutoff = F.lit(as_of).cast("timestamp") - F.make_ym_interval(F.lit(0), F.lit(months))
     flagged = table.withColumn("_cid", F.trim("customer_id")).join(
         erased.withColumn("_hit", F.lit(True)), F.col("_cid") == F.col("_erased_id"), "left"
     )
