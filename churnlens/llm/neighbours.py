@@ -1,9 +1,10 @@
 """Approximate nearest neighbours from balanced posting lists.
 
 Vectors are stored in lists around centroids; one near a border is stored in
-several.  A query finds its nearest centroids in a graph small enough to keep
-in memory, and reads only lists whose centroid is not much further than the
-nearest.
+several.  A query reads the lists of its nearest centroids.  How many it takes
+depends on the table's size and on how much its vectors cluster, so it is
+measured: some queries are compared with all vectors, and the lists that hold
+their true neighbours show how far the others have to look.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
 
 
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    return _unit(np.stack(vectors.to_list()).astype(np.float64))
+
+
 def balanced_centroids(sample: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
     """Centroids of groups of equal size, made by halving groups across their longest spread."""
     groups = [sample]
@@ -86,38 +91,97 @@ def fit_graph(vectors: DataFrame, rows: int, list_rows: int, max_rows: int, link
     return CentroidGraph(centroids, near, entries)
 
 
-def _list_numbers(graph: CentroidGraph, ratio: float, width: int, spread: bool):
-    """Lists of each vector: those whose distance is within ``ratio`` of the nearest centroid's.
+def _storing_lists(graph: CentroidGraph, ratio: float, width: int):
+    """Lists that store each vector: those whose distance is within ``ratio`` of the nearest centroid's.
 
-    With ``spread``, a list is left out if an already chosen centroid is nearer to its centroid than the vector is.
+    A list is left out if an already chosen centroid is nearer to its centroid than the vector is.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.iloc[start : start + ROWS_AT_ONCE]
-                vectors = _unit(np.stack(part["vector"].to_list()).astype(np.float64)).astype(np.float32)
-                near, cosines = graph.search(vectors, width)
+                near, cosines = graph.search(_stacked(part["vector"]).astype(np.float32), width)
                 distance = np.sqrt(np.maximum(2 - 2 * cosines, 0))
                 chosen = distance <= ratio * distance[:, :1] + 1e-6
-                if spread:
-                    between = np.sqrt(np.maximum(2 - 2 * np.einsum("nkd,njd->nkj", graph.centroids[near], graph.centroids[near]), 0))
-                    for k in range(1, near.shape[1]):
-                        chosen[:, k] &= ~(chosen[:, :k] & (between[:, k, :k] < distance[:, k : k + 1])).any(axis=1)
+                between = np.sqrt(np.maximum(2 - 2 * np.einsum("nkd,njd->nkj", graph.centroids[near], graph.centroids[near]), 0))
+                for k in range(1, near.shape[1]):
+                    chosen[:, k] &= ~(chosen[:, :k] & (between[:, k, :k] < distance[:, k : k + 1])).any(axis=1)
                 who, which = np.nonzero(chosen)
                 yield pd.DataFrame({"list": near[who, which], "rep": part["rep"].to_numpy()[who], "vector": part["vector"].to_numpy()[who]})
 
     return run
 
 
+def _nearest_lists(centroids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All lists in the order in which each vector reads them."""
+    return np.argsort(-(vectors.astype(np.float32) @ centroids.T), axis=1, kind="stable")
+
+
+def _read_lists(centroids: np.ndarray, width: int):
+    """The ``width`` lists that each query reads."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[start : start + ROWS_AT_ONCE]
+                near = _nearest_lists(centroids, _stacked(part["vector"]))[:, :width]
+                who = np.repeat(np.arange(len(part)), near.shape[1])
+                yield pd.DataFrame({"list": near.ravel(), "rep": part["rep"].to_numpy()[who], "vector": part["vector"].to_numpy()[who]})
+
+    return run
+
+
+def _best(score: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``n`` largest scores of each row; of equal ones the first columns."""
+    n = min(n, score.shape[1])
+    least = np.partition(score, score.shape[1] - n, axis=1)[:, -n]
+    who, which = np.nonzero(score >= least[:, None])
+    order = np.lexsort((which, -score[who, which], who))
+    who, which = who[order], which[order]
+    kept = np.arange(len(who)) - np.searchsorted(who, who) < n
+    return who[kept], which[kept]
+
+
+def lists_to_read(distinct: DataFrame, stored: DataFrame, asked: DataFrame, centroids: np.ndarray, k: int, recall: float, sample: int, seed: int = 9) -> int:
+    """How many lists queries must read to find the share ``recall`` of their ``k`` nearest vectors.
+
+    Measured on ``sample`` of the queries, drawn by a hash, which are compared with all vectors.
+    """
+    drawn = asked.orderBy(F.xxhash64(F.lit(seed), "rep"), "rep").limit(sample).toPandas()
+    if not len(drawn):
+        return 1
+    queries, reps = _stacked(drawn["vector"]), drawn["rep"].to_numpy()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = batch["rep"].to_numpy()
+            score = queries @ _stacked(batch["vector"]).T
+            score[reps[:, None] == ids] = -np.inf
+            who, which = _best(score, k)
+            yield pd.DataFrame({"query": who, "rep": ids[which], "score": score[who, which]})
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "rep")
+    near = distinct.mapInPandas(run, "query int, rep long, score double").where("score >= -2")
+    near = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).select("query", "rep")
+    held = stored.select("rep", "list").join(F.broadcast(near), "rep").toPandas()
+    if not len(held):
+        return 1
+    place = np.argsort(_nearest_lists(centroids, queries), axis=1)
+    held["place"] = place[held["query"], held["list"]] + 1
+    needed = np.sort(held.groupby(["query", "rep"])["place"].min().to_numpy())
+    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))])
+
+
 def nearest_neighbours(
     embeddings: DataFrame,
     queries: DataFrame,
     k: int = 5,
     list_rows: int = 250,
     store_ratio: float = 1.15,
-    search_ratio: float = 1.3,
-    width: int = 48,
+    recall: float = 0.99,
+    least_width: int = 48,
+    measured_queries: int = 400,
     max_fit_rows: int = 20_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -127,6 +191,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``, its cosine in double precision;
     equal scores go by the smaller id.  Null vectors, those of length zero, with null or non-finite components or
     of another dimension than most, and rows with a null id, take no part.  Equal vectors are indexed once.
+    Every query reads as many lists as finding the share ``recall`` of the true neighbours of ``measured_queries``
+    of them takes, and at least ``least_width``.
     """
     usable = f"id is not null and vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
 
@@ -148,9 +214,11 @@ def nearest_neighbours(
 
     kind = dict(distinct.dtypes)["vector"]
     schema = f"list long, rep long, vector {kind}"
-    stored = materialize(distinct.mapInPandas(_list_numbers(graph, store_ratio, min(8, width), True), schema), "neighbours")
+    stored = materialize(distinct.mapInPandas(_storing_lists(graph, store_ratio, 8), schema), "neighbours")
     named = materialize(asked.join(distinct, "vector", "left").select(F.col("id").alias("query_id"), F.coalesce("rep", "id").alias("rep"), "vector"), "neighbours")
-    probes = named.groupBy("rep").agg(F.first("vector").alias("vector")).mapInPandas(_list_numbers(graph, search_ratio, width, False), schema)
+    probes = named.groupBy("rep").agg(F.first("vector").alias("vector"))
+    width = max(least_width, lists_to_read(distinct, stored, probes, graph.centroids, k, recall, measured_queries))
+    probes = probes.mapInPandas(_read_lists(graph.centroids, width), schema)
     # A long list is cut into blocks, and its queries go to all of them.
     blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int")).drop("blocks")
@@ -160,13 +228,13 @@ def nearest_neighbours(
         if not len(asked) or not len(held):
             return pd.DataFrame({"rep": [], "near": [], "score": []}).astype({"rep": "int64", "near": "int64"})
         held = held.sort_values("rep")
-        b, ids = _unit(np.stack(held["vector"].to_list()).astype(np.float64)), held["rep"].to_numpy()
+        b, ids = _stacked(held["vector"]), held["rep"].to_numpy()
         out = []
         for start in range(0, len(asked), ROWS_AT_ONCE):
             part = asked.iloc[start : start + ROWS_AT_ONCE]
-            score = _unit(np.stack(part["vector"].to_list()).astype(np.float64)) @ b.T
-            best = np.argsort(-score, axis=1, kind="stable")[:, : k + 1]
-            out.append(pd.DataFrame({"rep": np.repeat(part["rep"].to_numpy(), best.shape[1]), "near": ids[best].ravel(), "score": np.take_along_axis(score, best, 1).ravel()}))
+            score = _stacked(part["vector"]) @ b.T
+            who, which = _best(score, k + 1)
+            out.append(pd.DataFrame({"rep": part["rep"].to_numpy()[who], "near": ids[which], "score": score[who, which]}))
         return pd.concat(out)
 
     grouped = probes.groupBy("list", "block").cogroup(stored.groupBy("list", "block"))

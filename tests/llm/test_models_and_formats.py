@@ -129,6 +129,18 @@ def test_neighbours_against_all_pairs(spark):
     assert got[got["query_id"] == 200].sort_values("rank")["vec_id"].tolist() == [100, 101, 102, 103, 104]
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    """Vectors without clusters, whose neighbours lie scattered over many of the 1,200 lists."""
+    x = np.random.default_rng(8).standard_normal((12_000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df.where("vec_id % 40 = 0"), k=5, list_rows=10).toPandas().groupby("query_id")["vec_id"].agg(set)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    score = unit[::40] @ unit.T
+    score[np.arange(300), np.arange(0, 12_000, 40)] = -9
+    want = np.argsort(-score, axis=1)[:, :5]
+    assert np.mean([len(got[40 * i] & set(w)) / 5 for i, w in enumerate(want)]) > 0.97
+
+
 def test_few_vectors_and_none(spark):
     df = spark.createDataFrame([(2, [1.0, 0.0]), (1, [2.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
     got = [tuple(r) for r in nearest_neighbours(df, df.where("vec_id = 3"), k=5).orderBy("rank").collect()]
