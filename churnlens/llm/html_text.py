@@ -9,6 +9,7 @@ label of the nearest decided neighbours in the second pass.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -30,7 +31,10 @@ address article aside blockquote body caption center dd details dialog div dl dt
 h1 h2 h3 h4 h5 h6 header hr li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav section table ul ol dl".split())
-UNSEEN = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
+UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
+# Of these, the ones whose end tag authors forget; the others hold raw text, which only their end tag ends.
+UNCLOSED = frozenset("button canvas noscript object select svg template".split())
+NESTED = frozenset("object svg template".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # Parts of class names, ids and roles that mark what is not the article.
 FURNITURE_NAMES = frozenset("""
@@ -62,11 +66,29 @@ class Block:
 class BlockParser(HTMLParser):
     """Cuts a page into blocks; survives unclosed and stray tags."""
 
-    def __init__(self):
+    def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
+        self.page = page
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, in article, furniture
         self.text, self.linked, self.in_link, self.unseen, self.regions = [], 0, False, "", 0
+        self.caption = False  # in an unseen element without end tag, which reaches to the next tag
+        self.inside: list[str] = []  # blocks opened within the unseen element
+        self.lines: list[int] = []  # where the page's lines start
+        self.tags: dict[str, tuple[list[int], list[bool]]] = {}  # where an element's tags are, and which are end tags
+
+    def closes(self, tag: str) -> bool:
+        """Whether the element that starts here has an end tag."""
+        if tag not in UNCLOSED:
+            return True
+        if tag not in self.tags:
+            self.lines = self.lines or [0, *(m.end() for m in re.finditer("\n", self.page))]
+            found = [(m.start(), bool(m[1])) for m in re.finditer(rf"<(/?){tag}\b", self.page, re.I)]
+            self.tags[tag] = [at for at, _ in found], [end for _, end in found]
+        line, column = self.getpos()
+        places, ends = self.tags[tag]
+        after = bisect_right(places, self.lines[line - 1] + column)
+        return after < len(ends) and (ends[after] or (tag in NESTED and ends[-1]))
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -76,10 +98,16 @@ class BlockParser(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        self.caption = False
         if self.unseen:
+            if tag in BLOCKS:
+                self.inside.append(tag)
             return
         if tag in UNSEEN:
-            self.unseen = tag
+            if self.closes(tag):
+                self.unseen, self.inside = tag, []
+            else:
+                self.caption = True
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -98,10 +126,16 @@ class BlockParser(HTMLParser):
             self.open.append((tag, region, article or tag in ("article", "main"), furniture))
 
     def handle_endtag(self, tag):
+        self.caption = False
         if self.unseen:
-            if tag == self.unseen or (self.unseen == "head" and tag == "html"):
-                self.unseen = ""
-        elif tag == "a":
+            if tag in self.inside:
+                while self.inside.pop() != tag:
+                    pass
+                return
+            if tag != self.unseen and (tag not in BLOCKS or self.unseen not in UNCLOSED):
+                return
+            self.unseen = ""  # by its own end tag, or that of a block around it
+        if tag == "a":
             self.in_link = False
         elif tag in BLOCKS:
             self.flush()
@@ -116,7 +150,7 @@ class BlockParser(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data):
-        if not self.unseen:
+        if not self.unseen and not self.caption:
             self.text.append(data)
             self.linked += len(data.strip()) if self.in_link else 0
 
@@ -152,8 +186,8 @@ def settle(blocks: list[Block]) -> list[bool]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, a line for each block; white space within a block is one space."""
-    parser = BlockParser()
-    parser.feed(html or "")
+    parser = BlockParser(html or "")
+    parser.feed(parser.page)
     parser.close()
     parser.flush()
     return "\n".join(b.text for b, kept in zip(parser.blocks, settle(parser.blocks)) if kept)

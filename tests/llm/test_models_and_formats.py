@@ -101,6 +101,19 @@ def test_main_text(html, want):
     assert main_text(html) == want
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>T</title><meta charset=utf-8><style>p{}</style><body><p>%s",
+    "<head><title>T</title><p>%s</p>",
+    "<div><button>Share</div><p>%s</p><button>More</button>",
+    "<div><svg><path d=''></div>\n<p>%s</p><svg><g></g></svg>",
+    "<div><select><option>One</select><button><div>Buy</div> now</button></div><p>%s</p>",
+    "<canvas>\n<p>%s</p>",
+    "<object>\n<p>%s</p>",
+])
+def test_forgotten_end_tags_hide_nothing(html):
+    assert main_text(html % PROSE) == PROSE
+
+
 def test_page_rows_survive(spark):
     pages = spark.createDataFrame([(1, None, None, 3), (None, "u", f"<p>{PROSE}é", 3), (2, "u", "<", 3)], "page_id long, url string, html string, text int")
     got = {r["page_id"]: (r["url"], r["text"], r["n_chars"]) for r in extract_text(pages).collect()}
