@@ -2,7 +2,8 @@
 
 The first pass decides blocks that speak for themselves: prose has many stop
 words, enough length and few links; menus are links; navigation, adverts and
-the like lie in elements marked as such.  Blocks too short to tell take the
+the like lie in elements marked as such.  A name that marks them does not count
+on an element that holds the article itself.  Blocks too short to tell take the
 label of the nearest decided neighbours in the second pass.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -43,9 +45,26 @@ dialog disclaimer disqus footer gdpr login masthead menu modal nav navbar naviga
 promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription
 toolbar widget
 """.split())
+# Of these, the ones for parts that may hold articles or more prose than the article they belong to.
+ATTACHED_NAMES = frozenset("comment comments disqus promo promotion related replies reply respond sponsored".split())
 LINKED, STOPPED, LONG = 0.3, 0.12, 60  # share of linked characters, of stop words, and characters that decide a block
 
 
+@dataclass
+class Part:
+    """An article, or a container whose name marks furniture."""
+
+    parent: int  # number of the part it lies in; the first is the page
+    tag: str
+    names: frozenset[str]  # those that mark furniture
+    article: bool  # an outermost article or main
+    in_article: bool  # lies in an article, not only in a main
+
+    @property
+    def marked(self) -> bool:
+        return bool(self.names) and self.tag not in ("article", "main")
+
+
 @dataclass
 class Block:
     text: str
@@ -53,14 +72,20 @@ class Block:
     region: int  # the article or other container it lies in
     in_article: bool
     furniture: bool
+    part: int  # number of the innermost part it lies in
+
+    @cached_property
+    def prose(self) -> bool:
+        if self.linked > LINKED or len(self.text) < LONG:
+            return False
+        words = WORD.findall(self.text.lower())
+        return sum(w in STOP_WORDS for w in words) >= STOPPED * len(words)
 
     def label(self) -> bool | None:
         """Whether the block is text of the article; None if it doesn't show."""
         if self.furniture or self.linked > LINKED:
             return False
-        words = WORD.findall(self.text.lower())
-        prose = len(self.text) >= LONG and sum(w in STOP_WORDS for w in words) >= STOPPED * len(words)
-        return True if prose else None
+        return True if self.prose else None
 
 
 class BlockParser(HTMLParser):
@@ -70,7 +95,8 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = page
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, in article, furniture
+        self.open: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]  # tag, region, in article, furniture, part
+        self.parts = [Part(0, "", frozenset(), False, False)]
         self.text, self.linked, self.in_link, self.unseen, self.regions = [], 0, False, "", 0
         self.caption = False  # in an unseen element without end tag, which reaches to the next tag
         self.inside: list[str] = []  # blocks opened within the unseen element
@@ -93,8 +119,8 @@ class BlockParser(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, region, article, furniture = self.open[-1]
-            self.blocks.append(Block(text, self.linked / len(text), region, article, furniture))
+            _, region, article, furniture, part = self.open[-1]
+            self.blocks.append(Block(text, self.linked / len(text), region, article, furniture, part))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -116,14 +142,19 @@ class BlockParser(HTMLParser):
             self.flush()
             self.in_link = False
         if tag in CONTAINERS:
-            _, region, article, furniture = self.open[-1]
+            _, region, article, furniture, part = self.open[-1]
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             furniture |= tag in FURNITURE or (tag == "header" and not article) or any(k == "hidden" for k, _ in attrs)
-            furniture |= not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
-            if tag in ("article", "main") or furniture != self.open[-1][3]:
+            names = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", named)) if tag != "body" else frozenset()
+            if tag in ("article", "main") or names or furniture != self.open[-1][3]:
                 self.regions += 1
                 region = self.regions
-            self.open.append((tag, region, article or tag in ("article", "main"), furniture))
+            if tag in ("article", "main") or names:
+                inner = self.parts[part].in_article or self.parts[part].tag == "article"
+                outermost = tag == "main" or (tag == "article" and not inner)
+                self.parts.append(Part(part, tag, names, outermost and not furniture, inner))
+                part = len(self.parts) - 1
+            self.open.append((tag, region, article or tag in ("article", "main"), furniture, part))
 
     def handle_endtag(self, tag):
         self.caption = False
@@ -155,6 +186,47 @@ class BlockParser(HTMLParser):
             self.linked += len(data.strip()) if self.in_link else 0
 
 
+def mark_furniture(blocks: list[Block], parts: list[Part]) -> None:
+    """Make furniture of the blocks in parts named so, except where the part holds the article.
+
+    It does if a main lies in it, or the only articles of the page, or most of the prose.  Comments, related articles
+    and the like can hold both, so they stay furniture as long as there is prose outside.
+    """
+    if not any(p.marked for p in parts):
+        return
+    n = len(parts)
+    prose, filled, mains, plain = [0] * n, [False] * n, [False] * n, [False] * n  # of all that lies in a part
+    for block in blocks:
+        filled[block.part] = True
+        prose[block.part] += len(block.text) if block.prose and not block.furniture else 0
+    open_prose, open_articles = prose.copy(), [0] * n  # of what lies in no marked part within the part
+    for i in range(n - 1, 0, -1):
+        part, parent = parts[i], parts[i].parent
+        article = part.article and filled[i]
+        filled[parent] |= filled[i]
+        prose[parent] += prose[i]
+        mains[parent] |= mains[i] or (article and part.tag == "main")
+        plain[parent] |= plain[i] or (article and not part.names)
+        open_articles[i] += article
+        if not part.marked:
+            open_prose[parent] += open_prose[i]
+            open_articles[parent] += open_articles[i]
+    outside, articles = open_prose[0], open_articles[0]  # in no part that is furniture or not yet judged
+    hidden, above = [False] * n, [0] * n  # above: articles around a part
+    for i in range(1, n):
+        part, parent = parts[i], parts[i].parent
+        hidden[i], above[i] = hidden[parent], above[parent] + (parts[parent].article and filled[parent])
+        if not part.marked or hidden[i]:
+            continue
+        if not mains[i]:
+            elsewhere = articles > above[i] or (outside and part.names & ATTACHED_NAMES)
+            hidden[i] = bool(elsewhere or (prose[i] <= outside and (part.in_article or not plain[i])))
+        if not hidden[i]:
+            outside, articles = outside + open_prose[i], articles + open_articles[i]
+    for block in blocks:
+        block.furniture |= hidden[block.part]
+
+
 def settle(blocks: list[Block]) -> list[bool]:
     """Labels of all blocks; undecided ones follow the nearest decided neighbours.
 
@@ -190,6 +262,7 @@ def main_text(html: str | None) -> str:
     parser.feed(parser.page)
     parser.close()
     parser.flush()
+    mark_furniture(parser.blocks, parser.parts)
     return "\n".join(b.text for b, kept in zip(parser.blocks, settle(parser.blocks)) if kept)
 
 

@@ -114,6 +114,21 @@ def test_forgotten_end_tags_hide_nothing(html):
     assert main_text(html % PROSE) == PROSE
 
 
+@pytest.mark.parametrize("html", [
+    "<body class='no-sidebar'><p>%s</p></body>",
+    "<main id=menu-page><p>%s</p></main>",
+    "<article class='post comment-open'><p>%s</p></article>",
+    "<div class='content-sidebar-wrap'><article><p>%s</p></article><div class=sidebar><p>{0}</p></div></div>",
+    "<div class='content-sidebar-wrap'><main><p>%s</p></main></div><div class=cookie-notice><p>{0} {0}</p></div>",
+    "<div class='ads-on'><p>%s</p><div id=comments><p>{0}</p><p>{0}</p></div></div><footer><p>{0}</p></footer>",
+    "<main><div class='nav-open'><p>%s</p></div></main>",
+    "<article><p>%s</p><div class=related><article><p>{0}</p></article></div></article><div id=comments><article class=comment><p>{0} {0}</p></article></div>",
+    "<div><p>%s</p></div><div id=comments><article><p>{0} {0}</p></article></div>",
+])
+def test_names_on_what_holds_the_article(html):
+    assert main_text(html.format("It is said that this is not a part of the article, but one of the things around it.") % PROSE) == PROSE
+
+
 def test_page_rows_survive(spark):
     pages = spark.createDataFrame([(1, None, None, 3), (None, "u", f"<p>{PROSE}é", 3), (2, "u", "<", 3)], "page_id long, url string, html string, text int")
     got = {r["page_id"]: (r["url"], r["text"], r["n_chars"]) for r in extract_text(pages).collect()}
