@@ -11,7 +11,7 @@ candidates, -1 leaving a part out.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -65,13 +65,13 @@ def fingerprint(text: str | None, width: int = 3) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, width: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``fp``, the fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, width: int = 3, id_col: str = "doc_id", text_col: str = "text", others: Sequence[str] = ()) -> DataFrame:
+    """``id``, the columns ``others``, and ``fp``, the fingerprint as a signed 64-bit number."""
 
     def run(texts: list[str | None]) -> dict:
         return {"fp": np.array([fingerprint(t, width) for t in texts], dtype=np.uint64).view(np.int64)}
 
-    return derive(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", run, "fp long")
+    return derive(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *others), "text", run, "fp long")
 
 
 def group_bits(agreement: np.ndarray, parts: int) -> list[list[int]]:
@@ -246,13 +246,8 @@ def near_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return close.select("a", "b").unionByName(_neighbourhood_links(members, max_bits))
 
 
-def simhash_groups(docs: DataFrame, width: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of documents whose fingerprints are connected by steps of at most ``max_bits`` bits.
-
-    One row per input row: the id, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
-    smallest id in the group.  Null and wordless texts have fingerprint 0 and are grouped like any
-    other; null ids are never a ``component_id`` unless the whole group has none.
-    """
+def _components(docs: DataFrame, width: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """One row per input row: ``id``, ``fp``, the ``root`` that names its group, and the group's smallest id as ``component_id``."""
     marks = materialize(fingerprints(docs, width, id_col, text_col), "simhash")
     distinct = materialize(marks.groupBy("fp").agg(F.min("id").alias("id")), "simhash")
     roots = connected_components(near_links(distinct, max_bits)) if max_bits else None
@@ -260,21 +255,34 @@ def simhash_groups(docs: DataFrame, width: int = 3, max_bits: int = 2, id_col: s
     if roots is not None:
         groups = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "id", F.coalesce("root", "fp").alias("root"))
     least = groups.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = groups.join(least, "root").select("fp", "component_id")
+    named = groups.join(least, "root").select("fp", "root", "component_id")
+    return marks.join(named, "fp").select("id", "fp", "root", "component_id")
+
+
+def simhash_groups(docs: DataFrame, width: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of documents whose fingerprints are connected by steps of at most ``max_bits`` bits.
+
+    One row per input row: the id, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
+    smallest id in the group.  Null and wordless texts have fingerprint 0 and are grouped like any
+    other; null ids are never a ``component_id`` unless the whole group has none.
+    """
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
-    return marks.join(named, "fp").select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
+    return _components(docs, width, max_bits, id_col, text_col).select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows with a null id cannot be named, so all of them stay.
+    Rows that share an id, or have none, are told apart by their fingerprints, so each group keeps exactly one row.
     """
-    groups = materialize(simhash_groups(docs, width, max_bits, id_col, text_col), "simhash")
-    surplus = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(surplus, id_col, "left_anti").select(*docs.columns)
-    repeated = materialize(groups.groupBy(id_col).count().where(f"count > 1 and {id_col} is not null").select(id_col), "simhash")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(once)
+    groups = materialize(_components(docs, width, max_bits, id_col, text_col), "simhash")
+    surplus = groups.where("id <> component_id").select(F.col("id").alias(id_col)).distinct()
+    unclear = materialize(groups.groupBy("id").count().where("count > 1 or id is null").select(F.col("id").alias(id_col)), "simhash")
+    if unclear.isEmpty():
+        return docs.join(surplus, id_col, "left_anti").select(*docs.columns)
+    single = docs.where(F.col(id_col).isNotNull()).join(unclear, id_col, "left_anti").join(surplus, id_col, "left_anti").select(*docs.columns)
+    first = groups.where("id <=> component_id").groupBy("root").agg(F.min("fp").alias("fp"), F.first("component_id").alias("kept_id"))
+    rows = docs.join(unclear, id_col, "left_semi").select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+    marked = fingerprints(rows.withColumn("_row", F.struct(*docs.columns)), width, id_col, text_col, ["_row"])
+    chosen = marked.join(first, "fp").where("id <=> kept_id").dropDuplicates(["fp"])
+    return single.unionByName(chosen.select("_row.*"))

@@ -67,10 +67,16 @@ def test_groups_of_documents(spark):
     assert [f[:2] for f in found] == [(-1, -1), (-1, 3), (3, 3), (3, 3), (4, 4), (5, 3), (6, 4), (7, 7), (8, 8), (9, 8)]
     assert found[-1][2] == "0" * 16 and all(f[2] == f"{f2:016x}" for f, f2 in [(found[7], plain_fingerprint("x"))])
     kept = drop_near_duplicates(spark.createDataFrame([(*r, 0) for r in rows], DOCS + ", component_id int"))
-    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, -1, 3, 4, 7, 8] and kept.columns == ["doc_id", "text", "component_id"]
+    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 3, 4, 7, 8] and kept.columns == ["doc_id", "text", "component_id"]
     assert simhash_groups(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "other words stand here"), (2, "a third text of its own"), (2, "a third text of its own"), (None, "no id at all"), (None, "no id at all"), (None, "a b c d"), (3, "other words stand here")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r["doc_id"] or -1, r["text"]) for r in kept) == [(-1, "no id at all"), (1, "a b c d"), (2, "a third text of its own"), (2, "other words stand here")]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     hub = spark.range(1000, 1500).select(F.lit(999).cast("long").alias("a"), F.col("id").alias("b"))
