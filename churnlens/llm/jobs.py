@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontaminate, html_text, language, mixing, neighbours, sharding, simhash, warc
+from churnlens.llm import alignment, decontaminate, html_text, language, mixing, neighbours, sharding, simhash, warc
 from churnlens.session import shared_dir
 
 SHARDS = 24
@@ -64,3 +66,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, whole or rearranged, with the items they hold."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    ``tokenizers`` is the folder that holds both, by default that of the environment variable TOKENIZER_DIR.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_figures(table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
