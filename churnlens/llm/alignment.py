@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.columns import derive
-from churnlens.llm.lookup import add_rare, frequent_from, sum_frequent
+from churnlens.llm.lookup import Frequent, add_rare, frequent_from, sum_frequent
 from churnlens.session import materialize
 
 # How byte-level BPE cuts a text into words before it merges bytes: contractions, letters, digits, others, white space.
@@ -172,8 +172,9 @@ def alignment_figures(docs: DataFrame, path_a: str, path_b: str, most_carried: i
     # One row per id of the second vocabulary.
     highest = pairs.groupBy(second.alias("b")).agg(F.max("links").alias("highest"))
     pairs = pairs.join(F.broadcast(highest), second == F.col("b")).select("key", "links", (F.col("links") == F.col("highest")).cast("long").alias("best"))
-    sums, least = {"count_sum": "links", "n_best": "best"}, frequent_from(pairs, "links", most_carried)
-    found = sum_frequent(rows, "links", pairs.where(F.col("links") >= least), sums)
+    least = frequent_from(pairs, "links", most_carried)
+    frequent = Frequent(pairs.where(F.col("links") >= least), ["links", "best"])
+    found = sum_frequent(rows, "links", frequent, "count_sum bigint, n_best bigint")
     if least:
-        found = add_rare(found, "links", pairs.where(F.col("links") < least), sums)
+        found = add_rare(found, "links", pairs.where(F.col("links") < least), {"count_sum": "links", "n_best": "best"})
     return found.select(id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

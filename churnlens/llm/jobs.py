@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import alignment, decontaminate, html_text, language, mixing, neighbours, sharding, simhash, warc
+from churnlens.llm import alignment, context_tree, decontaminate, html_text, language, mixing, neighbours, sharding, simhash, warc
 from churnlens.session import shared_dir
 
 SHARDS = 24
@@ -75,3 +75,10 @@ def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None =
     """
     files = tokenizers or os.environ["TOKENIZER_DIR"]
     return alignment.alignment_figures(table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model of four fifths of them."""
+    docs = table(spark, folder, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return context_tree.score_texts(docs, ~apart).withColumn("held_out", apart)

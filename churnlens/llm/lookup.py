@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-ARROW = {"bigint": pa.int64(), "double": pa.float64()}
-
 
 def frequent_from(table: DataFrame, count_col: str, most: int) -> int:
     """The count from which on an item is frequent, so that at most ``most`` items are; 0 if all can be."""
@@ -29,36 +27,45 @@ def frequent_from(table: DataFrame, count_col: str, most: int) -> int:
     return 0
 
 
-def sum_frequent(rows: DataFrame, items: str, frequent: DataFrame, sums: dict[str, str]) -> DataFrame:
-    """``rows`` with sums over the items in ``frequent``, their number ``n_<items>``, and only the other items left.
+class Frequent:
+    """Figures of frequent items, carried to every task."""
+
+    def __init__(self, table: DataFrame, figures: list[str]):
+        """``table`` has one row per ``key``, a long; its size must have a bound."""
+        carried = table.select("key", *figures).orderBy("key").toPandas()
+        self.figures = figures
+        self.shared = table.sparkSession.sparkContext.broadcast([carried[name].to_numpy() for name in carried])
+
+    def sums(self, items: np.ndarray, edges: np.ndarray) -> tuple[list[np.ndarray], pa.ListArray]:
+        """Each figure's sum over the items between two edges, and lists of the items that aren't frequent."""
+        keys, *columns = self.shared.value
+        place = np.minimum(np.searchsorted(keys, items), max(len(keys) - 1, 0))
+        known = keys[place] == items if len(keys) else np.zeros(len(items), dtype=bool)
+        place, rows, added = place[known], np.repeat(np.arange(len(edges) - 1), np.diff(edges))[known], []
+        for column in columns:
+            whole = np.issubdtype(column.dtype, np.integer)
+            total = np.zeros(len(edges) - 1, dtype=np.int64 if whole else np.float64)
+            np.add.at(total, rows, column[place])
+            added.append(total)
+        left = np.concatenate([[0], np.cumsum(~known)])[edges].astype(np.int32)
+        return added, pa.ListArray.from_arrays(pa.array(left), pa.array(items[~known]))
+
+
+def sum_frequent(rows: DataFrame, items: str, frequent: Frequent, sums: str) -> DataFrame:
+    """``rows`` with the columns of ``sums`` (names and types), one for each figure of ``frequent``.
 
-    ``items`` is an array of longs.  ``frequent`` has one row per ``key`` and is carried to every task; ``sums`` says
-    which of its columns each new column adds up.
+    They add up the figures of the row's ``items``, an array of longs, of which only those that aren't frequent are left.
+    Column ``n_<items>`` has the number of all.
     """
-    types = {name: frequent.schema[column].dataType for name, column in sums.items()}
-    carried = frequent.select("key", *dict.fromkeys(sums.values())).orderBy("key").toPandas()
-    shared = rows.sparkSession.sparkContext.broadcast({name: carried[name].to_numpy() for name in carried})
-    at, count = rows.columns.index(items), f"n_{items}"
-    schema = StructType(rows.schema.fields + StructType.fromDDL(f"{count} bigint").fields)
-    for name, kind in types.items():
-        schema = schema.add(name, kind)
+    at = rows.columns.index(items)
+    schema = StructType(rows.schema.fields + StructType.fromDDL(f"n_{items} bigint, {sums}").fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for batch in batches:
-            lists = batch.column(at)
-            values, edges = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
-            place = np.searchsorted(table["key"], values)
-            place[place == len(table["key"])] = 0
-            known = table["key"][place] == values if len(table["key"]) else np.zeros(len(values), dtype=bool)
-            added = []
-            for name, column in sums.items():
-                running = np.concatenate([[0], np.cumsum(np.where(known, table[column][place], 0) if len(table["key"]) else np.zeros(len(values)))])
-                added.append(pa.array(running[edges[1:]] - running[edges[:-1]]).cast(ARROW[types[name].simpleString()]))
-            left = np.concatenate([[0], np.cumsum(~known)])[edges].astype(np.int32)
-            columns = list(batch.columns)
-            columns[at] = pa.ListArray.from_arrays(pa.array(left), pa.array(values[~known]))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(edges)), *added], schema.fieldNames())
+            lists, columns = batch.column(at), list(batch.columns)
+            edges = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+            added, columns[at] = frequent.sums(lists.flatten().to_numpy(), edges)
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, [np.diff(edges), *added])], schema.fieldNames())
 
     return rows.mapInArrow(run, schema)
 
