@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +29,16 @@ from churnlens.session import materialize
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+# No token of either kind joins a space to a character before it that is no white space, so texts can be cut there.
+STRETCH = re.compile(r" (?:[^ ]+|(?<=\s) | \Z)*")
+TEXT_BLOCK = 1 << 20
+STRETCHES_KEPT = 200_000
+
+
 class Tokenizer(NamedTuple):
-    """``encode`` gives the ids of a space and a text; ``spell`` has the bytes of each id, ``length`` their number."""
+    """``encode`` gives the ids of texts that begin with a space; ``spell`` has the bytes of each id, ``length`` their number."""
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[list[str]], list[list[int]]]
     spell: list[bytes]
     length: np.ndarray
 
@@ -61,7 +69,7 @@ def byte_level_bpe(path: str) -> Tokenizer:
     for token, i in ids.items():
         spell[i] = token
     encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
-    return Tokenizer(lambda text: encoding.encode_ordinary(" " + text), spell, np.array(list(map(len, spell))))
+    return Tokenizer(lambda texts: list(map(encoding.encode_ordinary, texts)), spell, np.array(list(map(len, spell))))
 
 
 @lru_cache(maxsize=2)
@@ -72,7 +80,7 @@ def piece_bpe(path: str) -> Tokenizer:
     file = SentencePieceProcessor(model_file=path)
     pieces = [(i, file.id_to_piece(i)) for i in range(file.get_piece_size())]
     spell = [bytes([int(piece[3:-1], 16)]) if file.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces]
-    return Tokenizer(file.encode, spell, np.array(list(map(len, spell))))
+    return Tokenizer(lambda texts: file.encode([text[1:] for text in texts], num_threads=1), spell, np.array(list(map(len, spell))))
 
 
 def ranks_among(short: list[int], long: list[int]) -> list[int]:
@@ -129,6 +137,68 @@ def groups_text(found: Alignment, size: int) -> str:
     return "".join(map(_numbers(size).__getitem__, marked.tolist()))[:-1]
 
 
+class Part(NamedTuple):
+    """What a stretch of text adds to the figures of its document; a link is ``first id << 32 | second id``."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str
+    links: tuple[int, ...]
+
+
+class Aligner:
+    """Aligns texts in stretches, of which each distinct one is encoded once, as most of a text recurs."""
+
+    def __init__(self, a: Tokenizer, b: Tokenizer):
+        self.a, self.b, self.known = a, b, {}
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Align new stretches in one go: both tokenizers end a token where a stretch ends."""
+        self.known.update(dict.fromkeys(stretches))
+        ids = [
+            (stretch, a, b)
+            for stretch, a, b in zip(stretches, self.a.encode(stretches), self.b.encode(stretches))
+            if b"".join([self.a.spell[i] for i in a]) == stretch.encode() == b"".join([self.b.spell[i] for i in b])
+        ]
+        if not ids:
+            return
+        sizes = np.cumsum([(len(a), len(b)) for _, a, b in ids], axis=0)
+        found = align(*(list(chain.from_iterable(row[side] for row in ids)) for side in (1, 2)), self.a.length, self.b.length)
+        groups = groups_text(found, max(len(self.a.spell), len(self.b.spell))).split(";")
+        i, j = found.links
+        links = (found.a[i] << 32 | found.b[j]).tolist()
+        group = link = 0
+        for (stretch, a, b), next_group, next_link in zip(ids, np.searchsorted(found.ends_a, sizes[:, 0], "right").tolist(), np.searchsorted(i, sizes[:, 0]).tolist()):
+            self.known[stretch] = Part(len(a), len(b), next_group - group, ";".join(groups[group:next_group]), tuple(links[link:next_link]))
+            group, link = next_group, next_link
+
+    def parts(self, texts: list[str | None]) -> list[list[Part]]:
+        """The parts of each text; none if it is null or empty, or if a tokenizer doesn't give its bytes back."""
+        if len(self.known) > STRETCHES_KEPT:
+            self.known.clear()
+        cut = [STRETCH.findall(" " + text) if text else [] for text in texts]
+        self._learn([stretch for stretch in dict.fromkeys(chain.from_iterable(cut)) if stretch not in self.known])
+        found = [list(map(self.known.__getitem__, stretches)) for stretches in cut]
+        return [[] if None in parts else parts for parts in found]
+
+
+@lru_cache(maxsize=1)
+def _aligner(path_a: str, path_b: str) -> Aligner:
+    return Aligner(byte_level_bpe(path_a), piece_bpe(path_b))
+
+
+def _blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text or "")
+        if size > TEXT_BLOCK:
+            yield block
+            block, size = [], 0
+    yield block
+
+
 FIGURES = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>"
 
 
@@ -140,24 +210,19 @@ def link_tokens(docs: DataFrame, path_a: str, path_b: str, text_col: str = "text
     null, empty or changed by a tokenizer have no tokens: zeros, an empty checksum and no links.
     """
 
-    def figures(text: str | None) -> tuple:
-        a, b = byte_level_bpe(path_a), piece_bpe(path_b)
-        ids = [a.encode(text), b.encode(text)] if text else [[], []]
-        spelt = {b"".join(map(t.spell.__getitem__, i)) for t, i in zip((a, b), ids)}
-        if not text or spelt != {b" " + text.encode()}:
-            return 0, 0, 0, "", np.zeros(0, dtype=np.int64)
-        found = align(*ids, a.length, b.length)
-        checksum = hashlib.sha256(groups_text(found, max(len(a.spell), len(b.spell))).encode()).hexdigest()
-        i, j = found.links
-        return len(found.a), len(found.b), len(found.ends_a), checksum, found.a[i] << 32 | found.b[j]
-
     def run(texts: list[str | None]) -> dict:
-        return dict(zip(["n_a", "n_b", "n_groups", "groups_sha256", "links"], zip(*map(figures, texts)) if texts else [[]] * 5))
+        aligner, rows = _aligner(path_a, path_b), []
+        for block in _blocks(texts):
+            for parts in aligner.parts(block):
+                n_a, n_b, n_groups, groups, links = zip(*parts) if parts else [()] * 5
+                checksum = hashlib.sha256(";".join(groups).encode()).hexdigest() if parts else ""
+                rows.append((sum(n_a), sum(n_b), sum(n_groups), checksum, np.array(list(chain.from_iterable(links)), dtype=np.int64)))
+        return dict(zip(["n_a", "n_b", "n_groups", "groups_sha256", "links"], zip(*rows) if rows else [[]] * 5))
 
     return derive(docs, text_col, run, FIGURES)
 
 
-def alignment_figures(docs: DataFrame, path_a: str, path_b: str, most_carried: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def alignment_figures(docs: DataFrame, path_a: str, path_b: str, most_carried: int = 250_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How each text aligns under a byte-level BPE (``path_a``) and a piece BPE (``path_b``), one row per row of ``docs``.
 
     Beside the figures of ``link_tokens``: a pair of ids counts as often as all texts link it; ``count_sum`` adds this

@@ -189,7 +189,7 @@ def sequence_scores(counts: DataFrame) -> DataFrame:
     return counts.groupBy(pair).applyInPandas(score, "key long, uses long, log10 double")
 
 
-def score_texts(docs: DataFrame, training: Column, most_carried: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, most_carried: int = 250_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The log10 probability of every text under a model of the texts for which ``training`` holds; one row per row of ``docs``.
 
     A text is its words, A to Z in lower case, split by ASCII white space and joined by one space, and its end.

@@ -40,7 +40,7 @@ def test_ranks():
 def test_groups_and_links_equal_a_plain_comparison(files):
     a, b = byte_level_bpe(files[0]), piece_bpe(files[1])
     for text in filter(None, TEXTS[:-1]):
-        ids = a.encode(text), b.encode(text)
+        ids = [t.encode([" " + text])[0] for t in (a, b)]
         if b"".join(b.spell[i] for i in ids[1]) == (" " + text).encode():
             found = align(*ids, a.length, b.length)
             links = sorted(zip(*(side.tolist() for side in found.links)))
@@ -53,7 +53,7 @@ def test_byte_level_ids_equal_the_file_s_own_tokenizer(files):
     file = Tokenizer.from_file(files[0])
     file.encode_special_tokens = True
     for text in filter(None, TEXTS):
-        assert byte_level_bpe(files[0]).encode(text) == file.encode(" " + text, add_special_tokens=False).ids
+        assert byte_level_bpe(files[0]).encode([" " + text])[0] == file.encode(" " + text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("most_carried", [1_000_000, 10])
@@ -61,15 +61,20 @@ def test_corpus_counts(spark, files, most_carried):
     docs = spark.createDataFrame([(i // 2, t, "old") for i, t in enumerate(TEXTS)], "doc_id long, text string, links string")
     a, b, links = byte_level_bpe(files[0]), piece_bpe(files[1]), []
     for text in TEXTS:
-        ids = (a.encode(text), b.encode(text)) if text else ([], [])
+        ids = [t.encode([" " + text])[0] for t in (a, b)] if text else ([], [])
         kept = text and b"".join(b.spell[i] for i in ids[1]) == (" " + text).encode()
         found = align(*ids, a.length, b.length) if kept else None
         links.append(Counter(zip(found.a[found.links[0]].tolist(), found.b[found.links[1]].tolist())) if kept else Counter())
     total = sum(links, Counter())
     highest = {j: max(n for (_, k), n in total.items() if k == j) for _, j in total}
     expected = Counter((i // 2, sum(c.values()), sum(n * total[pair] for pair, n in c.items()), sum(n for pair, n in c.items() if total[pair] == highest[pair[1]])) for i, c in enumerate(links))
+    whole = Counter()
+    for i, text in enumerate(TEXTS):
+        ids = [t.encode([" " + text])[0] for t in (a, b)] if links[i] else None
+        checksum = hashlib.sha256(plain(*ids, a.spell, b.spell)[0].encode()).hexdigest() if ids and len(text) < 1000 else None
+        whole[i // 2, checksum] += 1
     found = alignment_figures(docs, *files, most_carried=most_carried).collect()
+    assert all(Counter((r.doc_id, r.groups_sha256) for r in found)[key] >= n for key, n in whole.items() if key[1])
     assert Counter((r.doc_id, r.n_links, r.count_sum, r.n_best) for r in found) == expected
     assert {r.groups_sha256 for r in found if r.n_a == 0} == {""}
-    assert all(len(r.groups_sha256) == len(hashlib.sha256().hexdigest()) for r in found if r.n_a)
     assert alignment_figures(docs.limit(0), *files).count() == 0
