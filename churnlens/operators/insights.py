@@ -323,6 +323,20 @@ def approx_distinct_invoicing_customers(conformed_billing: DataFrame, rsd: float
     )
 
 
+def usage_counts(current: DataFrame) -> DataFrame:
+    """Invoices and discounted ones per invoice month, from one row per invoice; unreadable dates are left out."""
+    month = F.date_format(P.iso_timestamp(F.col("invoice_date")), "yyyy-MM")
+    rows = current.select(month.alias("invoice_month"), F.coalesce(F.col("discount_amount") > 0, F.lit(False)).alias("_disc"))
+    return rows.where(F.col("invoice_month").isNotNull()).groupBy("invoice_month").agg(
+        F.count(F.lit(1)).alias("invoices"), F.count_if("_disc").alias("discounted")
+    )
+
+
+def usage_alerts(counts: DataFrame) -> DataFrame:
+    """The months that have invoices, with an alert where none is discounted."""
+    return counts.where("invoices > 0").withColumn("alert", F.col("discounted") == 0)
+
+
 def discount_usage(invoices: DataFrame) -> DataFrame:
     """Per invoice month: current invoices, discounted ones, and the zero-usage alert."""
     keyed = invoices.where(F.col("invoice_id").isNotNull())
@@ -330,9 +344,4 @@ def discount_usage(invoices: DataFrame) -> DataFrame:
     latest = keyed.groupBy(F.trim("invoice_id").alias("invoice_id")).agg(
         F.max(F.struct("synced_at", "ingested_at_utc", "invoice_date", "discount_amount")).alias("_r")
     )
-    month = F.date_format(P.iso_timestamp(F.col("_r.invoice_date")), "yyyy-MM")
-    rows = latest.select(month.alias("invoice_month"), F.coalesce(F.col("_r.discount_amount") > 0, F.lit(False)).alias("_disc"))
-    out = rows.where(F.col("invoice_month").isNotNull()).groupBy("invoice_month").agg(
-        F.count(F.lit(1)).alias("invoices"), F.count_if("_disc").alias("discounted")
-    )
-    return out.withColumn("alert", F.col("discounted") == 0)
+    return usage_alerts(usage_counts(latest.select("_r.*")))

@@ -22,12 +22,12 @@ from churnlens.operators import lifecycle as S
 from churnlens.operators import quality as Q
 from churnlens.operators import reporting as B
 from churnlens.operators import survival as K
-from churnlens.operators.common import latest_per_key
 from churnlens.plans.layers import Bronze, Silver, features_from_silver, load_silver
 from churnlens.session import materialize, shared_dir
 from churnlens.sources.ingest import path_exists
+from churnlens.sources.keyed import BUCKETS, KeyedTable
 from churnlens.sources.tables import Tables, table_path
-from churnlens.sources.versions import commit_version, current_version, next_version, read_current
+from churnlens.sources.versions import commit_version, current_version, next_version
 
 
 class PublishError(RuntimeError):
@@ -296,17 +296,9 @@ def sla_report_run(
     return scores
 
 
-def upsert_latest(spark: SparkSession, table_root: str, updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge ``updates`` into a keyed table: the latest row per key wins.
+def upsert_latest(spark: SparkSession, table_root: str, updates: DataFrame, keys: list[str], order: list[str], buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``table_root``, where the latest row per key wins, and return it.
 
-    The merged table is written whole as the next version folder; a version
-    counts only once its write has committed (``_SUCCESS``), so readers of
-    ``read_current`` never see a partial merge.  Re-merging the same rows, or
-    older ones, changes no row; feeding rows in several batches gives the
-    same table as one batch.
+    Only the buckets that the updates' keys fall in are rewritten (see ``churnlens.sources.keyed``).
     """
-    current = read_current(spark, table_root)
-    rows = updates if current is None else current.unionByName(updates.select(*current.columns))
-    merged = latest_per_key(rows, keys, order)
-    merged.write.parquet(next_version(spark, table_root))
-    return read_current(spark, table_root)
+    return KeyedTable(spark, table_root, keys, order, buckets).merge(updates).read().select(*updates.columns)

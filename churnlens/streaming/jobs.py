@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.insights import discount_usage
-from churnlens.plans.publish import upsert_latest
+from churnlens.operators.insights import usage_alerts, usage_counts
 from churnlens.sources.ingest import CUSTOMER_LANDING_SCHEMA
-from churnlens.sources.versions import read_current, read_partitions, write_partitions
+from churnlens.sources.keyed import KeyedTable
+from churnlens.sources.versions import read_partitions, write_partitions
 
 
 def incremental_ingest(
@@ -84,41 +84,51 @@ def incremental_billing_sync(
     source_dir: str,
     bronze_dir: str,
     checkpoint_dir: str,
+    times_dir: str,
     delay: dt.timedelta = dt.timedelta(hours=1),
 ) -> None:
     """Append the billing sync stream to bronze, dropping replays within ``delay``, however late rows arrive.
 
-    Each micro-batch is one partition ``sync_batch`` of bronze, of which readers
-    see the last copy if the batch is repeated after a failure.  Earlier rows are looked
-    up in bronze itself, from the oldest time that the batch can depend on, so
-    the stream carries no state.
+    Each micro-batch is one partition ``sync_batch`` of bronze, of which readers see the last copy if the batch is
+    repeated after a failure.  When each invoice was kept before is looked up in the table at ``times_dir``, of which a
+    batch reads and writes only the buckets that its ids fall in; the stream itself carries no state.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        oldest = batch.agg(F.min("synced_at")).first()[0]
-        since = F.lit(oldest).cast("timestamp") - F.lit(delay)
-        kept = read_billing_bronze(batch.sparkSession, bronze_dir).where((F.col("sync_batch") < number) & (F.col("synced_at") >= since))
-        write_partitions(without_replays(batch, kept, delay).withColumn("sync_batch", F.lit(number)), bronze_dir, "sync_batch")
+        times = KeyedTable(batch.sparkSession, times_dir, ["invoice_id", "synced_at"], ["sync_batch"])
+        named = batch.where("invoice_id is not null and synced_at is not null")
+        # What a first, failed attempt at this batch stored doesn't count.
+        earlier = times.read(times.touched(named))
+        kept = named.limit(0) if earlier is None else earlier.where(F.col("sync_batch") < number)
+        written = write_partitions(without_replays(batch, kept, delay).withColumn("sync_batch", F.lit(number)), bronze_dir, "sync_batch")
+        added = batch.sparkSession.read.schema(BILLING_BRONZE).parquet(written)
+        times.merge(added.where("invoice_id is not null and synced_at is not null").select("invoice_id", "synced_at", "sync_batch"))
 
     _run_batches(spark.readStream.schema(INVOICE_STREAM_SCHEMA).parquet(source_dir), checkpoint_dir, handle)
 
 
+BILLING_BRONZE = f"{INVOICE_STREAM_SCHEMA}, sync_batch bigint"
+
+
 def read_billing_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The synced invoices, with the ``sync_batch`` that brought them."""
-    return read_partitions(spark, bronze_dir, "sync_batch", f"{INVOICE_STREAM_SCHEMA}, sync_batch bigint")
+    return read_partitions(spark, bronze_dir, "sync_batch", BILLING_BRONZE)
 
 
 def discount_usage_stream(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str) -> DataFrame:
     """Stream invoices into a table of current versions and return discount usage per month.
 
-    Each micro-batch is reduced to its latest version per invoice and merged
-    into the keyed table at ``table_root``; merging one twice changes nothing,
-    and late rows count like any others.
+    Each micro-batch is merged into the buckets of the keyed table at ``table_root`` that its invoices fall in.  The
+    monthly counts are stored with the table: what those buckets held before is subtracted, what they hold now is
+    added.  Merging a batch twice changes nothing, and late rows count like any others.
     """
 
+    def table(session: SparkSession) -> KeyedTable:
+        return KeyedTable(session, table_root, ["invoice_id"], ["synced_at", "ingested_at_utc"], tally=usage_counts)
+
     def handle(batch: DataFrame, number: int) -> None:
         versions = batch.where("invoice_id is not null").select(F.trim("invoice_id").alias("invoice_id"), "synced_at", "ingested_at_utc", "invoice_date", "discount_amount")
-        upsert_latest(batch.sparkSession, table_root, versions, ["invoice_id"], ["synced_at", "ingested_at_utc"])
+        table(batch.sparkSession).merge(versions)
 
     _run_batches(spark.readStream.schema(INVOICE_STREAM_SCHEMA).parquet(source_dir), checkpoint_dir, handle)
-    return discount_usage(read_current(spark, table_root))
+    return usage_alerts(table(spark).totals())
