@@ -32,6 +32,7 @@ from churnlens.plans.layers import Bronze, features_from_silver, load_features,
 from churnlens.session import materialize, shared_dir
 from churnlens.sources import exports, ingest
 from churnlens.sources.tables import FEED_TABLES, OPERATIONS_TABLES, Tables, table_path
+from churnlens.sources.versions import path_exists
 
 # --- amounts and dates -----------------------------------------------------
 
@@ -246,12 +247,21 @@ def retention_removals(spark: SparkSession, folder: str, as_of: dt.datetime = RE
 
 
 def remediate_incidents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Work through the open incidents; resolutions and escalations are added to the tables under ``out_dir``."""
-    out_dir = (out_dir or shared_dir(spark, "incidents")).rstrip("/")
-    worked = materialize(M.remediate_incidents(Tables(spark, folder).incidents), "incidents")
+    """Work through the open incidents; resolutions and escalations are added to the tables under ``out_dir``.
+
+    Incidents resolved there by an earlier run are done with, and one is escalated there only once.
+    """
+    out_dir, incidents = (out_dir or shared_dir(spark, "incidents")).rstrip("/"), Tables(spark, folder).incidents
+
+    def unless_stored(rows: DataFrame, name: str) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        return rows.join(spark.read.parquet(path).select("id"), "id", "left_anti") if path_exists(spark, path) else rows
+
+    worked = materialize(M.remediate_incidents(unless_stored(incidents, "resolved")), "incidents")
     note = F.concat(F.lit("Closed without action: "), F.lower("type"), F.lit(" incident of low severity."))
+    escalated = materialize(unless_stored(worked.where("outcome = 'escalated'"), "escalations"), "escalations")
     worked.where("outcome = 'auto_resolved'").select("id", F.col("new_status").alias("status"), note.alias("note")).write.mode("append").parquet(f"{out_dir}/resolved")
-    worked.where("outcome = 'escalated'").write.mode("append").parquet(f"{out_dir}/escalations")
+    escalated.write.mode("append").parquet(f"{out_dir}/escalations")
     return worked
 
 
@@ -561,8 +571,9 @@ SLA_HISTORY_AS_OF = dt.datetime(2025, 1, 1)
 def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS_OF) -> DataFrame:
     bundle, snapshot = publish.reporting_source(spark, folder)
     facts = L.data_facts(Q.table_completeness(required_columns(bundle)), snapshot, bundle.source_layer)
-    audit = Q.json_contract_audit(Tables(spark, folder).digests, "payload", keys=["pipeline", "generated_at"])
-    return L.sla_items_full(facts, L.latest_digest_status(audit), as_of)
+    audit = Q.json_contract_audit(L.latest_digests(Tables(spark, folder).digests), "payload", keys=["pipeline", "generated_at"])
+    status = audit.select("pipeline", F.col("generated_at").alias("digest_at"), F.col("contract_valid").alias("digest_valid"))
+    return L.sla_items_full(facts, status, as_of)
 
 
 def sla_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,12 +589,19 @@ def sla_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return L.sla_alerts(items, L.sla_score(items))
 
 
-def sla_history_log(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_history(spark: SparkSession, folder: str) -> DataFrame:
     return L.sla_history_log(Tables(spark, folder).sla_history_lines)
 
 
+def sla_history_log(spark: SparkSession, folder: str, log_dir: str | None = None, as_of: dt.datetime = SLA_AS_OF) -> DataFrame:
+    """The stored history as rows; the items of the report at ``as_of`` are appended to the log at ``log_dir``."""
+    items = materialize(sla_items_full(spark, folder, as_of), "sla-items")
+    L.append_history(items, L.sla_score(items), log_dir or shared_dir(spark, "sla-history"), as_of.strftime("%Y-%m-%dT%H:%M:%S+00:00"))
+    return _stored_history(spark, folder)
+
+
 def sla_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return L.sla_runs(sla_history_log(spark, folder))
+    return L.sla_runs(_stored_history(spark, folder))
 
 
 def sla_run_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,7 +617,7 @@ def sla_audit_bundle(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def sla_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return L.sla_status_counts(sla_history_log(spark, folder))
+    return L.sla_status_counts(_stored_history(spark, folder))
 
 
 def sla_trend_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -663,9 +681,9 @@ def augment_promotions(spark: SparkSession, folder: str) -> DataFrame:
     return augment.augment_promotions(Tables(spark, folder).churn_records)
 
 
-def bronze_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per bronze run and table; appends the ledger as CSV and writes run records as JSON."""
+def bronze_load_ledger(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rows per bronze run and table; appends the ledger as CSV and run records as JSON under ``out_dir``."""
     b = Bronze.load(spark, folder)
     ledger = ingest.bronze_load_ledger(b.churn_records, b.promotions, b.invoices)
-    ingest.ingest_audit_log(ledger, shared_dir(spark, "load-ledger"), {"churn": "parquet", "promotions": "parquet", "billing": "parquet"})
+    ingest.ingest_audit_log(ledger, out_dir or shared_dir(spark, "load-ledger"), {"churn": "parquet", "promotions": "parquet", "billing": "parquet"})
     return ledger

@@ -284,7 +284,7 @@ def sla_report_run(
     L.append_history(items, scores, f"{out_dir}/history", as_of.strftime("%Y-%m-%dT%H:%M:%S+00:00"))
     # What this report log adds comes after the stored history.
     last = earlier.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("last"))
-    added = L.read_history(spark, f"{out_dir}/history").crossJoin(last).withColumn("seq", F.col("last") + 1 + F.col("seq")).drop("last")
+    added = L.read_history(spark, f"{out_dir}/history").crossJoin(last).withColumn("seq", F.col("last") + F.col("seq")).drop("last")
     runs = materialize(L.sla_runs(earlier.unionByName(added)), "sla-runs")
     bundle = L.sla_audit_bundle(items, scores, runs, L.sla_run_deltas(runs, as_of))
     bundle.select("pipeline", "record_json").write.json(f"{report}/audit_bundle")

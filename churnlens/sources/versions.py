@@ -23,6 +23,11 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(place) or [])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (a file, folder or glob) matches something on its file system."""
+    return bool(list_paths(spark, path))
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file of a few lines, such as a table's layout."""
     place, fs = _files(spark, path)

@@ -139,3 +139,68 @@ def test_bronze_load_replaces_only_its_run_and_keeps_a_ledger(spark, tmp_path):
     assert stored.count() == 3 and {r.monthly_recurring_revenue for r in stored.collect()} == {1500.0}
     assert spark.read.option("header", "true").csv(f"{bronze}/load_ledger/ledger").count() == 9
     assert spark.read.json(f"{bronze}/load_ledger/run_records").count() == 3
+
+
+def test_records_with_line_breaks_wherever_a_file_is_cut(spark, tmp_path):
+    # Made-up error messages with line breaks, commas, quotes, backslashes, and lines that look like records.
+    messages = ["plain", 'Traceback:\n  File "a.py", line 1\n\nValueError: "x,\n",y', "\n", "a\r\nb", "\\n, \\", '"', "é,\n" * 40, " kept "]
+    rows = [(f"d{i}", messages[i % len(messages)]) for i in range(120)]
+    quote = lambda text: '"' + text.replace('"', '""') + '"'
+    body = 'made by "the export\nsecond line\nerror_message,dag_id\n' + "".join(f"{quote(m)},{quote(d)}\n" for d, m in rows) + ',"last"\n'
+    (tmp_path / "log.csv").write_bytes(body.encode())
+    sizes, found = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), []
+    saved = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for size in ("97", "640", saved[sizes[0]]):
+            spark.conf.set(sizes[0], size)
+            spark.conf.set(sizes[1], "0")
+            got = ingest.ingest_error_log(spark, str(tmp_path))
+            found.append(sorted((r.dag_id, r.error_message) for r in got.collect() if r.error_message))
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert found == [sorted(rows)] * 3
+
+
+def test_manifest_opens_only_listed_files_and_reads_large_ones_in_pieces(spark, tmp_path):
+    import hashlib
+
+    for name, size in (("small.bin", 10), ("large [1].bin", 3_000_000), ("other.bin", 10)):
+        (tmp_path / name).write_bytes(os.urandom(size))
+    expected = {name: hashlib.sha256((tmp_path / name).read_bytes()).hexdigest() for name in ("small.bin", "large [1].bin")}
+    (tmp_path / "other.bin").chmod(0)
+    found = L.file_manifest(spark, str(tmp_path), [*expected, "absent"], whole_up_to=1000).collect()
+    assert {r.path: r.sha256 for r in found} == expected
+    assert L.file_manifest(spark, str(tmp_path), ["absent"]).count() == 0
+
+
+def test_appended_history_keeps_its_order(spark, tmp_path):
+    """Of two reports made for the same time, the later one counts."""
+    items = spark.createDataFrame([("p", "Bronze", "PASS"), ("p", "Gold", "PASS")], "pipeline string, layer string, status string")
+    for score in (10.0, 20.0, 15.0):
+        scores = spark.createDataFrame([("p", score, "D", 0, 0, True)], "pipeline string, overall_score double, grade string, alert_count int, warning_count int, contract_valid boolean")
+        L.append_history(items, scores, f"{tmp_path}/log", "2024-01-01T00:00:00+00:00")
+        assert L.sla_runs(L.read_history(spark, f"{tmp_path}/log")).first().overall_score == score
+    assert L.read_history(spark, f"{tmp_path}/log").select("seq").distinct().count() == 6
+    assert L.read_history(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_a_second_run_resolves_nothing_more(spark, sf0001, tmp_path):
+    from churnlens.plans import jobs
+
+    first, second = (jobs.remediate_incidents(spark, sf0001, str(tmp_path)).collect() for _ in range(2))
+    assert any(r.outcome == "auto_resolved" for r in first)
+    assert sorted(second) == sorted(r for r in first if r.outcome != "auto_resolved")
+    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("resolved", "escalations")]
+    assert all(table.count() == table.select("id").distinct().count() for table in stored)
+
+
+def test_parquet_runs_are_replaced_one_by_one(spark, tmp_path):
+    for run, rows in (("20240101", 2), ("20240102", 3)):
+        spark.range(rows).withColumnRenamed("id", "promotion_id").write.parquet(f"{tmp_path}/in/ingestion_run_id={run}")
+    ingest.load_parquet_runs(spark, f"{tmp_path}/in", f"{tmp_path}/out", dt.datetime(2024, 1, 3))
+    ingest.load_parquet_runs(spark, f"{tmp_path}/in", f"{tmp_path}/out", dt.datetime(2024, 1, 4), ["20240102"])
+    stored = ingest.read_bronze(spark, f"{tmp_path}/out", "promotion_id long, ingested_at_utc timestamp, ingestion_run_id string")
+    assert {(r[0], r[1].day, r[2]) for r in stored.groupBy("ingestion_run_id", "ingested_at_utc").count().collect()} == {("20240101", 3, 2), ("20240102", 4, 3)}
+    with pytest.raises(FileNotFoundError):
+        ingest.load_parquet_runs(spark, f"{tmp_path}/in", f"{tmp_path}/out", dt.datetime(2024, 1, 4), ["20240103"])
