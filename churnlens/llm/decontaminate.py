@@ -51,22 +51,33 @@ def _common_run(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.nda
     return int(ends[0]) if len(ends) else n
 
 
+def _free_windows(free: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` successive places are all free."""
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    return np.flatnonzero(taken[length:] == taken[: max(len(taken) - length, 0)])
+
+
 def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Non-overlapping common stretches (place in item, place in text, length), longest first."""
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
     tiles, length = [], min(len(item), len(text))
     while length >= least:
-        in_item, in_text = window_hashes(item, length), window_hashes(text, length)
-        places = defaultdict(list)
-        for i, h in enumerate(in_item.tolist()):
+        starts, hashes, places = _free_windows(free_item, length), window_hashes(item, length), defaultdict(list)
+        for i, h in zip(starts.tolist(), hashes[starts].tolist()):
             places[h].append(i)
-        found = []
-        for j in np.flatnonzero(np.isin(in_text, in_item)).tolist():
-            for i in places[int(in_text[j])]:
+        # No stretch can be longer than the longest free part of the item.
+        room = np.diff(np.flatnonzero(~np.concatenate([[False], free_item, [False]]))).max() - 1
+        found, candidates = [], _free_windows(free_text, length) if len(starts) else starts
+        in_text = window_hashes(text, length)[candidates]
+        for k in np.flatnonzero(np.isin(in_text, hashes[starts])).tolist():
+            j = int(candidates[k])
+            for i in places[int(in_text[k])]:
                 longer = i and j and free_item[i - 1] and free_text[j - 1] and item[i - 1] == text[j - 1]
-                if not longer and (run := _common_run(item[i:], text[j:], free_item[i:], free_text[j:])) >= length:
+                if not longer and (run := _common_run(item[i:], text[j : j + room], free_item[i:], free_text[j : j + room])) >= length:
                     found.append((-run, i, j))
-        again = False
+            if found and -found[-1][0] == room:
+                break
+        again = bool(found) and -found[-1][0] == room
         for run, i, j in sorted(found):
             if free_item[i : i - run].all() and free_text[j : j - run].all():
                 free_item[i : i - run] = free_text[j : j - run] = False
@@ -83,11 +94,14 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[object, str]], seed: int):
         self.seed, self.ids, self.items, self.numbers = seed, [], [], {}
+        self.short: dict[int, dict[int, list[object]]] = {}  # ids of items below the seed's length, by length and hash
         hashes, owners, places = [], [], []
         for item_id, text in items:
             words = words_of(text)
-            if len(words) >= seed:
-                tokens = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], dtype=np.int64)
+            tokens = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], dtype=np.int64)
+            if 0 < len(words) < seed:
+                self.short.setdefault(len(words), {}).setdefault(int(window_hashes(tokens, len(words))[0]), []).append(item_id)
+            elif words:
                 h = window_hashes(tokens, seed)
                 hashes.append(h)
                 owners.append(np.full(len(h), len(self.items)))
@@ -102,6 +116,9 @@ class BenchmarkIndex:
         """Items of which the text holds at least ``coverage``: id, coverage and number of stretches."""
         words = words_of(text)
         tokens = np.fromiter(map(self.numbers.get, words, repeat(0)), dtype=np.int64, count=len(words))
+        for length, ids in self.short.items():
+            for h in np.unique(window_hashes(tokens, length)).tolist():
+                yield from ((item_id, 1.0, 1) for item_id in ids.get(h, ()))
         seeds = np.unique(window_hashes(tokens, self.seed))
         first, last = np.searchsorted(self.hashes, seeds), np.searchsorted(self.hashes, seeds, side="right")
         shared = [np.arange(a, b) for a, b in zip(first[first < last], last[first < last])]
@@ -142,8 +159,8 @@ def find_leaks(
     """Documents that hold at least ``coverage`` of the words of a benchmark item, in stretches of ``seed`` or more.
 
     One row per document row and item: the id, the item's id, ``coverage`` and ``stretches``.  Case and punctuation
-    do not count.  Null texts hold nothing; items of fewer than ``seed`` words (or null) are met by chance and are
-    not searched for.
+    do not count.  Items of fewer than ``seed`` words are found where all their words stand in a row.  Null texts hold
+    nothing, and null items and those without words are held by none.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     item_kind = dict(benchmark.dtypes)[item_col]

@@ -48,6 +48,7 @@ toolbar widget
 # Of these, the ones for parts that may hold articles or more prose than the article they belong to.
 ATTACHED_NAMES = frozenset("comment comments disqus promo promotion related replies reply respond sponsored".split())
 LINKED, STOPPED, LONG = 0.3, 0.12, 60  # share of linked characters, of stop words, and characters that decide a block
+FOREIGN = 0.04  # a page with a smaller share of stop words is in another language
 
 
 @dataclass
@@ -73,11 +74,14 @@ class Block:
     in_article: bool
     furniture: bool
     part: int  # number of the innermost part it lies in
+    known_language: bool = True  # whether stop words can tell prose on this page
 
     @cached_property
     def prose(self) -> bool:
         if self.linked > LINKED or len(self.text) < LONG:
             return False
+        if not self.known_language:
+            return True
         words = WORD.findall(self.text.lower())
         return sum(w in STOP_WORDS for w in words) >= STOPPED * len(words)
 
@@ -227,6 +231,27 @@ def mark_furniture(blocks: list[Block], parts: list[Part]) -> None:
         block.furniture |= hidden[block.part]
 
 
+def judge_language(blocks: list[Block]) -> None:
+    """On a page that hardly uses the known stop words, length and links alone tell prose."""
+    words = [word for block in blocks if block.linked <= LINKED and len(block.text) >= LONG for word in WORD.findall(block.text.lower())]
+    if sum(word in STOP_WORDS for word in words) < FOREIGN * len(words):
+        for block in blocks:
+            block.known_language = False
+
+
+def spread_links(blocks: list[Block]) -> None:
+    """Links don't count against the blocks of an article unless most of it is links: its headings and sources may be some."""
+    size: dict[int, float] = {}
+    links: dict[int, float] = {}
+    own = [block for block in blocks if block.in_article and not block.furniture]
+    for block in own:
+        size[block.region] = size.get(block.region, 0) + len(block.text)
+        links[block.region] = links.get(block.region, 0) + block.linked * len(block.text)
+    for block in own:
+        if 2 * links[block.region] <= size[block.region]:
+            block.linked = 0.0
+
+
 def settle(blocks: list[Block]) -> list[bool]:
     """Labels of all blocks; undecided ones follow the nearest decided neighbours.
 
@@ -262,7 +287,9 @@ def main_text(html: str | None) -> str:
     parser.feed(parser.page)
     parser.close()
     parser.flush()
+    judge_language(parser.blocks)
     mark_furniture(parser.blocks, parser.parts)
+    spread_links(parser.blocks)
     return "\n".join(b.text for b, kept in zip(parser.blocks, settle(parser.blocks)) if kept)
 
 

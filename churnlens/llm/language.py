@@ -8,7 +8,6 @@ with the largest cosine, and is rejected if even that one is too far away.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from churnlens.llm.columns import derive
 
 DIM = 4096
-LETTER = re.compile(r"[^\W\d_]")
 TEXT_BLOCK = 1 << 20
 ROWS_AT_ONCE = 512
 # Letters and all bytes beyond ASCII stay; digits, marks and white space become a space.
@@ -117,7 +115,7 @@ def _judge(texts: list[str | None], model: LanguageModel, min_letters: int) -> t
     out = []
     for start in range(0, max(1, len(texts)), ROWS_AT_ONCE):
         part = texts[start : start + ROWS_AT_ONCE]
-        lettered = np.array([bool(t) and LETTER.search(t) is not None for t in part], dtype=bool)
+        lettered = np.array([bool(t) and any(map(str.isalpha, t)) for t in part], dtype=bool)
         counts = np.array([trigram_counts(t) if ok else np.zeros(DIM, np.float32) for t, ok in zip(part, lettered)]).reshape(-1, DIM)
         if not model.languages:
             out.append((np.full(len(part), UNKNOWN, dtype=object), np.zeros(len(part)), ~lettered))

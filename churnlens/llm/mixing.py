@@ -36,13 +36,13 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, passes: float = 1.0, s
     share = F.coalesce("weight", F.lit(0.0)) / F.lit(total["weight"] or 1.0)
     rate = F.when(F.col("size") == 0, 1.0).otherwise(share * F.lit(float(total["size"] or 0)) * passes / F.col("size"))
     parts = F.greatest(F.lit(1), F.ceil(rate / LARGEST_RATE)).cast("int")
-    rates = known.select("_source", "size", rate.alias("rate"), parts.alias("_parts"))
+    rates = known.select("_source", "size", rate.alias("_rate"), parts.alias("_parts"))
     # Cumulative probabilities of 0, 1, 2, ... copies, far enough that the rest is below a float's precision.
     return rates.withColumn("_cumulative", F.expr("""
         aggregate(
-          sequence(1, cast(rate / _parts + 12 * sqrt(rate / _parts) + 24 as int)),
-          named_struct('p', exp(-rate / _parts), 'all', array(exp(-rate / _parts))),
-          (s, k) -> named_struct('p', s.p * rate / _parts / k, 'all', concat(s.all, array(element_at(s.all, -1) + s.p * rate / _parts / k))),
+          sequence(1, cast(_rate / _parts + 12 * sqrt(_rate / _parts) + 24 as int)),
+          named_struct('p', exp(-_rate / _parts), 'all', array(exp(-_rate / _parts))),
+          (s, k) -> named_struct('p', s.p * _rate / _parts / k, 'all', concat(s.all, array(element_at(s.all, -1) + s.p * _rate / _parts / k))),
           s -> s.all)"""))
 
 

@@ -46,7 +46,10 @@ class CentroidGraph(NamedTuple):
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
+    """Rows at length one, also those whose squares are too small or large for a float; zeros stay."""
+    largest = np.abs(rows).max(axis=1, keepdims=True, initial=0)
+    rows = rows / np.where(largest > 0, largest, 1)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
 
 def _stacked(vectors: pd.Series) -> np.ndarray:

@@ -117,3 +117,10 @@ def test_leaks_whole_reordered_and_partial(spark):
     assert found == [(-1, 10, 1.0, 1), (1, 10, 1.0, 1), (1, 10, 1.0, 1), (2, 10, 1.0, 2)]
     assert sorted(r["doc_id"] for r in drop_contaminated(docs, bench).collect()) == [3, 4, 5, 6]
     assert find_leaks(docs, bench.limit(0)).collect() == [] and find_leaks(docs.limit(0), bench).collect() == []
+
+
+def test_repeated_words_and_short_items(spark):
+    """A made-up text of one word a million times over takes no longer than others; short items are found whole."""
+    docs = spark.createDataFrame([(1, "go " * 1_000_000), (2, "here are only, three WORDS more"), (3, "three only words")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "go " * 50), (2, "only three words"), (3, "..."), (4, None)], "item_id int, text string")
+    assert {(r.doc_id, r.item_id, r.coverage) for r in find_leaks(docs, items).collect()} == {(1, 1, 1.0), (2, 2, 1.0)}

@@ -184,3 +184,32 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf0001):
         assert stage(spark, docs.limit(0), sf0001).collect() == []
     out = corpus_pipeline.run(spark, sf0001)
     assert {"shard", "slot"} < set(out.columns) and out.select("doc_id").distinct().count() > 50
+
+
+def test_article_keeps_its_links():
+    # A made-up article with a linked heading, a paragraph that is one link, and a list of sources.
+    lines = ["A linked heading", PROSE, "A paragraph that is one link", "Sources", "First source", "Second source"]
+    html = "<h2><a href=x>{}</a></h2><p>{}</p><p><a href=y>{}</a></p><h3>{}</h3><ul><li><a href=1>{}</a></li><li><a href=2>{}</a></li></ul>"
+    menu = "<nav><a href=m>Menu</a></nav>"
+    assert main_text(f"{menu}<article>{html.format(*lines)}</article>") == "\n".join(lines)
+
+
+def test_pages_in_other_languages():
+    text = "Это первый абзац статьи, в котором рассказывается о том, как живут люди в этом городе и что они делают каждый день."
+    page = f"<body><ul><li><a href=1>Меню</a><li><a href=2>Все новости нашего города за сегодня и за вчера, а также за весь год</a></ul><div><p>{text}</p><p>{text}</p></div></body>"
+    assert main_text(page) == f"{text}\n{text}"
+
+
+def test_only_letters_have_a_language(spark):
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(["½", "3² = 9", "the end", "Ⅷ"])], "doc_id int, text string, lang string")
+    found = identify_languages(docs, fit_languages(docs)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["und", "und", "en", "und"]
+
+
+def test_tiny_and_huge_vectors(spark):
+    """The nearest of made-up vectors by direction, whatever their length."""
+    rows = [(0, [1e-35, 0.0]), (1, [2e-35, 1e-37]), (2, [1e200, 1e200]), (3, [0.0, 3.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, df.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3]
+    assert [r.score for r in found] == pytest.approx([1 / (1 + 0.005**2) ** 0.5, 0.5**0.5, 0.0])

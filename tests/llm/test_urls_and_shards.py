@@ -135,3 +135,20 @@ def test_high_rates_empty_texts_and_no_rows(spark):
     counts = {r["source"]: r["count"] for r in mix_sources(docs, weights).groupBy("source").count().collect()}
     assert abs(counts["s"] - 5010) < 400 and "l" not in counts
     assert mix_sources(docs.limit(0), tempered_weights(docs.limit(0))).collect() == []
+
+
+def test_mixing_passes_a_column_named_rate(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 0.5)], "doc_id long, text string, source string, rate double")
+    weights = spark.createDataFrame([("x", 1.0)], "source string, weight double")
+    assert mix_sources(docs, weights).columns == [*docs.columns, "copy"]
+
+
+def test_rules_that_end_in_a_slash_need_a_path(spark):
+    # Made-up URLs, against a rule for all paths of .org and a blocklist of whole hosts.
+    urls = ["https://free-bets.example.com", "https://free-bets.example.com?x=1", "https://free-bets.example.com/a", "https://news.example.com", "https://free-bets.example.org", "https://free-bets.example.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = spark.createDataFrame([("free-bets.example.com", ""), ("free-bets.example.org", "")], "host string, path string")
+    rules = spark.createDataFrame([("org", "/", "allow")], "host string, path string, verdict string")
+    found = judge_urls(pages, blocked, rules).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "block", "block", "allow", "block", "allow"]
+    assert [r.rule for r in found] == [None] * 5 + ["org/"]
