@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -32,7 +32,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # No token of either kind joins a space to a character before it that is no white space, so texts can be cut there.
 STRETCH = re.compile(r" (?:[^ ]+|(?<=\s) | \Z)*")
 TEXT_BLOCK = 1 << 20
-STRETCHES_KEPT = 200_000
+STRETCHES_KEPT = 100_000
 
 
 class Tokenizer(NamedTuple):
@@ -188,17 +188,6 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(byte_level_bpe(path_a), piece_bpe(path_b))
 
 
-def _blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
-    block, size = [], 0
-    for text in texts:
-        block.append(text)
-        size += len(text or "")
-        if size > TEXT_BLOCK:
-            yield block
-            block, size = [], 0
-    yield block
-
-
 FIGURES = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>"
 
 
@@ -212,14 +201,13 @@ def link_tokens(docs: DataFrame, path_a: str, path_b: str, text_col: str = "text
 
     def run(texts: list[str | None]) -> dict:
         aligner, rows = _aligner(path_a, path_b), []
-        for block in _blocks(texts):
-            for parts in aligner.parts(block):
-                n_a, n_b, n_groups, groups, links = zip(*parts) if parts else [()] * 5
-                checksum = hashlib.sha256(";".join(groups).encode()).hexdigest() if parts else ""
-                rows.append((sum(n_a), sum(n_b), sum(n_groups), checksum, np.array(list(chain.from_iterable(links)), dtype=np.int64)))
+        for parts in aligner.parts(texts):
+            n_a, n_b, n_groups, groups, links = zip(*parts) if parts else [()] * 5
+            checksum = hashlib.sha256(";".join(groups).encode()).hexdigest() if parts else ""
+            rows.append((sum(n_a), sum(n_b), sum(n_groups), checksum, np.array(list(chain.from_iterable(links)), dtype=np.int64)))
         return dict(zip(["n_a", "n_b", "n_groups", "groups_sha256", "links"], zip(*rows) if rows else [[]] * 5))
 
-    return derive(docs, text_col, run, FIGURES)
+    return derive(docs, text_col, run, FIGURES, TEXT_BLOCK)
 
 
 def alignment_figures(docs: DataFrame, path_a: str, path_b: str, most_carried: int = 250_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

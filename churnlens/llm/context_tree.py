@@ -25,13 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnlens.llm.columns import text_blocks
 from churnlens.llm.lookup import Frequent, add_rare, frequent_from
 from churnlens.session import materialize
 
 DEPTH = 5
 END = b"\xff"  # no UTF-8 text has this byte
-TEXT_BLOCK = 1 << 22
-HASHES_KEPT = 500_000
+TEXT_BLOCK = 1 << 20
+HASHES_KEPT = 200_000
+PIECES_KEPT = 2_000_000
 
 
 class _Hashes(dict):
@@ -67,13 +69,35 @@ def _sequences(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    """Rows in blocks of a few megabytes of text, which is the last column."""
+    """Rows in blocks of about a megabyte of text, which is the last column, with the words of each text."""
     for batch in batches:
-        texts = batch.column(batch.num_columns - 1).cast(pa.binary())
-        size = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy()) // TEXT_BLOCK
-        edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
-        for low, high in zip(edges, edges[1:]):
-            yield batch.slice(low, high - low), [_words(text) for text in texts.slice(low, high - low).to_pylist()]
+        for block in text_blocks(batch, batch.num_columns - 1, TEXT_BLOCK):
+            yield block, [_words(text) for text in block.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
+
+
+class _Tally:
+    """Counts by key, from sorted pieces that are merged now and then."""
+
+    def __init__(self):
+        self.pieces, self.size = [], 0
+
+    def add(self, keys: np.ndarray, known: bool) -> None:
+        keys, uses = np.unique(keys, return_counts=True)
+        self.pieces.append((keys, uses * known, uses))
+        self.size += len(keys)
+        if self.size > PIECES_KEPT:
+            self.pieces = [self.merged()]
+            self.size = len(self.pieces[0][0])
+
+    @property
+    def full(self) -> bool:
+        """Whether even merged counts take much memory."""
+        return len(self.pieces) == 1 and self.size > PIECES_KEPT // 2
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, n, uses = map(np.concatenate, zip(*self.pieces)) if self.pieces else [np.zeros(0, dtype=np.int64)] * 3
+        keys, place = np.unique(keys, return_inverse=True)
+        return keys, *(np.bincount(place, counts, len(keys)).astype(np.int64) for counts in (n, uses))
 
 
 def count_contexts(docs: DataFrame, training: Column, text_col: str = "text") -> DataFrame:
@@ -83,15 +107,21 @@ def count_contexts(docs: DataFrame, training: Column, text_col: str = "text") ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
+        hashes, tallies = _Hashes(), {"word": _Tally(), "bytes": _Tally()}
+
+        def taken(kind: str) -> pa.RecordBatch:
+            keys, n, uses = tallies[kind].merged()
+            tallies[kind] = _Tally()
+            return pa.RecordBatch.from_arrays([pa.array([kind] * len(keys), pa.string()), *map(pa.array, (keys, n, uses))], ["kind", "key", "n", "uses"])
+
         for batch, texts in _blocks(batches):
             learnt = batch.column(0).to_pylist()
             for known in (True, False):
                 part = [words for words, training in zip(texts, learnt) if training == known]
-                words = np.unique(hashes.of(part), return_counts=True)
-                for kind, (keys, uses) in (("word", words), ("bytes", np.unique(_sequences(part)[0], return_counts=True))):
-                    columns = [pa.array([kind] * len(keys), pa.string()), *map(pa.array, (keys, uses * known, uses))]
-                    yield pa.RecordBatch.from_arrays(columns, ["kind", "key", "n", "uses"])
+                tallies["word"].add(hashes.of(part), known)
+                tallies["bytes"].add(_sequences(part)[0], known)
+            yield from [taken(kind) for kind, tally in tallies.items() if tally.full]
+        yield from map(taken, tallies)
 
     rows = docs.select(F.coalesce(training, F.lit(False)).alias("training"), text_col)
     found = rows.mapInArrow(run, "kind string, key long, n long, uses long")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +34,19 @@ class Frequent:
     def __init__(self, table: DataFrame, figures: list[str]):
         """``table`` has one row per ``key``, a long; its size must have a bound."""
         carried = table.select("key", *figures).orderBy("key").toPandas()
-        self.figures = figures
+        self.index = None  # built by each task
         self.shared = table.sparkSession.sparkContext.broadcast([carried[name].to_numpy() for name in carried])
 
     def sums(self, items: np.ndarray, edges: np.ndarray) -> tuple[list[np.ndarray], pa.ListArray]:
         """Each figure's sum over the items between two edges, and lists of the items that aren't frequent."""
-        keys, *columns = self.shared.value
-        place = np.minimum(np.searchsorted(keys, items), max(len(keys) - 1, 0))
-        known = keys[place] == items if len(keys) else np.zeros(len(items), dtype=bool)
-        place, rows, added = place[known], np.repeat(np.arange(len(edges) - 1), np.diff(edges))[known], []
-        for column in columns:
-            whole = np.issubdtype(column.dtype, np.integer)
-            total = np.zeros(len(edges) - 1, dtype=np.int64 if whole else np.float64)
-            np.add.at(total, rows, column[place])
+        if self.index is None:
+            self.index = pd.Index(self.shared.value[0])
+        place = self.index.get_indexer(items)
+        known, added = place >= 0, []
+        for column in self.shared.value[1:]:
+            figures = np.append(column, column.dtype.type(0))[place]  # -1, for an unknown item, is the 0 at the end
+            total = np.add.reduceat(np.append(figures, column.dtype.type(0)), edges[:-1]) if len(edges) > 1 else figures
+            total[edges[1:] == edges[:-1]] = 0
             added.append(total)
         left = np.concatenate([[0], np.cumsum(~known)])[edges].astype(np.int32)
         return added, pa.ListArray.from_arrays(pa.array(left), pa.array(items[~known]))
