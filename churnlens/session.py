@@ -44,11 +44,13 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Durable folder shared by all executors for job outputs and lineage cuts.
 
-    ``spark.checkpoint.dir`` names it on a cluster; without one, the catalog's
-    warehouse folder (``spark.sql.warehouse.dir``) is used, which is where
-    Spark keeps managed tables anyway.
+    ``spark.checkpoint.dir`` names it, and must on a cluster, where other
+    folders may be each machine's own.  A local session without one uses the
+    catalog's warehouse folder (``spark.sql.warehouse.dir``).
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return base or spark.conf.get("spark.sql.warehouse.dir")
 
 

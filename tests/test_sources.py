@@ -1,11 +1,13 @@
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
 from churnlens.operators import sla as L
 from churnlens.plans.publish import publish_layers
+from churnlens.session import shared_root
 from churnlens.sources import exports, ingest
 
 
@@ -204,3 +206,15 @@ def test_parquet_runs_are_replaced_one_by_one(spark, tmp_path):
     assert {(r[0], r[1].day, r[2]) for r in stored.groupBy("ingestion_run_id", "ingested_at_utc").count().collect()} == {("20240101", 3, 2), ("20240102", 4, 3)}
     with pytest.raises(FileNotFoundError):
         ingest.load_parquet_runs(spark, f"{tmp_path}/in", f"{tmp_path}/out", dt.datetime(2024, 1, 4), ["20240103"])
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def session(master, folder):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        settings = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": "/warehouse"}
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: settings[key]))
+
+    assert shared_root(session("local[2]", None)) == "/warehouse"
+    assert shared_root(session("yarn", "/shared")) == "/shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session("yarn", None))
