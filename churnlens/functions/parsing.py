@@ -76,16 +76,15 @@ def strict_amount_rejected(c) -> Column:
 
 
 def _lenient_parts(c):
-    """(number text, multiplier) of the lenient rule; the number is empty when unreadable."""
-    text = F.regexp_replace(F.regexp_replace(F.upper(_col(c)), r"[,\s]", ""), "MIO", "M")
-    text = F.replace(text, F.lit("MN"), F.lit("M"))
-    last = F.substring(text, -1, 1)
-    scaled = last.isin("K", "M")
-    mult = F.try_element_at(F.create_map(F.lit("K"), F.lit(1_000.0), F.lit("M"), F.lit(1_000_000.0)), last)
-    body = F.substr(text, F.lit(1), F.length(text) - scaled.cast("int"))
-    number = F.regexp_extract(body, "(" + LENIENT_NUMBER_PATTERN.strip("^$") + ")$", 0)
-    full = F.when(F.length(number) == F.length(body), number).otherwise(F.lit(""))
-    return full, F.coalesce(mult, F.lit(1.0))
+    """(number text, multiplier) of the lenient rule; the number is empty when unreadable.
+
+    Only one regular expression per value, as they take most of the time that reports spend on amounts.
+    """
+    text = F.translate(F.upper(_col(c)), ", \t\n\x0b\f\r", "")
+    text = F.replace(F.replace(text, F.lit("MIO"), F.lit("M")), F.lit("MN"), F.lit("M"))
+    number = F.regexp_extract(text, "^(" + LENIENT_NUMBER_PATTERN.strip("^$") + ")[KM]?$", 1)
+    mult = F.try_element_at(F.create_map(F.lit("K"), F.lit(1_000.0), F.lit("M"), F.lit(1_000_000.0)), F.substring(text, -1, 1))
+    return number, F.coalesce(mult, F.lit(1.0))
 
 
 def lenient_amount(c) -> Column:
@@ -111,13 +110,15 @@ def to_money(c) -> Column:
 def whole_json(text: Column) -> Column:
     """Variant of a text that is one JSON value and nothing else; null otherwise.
 
-    The parser stops after the first value, so the text must also parse as
-    the only item of a list and as the value of a key.
+    The parser stops after the first value, so the text is parsed as the first
+    of two items, of which the second is the text's own hash: it is found in its
+    place only if the text before it was one value.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = listed.isNotNull() & keyed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    # A function over a list of one item, as that parses the text only once.
+    found = F.transform(F.array(listed), lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(found, F.lit(0))
 
 
 def iso_timestamp(c) -> Column:

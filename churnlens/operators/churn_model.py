@@ -7,11 +7,12 @@ are a handful of class counts.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from churnlens.operators.conform import latest_customer_snapshot
 from churnlens.operators.features import customer_features, point_in_time_inputs, risk_bucket
 from churnlens.session import materialize
+from churnlens.sources.versions import commit_version, current_version, next_version
 
 CHURN_STATES = ("discounted_to_churn", "active_to_churn")
 
@@ -94,6 +96,30 @@ def fit_forest(frame: DataFrame, params: ForestParams = ForestParams()):
     return rf.fit(assembled), None
 
 
+def data_version(frame: DataFrame, params: ForestParams) -> str:
+    """A name for the rows of ``frame``, in whatever order, together with the way a forest is fitted to them.
+
+    Sums of the same amounts can differ in their last digits, so only six decimals count.
+    """
+    row = F.xxhash64("customer_id", "label", *[F.round(c, 6) for c in MODEL_FEATURES])
+    figures = frame.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
+    parts = params.partitions or frame.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return hashlib.sha256(repr((*figures, params, parts, MODEL_FEATURES)).encode()).hexdigest()[:32]
+
+
+def fit_once(frame: DataFrame, params: ForestParams, store: str):
+    """``fit_forest``, but a forest fitted to the same data before is read from ``store``, and a new one added to it."""
+    spark, root = frame.sparkSession, f"{store.rstrip('/')}/data={data_version(frame, params)}"
+    if found := current_version(spark, root):
+        return RandomForestClassificationModel.load(f"{found}/forest"), None
+    model, constant = fit_forest(frame, params)
+    if model is not None:
+        version = next_version(spark, root)
+        model.save(f"{version}/forest")
+        commit_version(spark, version)
+    return model, constant
+
+
 def score_frame(model, constant, frame: DataFrame) -> DataFrame:
     """Churn probability for every row of ``frame``."""
     if model is None:
@@ -108,11 +134,15 @@ def churn_scores(
     model_version: str = "rf-balanced-v1",
     run_at: dt.datetime = dt.datetime(2024, 12, 31),
     params: ForestParams = ForestParams(),
+    store: str | None = None,
 ) -> DataFrame:
-    """Train on the customer features and score the same customers (in sample)."""
+    """Train on the customer features and score the same customers (in sample).
+
+    With a folder ``store`` the same data is trained on only once.
+    """
     # Counting, fitting and scoring all read the frame: compute it once.
     frame = materialize(model_frame(features), "churn-model-frame")
-    model, constant = fit_forest(frame, params)
+    model, constant = fit_once(frame, params, store) if store else fit_forest(frame, params)
     scored = score_frame(model, constant, frame)
     return scored.select(
         "customer_id",

@@ -222,14 +222,13 @@ def strip_code_fence(text: Column) -> Column:
     return F.when(fenced, body).otherwise(t)
 
 
-def json_contract_errors(payload: Column, contract=DIGEST_KEYS) -> Column:
-    """Array of contract errors for one JSON text (empty when valid).
+def json_contract_errors(v: Column, contract=DIGEST_KEYS) -> Column:
+    """Array of contract errors for one parsed JSON text, null if it isn't JSON (empty when valid).
 
     ``contract`` lists (key, kind) pairs, kind ``str`` or ``list`` (of text).
     Types are read from the parsed variant, so a number is never mistaken
     for text.
     """
-    v = P.whole_json(strip_code_fence(payload))
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
     errors = []
     item_checks = []
@@ -251,8 +250,8 @@ def json_contract_errors(payload: Column, contract=DIGEST_KEYS) -> Column:
 
 def json_contract_audit(df: DataFrame, col: str, contract=DIGEST_KEYS, keys: Sequence[str] = ()) -> DataFrame:
     """Validate a column of JSON documents: ``keys``, ``contract_valid`` and ``errors``."""
-    errs = json_contract_errors(F.col(col), contract)
-    return df.select(*keys, errs.alias("errors")).select(*keys, (F.size("errors") == 0).alias("contract_valid"), "errors")
+    parsed = df.select(*keys, P.whole_json(strip_code_fence(F.col(col))).alias("_json"))
+    return parsed.select(*keys, json_contract_errors(F.col("_json"), contract).alias("errors")).select(*keys, (F.size("errors") == 0).alias("contract_valid"), "errors")
 
 
 def digest_contract_audit(digests: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ from churnlens.operators.common import latest_per_key
 
 REPORT_AS_OF = dt.datetime(2024, 12, 31)
 
+# The first columns of the raw feeds, up to the last one that reports read.
+CUSTOMER_COLUMNS = ("customer_id", "subscription_id", "signup_date", "churn_date", "region", "product_tier", "monthly_recurring_revenue")
+INVOICE_COLUMNS = ("customer_id", "invoice_id", "invoice_date", "invoice_amount")
+
 
 @dataclass
 class ReportingBundle:
@@ -31,7 +35,13 @@ class ReportingBundle:
 
 
 def conform_for_reporting(churn_records: DataFrame, invoices: DataFrame, promotions: DataFrame) -> ReportingBundle:
-    """Latest raw customer and invoice rows, every promotion row, parsed for reporting."""
+    """Latest raw customer and invoice rows, every promotion row, parsed for reporting.
+
+    Of rows that arrived at the same time the greatest counts.  The latest are picked from the first columns only, up to
+    the last one that reports read, which gives the same rows' values.
+    """
+    churn_records = churn_records.select(*CUSTOMER_COLUMNS, "ingestion_run_id", "ingested_at_utc")
+    invoices = invoices.select(*INVOICE_COLUMNS, "synced_at", "ingested_at_utc")
     cust_raw = latest_per_key(
         churn_records.withColumn("customer_id", F.trim("customer_id")).where(F.col("customer_id").isNotNull()),
         ["customer_id"],
@@ -94,6 +104,15 @@ def bundle_from_gold(customers: DataFrame, billing: DataFrame, promotions: DataF
     return ReportingBundle(people, bills, offers, "gold")
 
 
+def required_columns(bundle: ReportingBundle) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The columns without which a row is of little use to reports, per table."""
+    return {
+        "customers": (bundle.customers, ["customer_id", "signup_date", "product_tier"]),
+        "billing": (bundle.invoices, ["customer_id", "invoice_date", "invoice_amount"]),
+        "promotions": (bundle.promotions, ["customer_id", "start_date", "discount_percent"]),
+    }
+
+
 def filter_population(
     bundle: ReportingBundle,
     region: str = "All",
@@ -306,6 +325,35 @@ def daily_digest(bundle: ReportingBundle, health: DataFrame, summary_date: dt.da
     )
 
 
+def digest_document(figures: DataFrame, pipeline: str, generated_at: dt.datetime) -> DataFrame:
+    """The digest as a document for readers, one for each row of ``daily_digest``: what was found and what to do about it.
+
+    Laid out like the stored digests; the payload keeps the contract that ``quality.digest_contract_audit`` checks.
+    """
+    insights = [
+        F.format_string("%.1f%% of all customers have left.", F.col("churn_rate") * 100),
+        F.format_string("%d customers were invoiced, %d invoices in all.", "active_customers", "invoice_count"),
+        F.format_string("%d layers are healthy and %d are not.", "healthy_layers", "degraded_layers"),
+    ]
+    actions = [
+        F.when(F.col("critical_incidents") > 0, F.format_string("Work through the %d critical incidents first.", "critical_incidents")),
+        F.when(F.col("degraded_layers") > 0, F.lit("Check figures from degraded layers before passing them on.")),
+        F.when(F.col("invoice_count") == 0, F.lit("Find out why there are no invoices.")),
+    ]
+    payload = F.to_json(
+        F.struct(
+            F.col("summary_date").cast("string").alias("summary_date"),
+            "headline",
+            F.array(*insights).alias("insights"),
+            F.array_compact(F.array(*actions)).alias("actions"),
+            F.lit("computed from customers, invoices, monitors and incidents").alias("provenance"),
+        )
+    )
+    return figures.select(F.lit(pipeline).alias("pipeline"), F.lit(generated_at).cast("timestamp").alias("generated_at"), payload.alias("payload")).select(
+        F.substring(F.sha2(F.concat_ws("\n", "pipeline", F.col("generated_at").cast("string"), "payload"), 256), 1, 16).alias("digest_id"), "*"
+    )
+
+
 def dashboard_figures(kept: ReportingBundle) -> DataFrame:
     """Counts and KPIs of one filtered population (one segment: the whole kept set)."""
     counts = (

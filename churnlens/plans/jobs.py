@@ -391,16 +391,8 @@ def conform_for_reporting(spark: SparkSession, folder: str) -> DataFrame:
     return reporting_bundle(spark, folder).customers
 
 
-def required_columns(bundle) -> dict:
-    return {
-        "customers": (bundle.customers, ["customer_id", "signup_date", "product_tier"]),
-        "billing": (bundle.invoices, ["customer_id", "invoice_date", "invoice_amount"]),
-        "promotions": (bundle.promotions, ["customer_id", "start_date", "discount_percent"]),
-    }
-
-
 def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.column_completeness(required_columns(reporting_bundle(spark, folder)))
+    return Q.column_completeness(B.required_columns(reporting_bundle(spark, folder)))
 
 
 DASHBOARD_FILTER = {"region": "EU", "tier": "Pro", "start": dt.date(2024, 1, 1), "end": dt.date(2024, 3, 31)}
@@ -446,6 +438,14 @@ def daily_digest_figures(spark: SparkSession, folder: str) -> DataFrame:
     return B.daily_digest(reporting_bundle(spark, folder), M.health_summary(_layer_health(spark, folder)), DIGEST_DATE)
 
 
+def daily_digest_document(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the day's digest as a document with findings and actions, add it to the digests at ``out_dir`` and return it."""
+    out_dir, written_at = out_dir or shared_dir(spark, "digests"), dt.datetime.combine(DIGEST_DATE, dt.time(6))
+    document = materialize(B.digest_document(daily_digest_figures(spark, folder), "daily_digest", written_at), "digest")
+    document.write.mode("append").parquet(out_dir)
+    return document
+
+
 def dashboard_request(spark: SparkSession, folder: str) -> DataFrame:
     """Figures of one filtered dashboard view (see ``serve_dashboard`` for every panel)."""
     return B.dashboard_figures(B.filter_population(reporting_bundle(spark, folder), **DASHBOARD_FILTER))
@@ -568,9 +568,9 @@ SLA_AS_OF = dt.datetime(2025, 1, 15, 12, 0)
 SLA_HISTORY_AS_OF = dt.datetime(2025, 1, 1)
 
 
-def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS_OF) -> DataFrame:
-    bundle, snapshot = publish.reporting_source(spark, folder)
-    facts = L.data_facts(Q.table_completeness(required_columns(bundle)), snapshot, bundle.source_layer)
+def sla_items_full(spark: SparkSession, folder: str, as_of: dt.datetime = SLA_AS_OF, gold_root: str | None = None) -> DataFrame:
+    """Service-level items of every pipeline, judged by what reports are served from: tables under ``gold_root``, or the raw feeds."""
+    facts = publish.reporting_facts(spark, folder, gold_root)
     audit = Q.json_contract_audit(L.latest_digests(Tables(spark, folder).digests), "payload", keys=["pipeline", "generated_at"])
     status = audit.select("pipeline", F.col("generated_at").alias("digest_at"), F.col("contract_valid").alias("digest_valid"))
     return L.sla_items_full(facts, status, as_of)
@@ -580,6 +580,13 @@ def sla_items(spark: SparkSession, folder: str) -> DataFrame:
     return sla_items_full(spark, folder).select(*L.SLA_ITEM_COLUMNS)
 
 
+def published_sla_items(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the tables that reporting reads and judge the service levels of what was published, with targets and actual values."""
+    root = root or shared_dir(spark, "serving")
+    publish.publish_serving_tables(spark, folder, root)
+    return sla_items_full(spark, folder, gold_root=root)
+
+
 def sla_score(spark: SparkSession, folder: str) -> DataFrame:
     return L.sla_score(sla_items_full(spark, folder))
 

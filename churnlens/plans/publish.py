@@ -21,9 +21,10 @@ from churnlens.operators import features as G
 from churnlens.operators import lifecycle as S
 from churnlens.operators import quality as Q
 from churnlens.operators import reporting as B
+from churnlens.operators import sla as L
 from churnlens.operators import survival as K
 from churnlens.plans.layers import Bronze, Silver, features_from_silver, load_silver
-from churnlens.session import materialize, shared_dir
+from churnlens.session import materialize, shared_dir, shared_root
 from churnlens.sources.ingest import path_exists
 from churnlens.sources.keyed import BUCKETS, KeyedTable
 from churnlens.sources.tables import Tables, table_path
@@ -42,6 +43,11 @@ class SlaBreachError(RuntimeError):
     """Raised in strict mode after writing the report when an item failed."""
 
 
+def forest_store(spark: SparkSession) -> str:
+    """Where the churn models of all builds are kept, so that builds of the same data share one."""
+    return f"{shared_root(spark).rstrip('/')}/churnlens-forests"
+
+
 def publish_model(df: DataFrame, root: str, layer: str, name: str, build_id: str) -> DataFrame:
     """Write ``df`` whole under ``root/layer/name/build=<id>`` and swap the view to it."""
     spark = df.sparkSession
@@ -152,7 +158,7 @@ def publish_gold(
         return models[name].drop("model_built_at")
 
     feats = build("customer_features", features_from_silver(silver, as_of))
-    scores = build("churn_scores", M.churn_scores(feats, run_at=built_at))
+    scores = build("churn_scores", M.churn_scores(feats, run_at=built_at, store=forest_store(spark)))
     build("customer_ltv", G.customer_ltv(feats, scores))
     curves = build("kaplan_meier_curves", K.kaplan_meier_curves(feats))
     build("survival_milestones", K.survival_milestones(curves))
@@ -200,32 +206,62 @@ SERVED = ("customers", "billing", "promotions")
 
 
 def publish_serving_tables(spark: SparkSession, folder: str, root: str) -> None:
-    """Publish the three tables that reporting reads as the next version of ``root``, all or none."""
+    """Publish the three tables that reporting reads as the next version of ``root``, all or none.
+
+    With them goes what service levels are judged by: their rows, completeness and newest time.
+    """
     silver = load_silver(spark, folder)
     feats = materialize(features_from_silver(silver), "features")
     profile = silver.customer_snapshot.select("customer_id", "region", "signup_ts", "churn_ts")
-    customers = G.customer_ltv(feats, M.churn_scores(feats)).join(profile, "customer_id")
+    customers = G.customer_ltv(feats, M.churn_scores(feats, store=forest_store(spark))).join(profile, "customer_id")
     version = next_version(spark, root)
     for name, df in zip(SERVED, (customers, silver.billing_current, silver.promotions_resolved)):
         df.write.parquet(f"{version}/{name}")
+    _facts(*_read_served(spark, version)).write.parquet(f"{version}/facts")
     commit_version(spark, version)
 
 
+def _newest(times: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, times).agg(F.max("t").alias("snapshot_ts"))
+
+
+def _read_served(spark: SparkSession, version: str) -> tuple[B.ReportingBundle, DataFrame]:
+    """What reports are made from in a published version, and when it was written."""
+    tables = [spark.read.parquet(f"{version}/{name}") for name in SERVED]
+    return B.bundle_from_gold(*tables), _newest([t.select(F.col("_metadata.file_modification_time").alias("t")) for t in tables])
+
+
+def _facts(bundle: B.ReportingBundle, snapshot: DataFrame) -> DataFrame:
+    return L.data_facts(Q.table_completeness(B.required_columns(bundle)), snapshot, bundle.source_layer)
+
+
+def _served_version(spark: SparkSession, gold_root: str | None) -> str | None:
+    """The newest published version under ``gold_root``, if it has all tables that reports read."""
+    version = current_version(spark, gold_root) if gold_root else None
+    return version if version and all(path_exists(spark, f"{version}/{name}/_SUCCESS") for name in SERVED) else None
+
+
+def reporting_facts(spark: SparkSession, folder: str, gold_root: str | None = None) -> DataFrame:
+    """One row on what reports are made from: ``rows``, ``completeness``, ``snapshot_ts`` and ``source_layer``.
+
+    For published tables it was recorded when they were published; the raw feeds are counted.
+    """
+    version = _served_version(spark, gold_root)
+    if version and path_exists(spark, f"{version}/facts/_SUCCESS"):
+        return spark.read.parquet(f"{version}/facts")
+    return _facts(*reporting_source(spark, folder, gold_root))
+
+
 def reporting_source(spark: SparkSession, folder: str, gold_root: str | None = None) -> tuple[B.ReportingBundle, DataFrame]:
     """What reports are made from, and one row with the time of its data (``snapshot_ts``).
 
     Gold, if ``gold_root`` has a published version with all three tables; else the raw feeds in ``folder``.
     """
-    version = current_version(spark, gold_root) if gold_root else None
-    if version and all(path_exists(spark, f"{version}/{name}/_SUCCESS") for name in SERVED):
-        tables = [spark.read.parquet(f"{version}/{name}") for name in SERVED]
-        times = [t.select(F.col("_metadata.file_modification_time").alias("t")) for t in tables]
-        bundle = B.bundle_from_gold(*tables)
-    else:
-        raw = Bronze.load(spark, folder)
-        times = [t.select(F.col("ingested_at_utc").alias("t")) for t in (raw.churn_records, raw.invoices, raw.promotions)]
-        bundle = B.conform_for_reporting(raw.churn_records, raw.invoices, raw.promotions)
-    return bundle, reduce(DataFrame.unionByName, times).agg(F.max("t").alias("snapshot_ts"))
+    if version := _served_version(spark, gold_root):
+        return _read_served(spark, version)
+    raw = Bronze.load(spark, folder)
+    feeds = (raw.churn_records, raw.invoices, raw.promotions)
+    return B.conform_for_reporting(*feeds), _newest([t.select(F.col("ingested_at_utc").alias("t")) for t in feeds])
 
 
 def serve_gold_dashboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -272,7 +308,6 @@ def sla_report_run(
 
     All reports under ``out_dir`` share its history; each has a folder of its own, named by its time.
     """
-    from churnlens.operators import sla as L
     from churnlens.plans import jobs as J
 
     as_of = as_of or J.SLA_AS_OF

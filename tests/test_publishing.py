@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.operators import churn_model as CM
 from churnlens.operators import quality as Q
@@ -66,6 +67,30 @@ def test_reports_are_served_from_gold_once_it_is_there(spark, sf0001, tmp_path,
     assert row.ltv_cac == pytest.approx(18 * revenue.mean() / max(350, 0.65 * revenue.mean()))
     assert jobs.serve_dashboard(spark, sf0001, gold_root=root)["figures"].first().source_layer == "gold"
 
+    # Service levels are judged by what was recorded on publishing: none of the published tables is read.
+    items = jobs.sla_items_full(spark, sf0001, gold_root=root)
+    assert {path.split("/")[-2] for path in items.inputFiles() if root in path} == {"facts"}
+    found = {r.layer: r for r in items.where("pipeline = 'daily_digest'").collect()} or {r.layer: r for r in items.collect()}
+    assert found["Bronze"].actual.startswith(f"{row.customers + row.invoices + row.promotions} rows") and "source_layer=gold" in found["Gold"].evidence
+    assert all(r.target for r in found.values())
+
+
+def test_builds_of_the_same_data_share_a_forest(spark, tmp_path, monkeypatch):
+    fits, fit = [], CM.fit_forest
+    monkeypatch.setattr(CM, "fit_forest", lambda *args: fits.append(args) or fit(*args))
+    state = F.when(F.col("id") % 3 == 0, "active_to_churn").otherwise("active")
+    figures = [(F.col("id") * k % 17).cast("double").alias(c) for k, c in enumerate(CM.MODEL_FEATURES, 1)]
+    features = spark.range(200).select(F.col("id").cast("string").alias("customer_id"), state.alias("state_transition"), *figures)
+
+    def scores(df, params=FEW_TREES):
+        return {r.customer_id: r.churn_probability for r in CM.churn_scores(df, params=params, store=f"{tmp_path}/forests").collect()}
+
+    first = scores(features)
+    assert scores(features.orderBy(F.desc("customer_id"))) == first and len(fits) == 1
+    scores(features.where("customer_id <> '7'"))
+    scores(features, CM.ForestParams(num_trees=4, max_depth=4))
+    assert len(fits) == 3
+
 
 def test_backtest_never_looks_ahead(spark, sf001):
     silver, dates = load_silver(spark, sf001), (dt.datetime(2024, 3, 31), dt.datetime(2024, 6, 30))

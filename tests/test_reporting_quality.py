@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pytest
 
@@ -6,6 +7,7 @@ from churnlens.operators import monitoring as M
 from churnlens.operators import quality as Q
 from churnlens.operators import reporting as B
 from churnlens.operators import sla as L
+from churnlens.plans import jobs
 
 
 def _bundle(spark, customers, promotions, invoices=()):
@@ -136,3 +138,14 @@ def test_sla_score_and_history(spark):
     assert (latest.grade, latest.overall_score, latest.history_rows) == ("A", 96.5, 2)
     d = L.sla_run_deltas(runs, dt.datetime(2024, 1, 4)).first()
     assert (d.run_count, d.score_delta, d.breach_delta, d.hours_since_latest) == (2, 12.5, -2, 24.0)
+
+
+def test_digest_document_keeps_its_contract(spark, sf0001, tmp_path):
+    written = jobs.daily_digest_document(spark, sf0001, f"{tmp_path}/digests").first()
+    stored = spark.read.parquet(f"{tmp_path}/digests")
+    assert Q.digest_contract_audit(stored).first().contract_valid and L.latest_digests(stored).first().digest_id == written.digest_id
+    figures = spark.createDataFrame([(dt.date(2024, 1, 2), 0.25, 0, 0, 3, 1, 2, "h")], "summary_date date, churn_rate double, invoice_count long, active_customers long, healthy_layers long, degraded_layers long, critical_incidents long, headline string")
+    document = json.loads(B.digest_document(figures, "p", dt.datetime(2024, 1, 2)).first().payload)
+    assert document["summary_date"] == "2024-01-02" and len(document["actions"]) == 3 and "25.0%" in document["insights"][0]
+    calm = figures.selectExpr("* except (invoice_count, degraded_layers, critical_incidents)", "5L as invoice_count", "0L as degraded_layers", "0L as critical_incidents")
+    assert json.loads(B.digest_document(calm, "p", dt.datetime(2024, 1, 2)).first().payload)["actions"] == []
