@@ -1,14 +1,16 @@
 """Approximate nearest neighbours from balanced posting lists.
 
 Vectors are stored in lists around centroids; one near a border is stored in
-several.  A query reads the lists of its nearest centroids.  How many it takes
-depends on the table's size and on how much its vectors cluster, so it is
-measured: some queries are compared with all vectors, and the lists that hold
-their true neighbours show how far the others have to look.
+several.  A query walks the graph of centroids and reads the lists whose centroid
+is at most so many times as far away as the nearest one.  Which ratio it takes
+depends on how much the vectors cluster, so it is measured: some queries are
+compared with all vectors, and the lists that hold their true neighbours show how
+far the others have to look.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,6 +23,8 @@ from churnlens.session import materialize
 
 BLOCK_ROWS = 4_000  # vectors of a list that are compared at once
 ROWS_AT_ONCE = 256
+WALKS_AT_ONCE = 64
+LEAST_DISTANCE = 0.1  # a query nearer to a centroid than this is taken to be this far away, so that ratios have a meaning
 
 
 class CentroidGraph(NamedTuple):
@@ -44,6 +48,29 @@ class CentroidGraph(NamedTuple):
                 return beam, cosines
             before = beam
 
+    def relative_distances(self, vectors: np.ndarray, ratio: float, width: int = 16) -> np.ndarray:
+        """Each unit vector's distance to every centroid that a walk meets, in distances to the nearest; infinite for others.
+
+        The walk goes on from all centroids within ``ratio``, and from the ``width`` nearest, until it meets no new one.
+        """
+        lists = len(self.centroids)
+        distance = np.full((len(vectors), lists), np.inf, dtype=np.float32)
+        left = np.zeros(distance.shape, dtype=bool)
+        met = left.copy()
+        met[:, self.entries] = True
+        while met.any():
+            who, which = np.nonzero(met)
+            cosines = np.einsum("pd,pd->p", self.centroids[which], vectors[who])
+            distance[who, which] = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+            nearest = np.maximum(distance.min(axis=1, keepdims=True), LEAST_DISTANCE)
+            bound = np.maximum(ratio * nearest, np.partition(distance, min(width, lists) - 1, axis=1)[:, min(width, lists) - 1, None])
+            who, which = np.nonzero((distance <= bound) & np.isfinite(distance) & ~left)
+            left[who, which] = True
+            met[:] = False
+            met[who[:, None], self.links[which]] = True
+            met &= np.isinf(distance)
+        return distance / nearest
+
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     """Rows at length one, also those whose squares are too small or large for a float; zeros stay."""
@@ -58,38 +85,44 @@ def _stacked(vectors: pd.Series) -> np.ndarray:
 
 def balanced_centroids(sample: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
     """Centroids of groups of equal size, made by halving groups across their longest spread."""
-    groups = [sample]
-    while len(groups) < lists and max(map(len, groups)) > 1:
-        groups.sort(key=len)
-        group = groups.pop()
+    groups, made = [(-len(sample), 0, sample)], 1
+    while len(groups) < lists and groups[0][0] < -1:
+        group = heapq.heappop(groups)[2]
         axis = rng.standard_normal(group.shape[1])
         centred = group - group.mean(axis=0)
         for _ in range(8):
             axis = centred.T @ (centred @ axis)
             axis /= max(np.linalg.norm(axis), 1e-30)
         order = np.argsort(centred @ axis, kind="stable")
-        groups += [group[order[: len(group) // 2]], group[order[len(group) // 2 :]]]
-    centroids = _unit(np.array([g.mean(axis=0) for g in groups]))
+        for half in (group[order[: len(group) // 2]], group[order[len(group) // 2 :]]):
+            heapq.heappush(groups, (-len(half), made, half))
+            made += 1
+    centroids = _unit(np.array([group.mean(axis=0) for _, _, group in groups]))
     for _ in range(3):
-        nearest = (sample @ centroids.T).argmax(axis=1)
+        nearest = np.concatenate([(sample[start : start + 1024] @ centroids.T).argmax(axis=1) for start in range(0, len(sample), 1024)])
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
         centroids = np.where(np.abs(sums).sum(axis=1, keepdims=True) > 0, _unit(sums), centroids)
     return centroids.astype(np.float32)
 
 
+def _drawn(vectors: DataFrame, rows: int, most: int, seed: int) -> pd.DataFrame:
+    """About ``most`` of the ``rows`` vectors, or all if there are fewer, in order of their id."""
+    share = int(min(1.0, most / max(rows, 1)) * (1 << 40))
+    return vectors.where(F.pmod(F.xxhash64(F.lit(seed), "rep"), F.lit(1 << 40)) < share).toPandas().sort_values("rep")
+
+
 def fit_graph(vectors: DataFrame, rows: int, list_rows: int, max_rows: int, links: int = 24, seed: int = 9) -> CentroidGraph:
-    """Centroids for lists of about ``list_rows``, learnt from at most ``max_rows`` vectors drawn by a hash of the id."""
-    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "rep"), "rep").limit(max_rows).select("vector").toPandas()["vector"]
-    sample = _unit(np.stack(drawn.to_list()).astype(np.float64))
+    """Centroids for lists of about ``list_rows``, learnt from about ``max_rows`` vectors, drawn by a hash of the id, or from all if there are fewer."""
+    sample = _stacked(_drawn(vectors, rows, max_rows, seed)["vector"])
     lists = max(1, min(-(-rows // list_rows), len(sample) // 4))
     rng = np.random.default_rng(seed)
     centroids = balanced_centroids(sample, lists, rng)
     near = []
     for start in range(0, len(centroids), 1024):
         cosines = centroids[start : start + 1024] @ centroids.T
-        near.append(np.argsort(-cosines, axis=1, kind="stable")[:, 1 : links + 1])
-    near = np.concatenate(near) if len(centroids) > 1 else np.zeros((1, 1), dtype=np.int64)
+        near.append(np.argpartition(-cosines, min(links, len(centroids) - 1), axis=1)[:, : links + 1])
+    near = np.concatenate(near)
     entries = np.unique(np.linspace(0, len(centroids) - 1, 32).astype(np.int64))
     return CentroidGraph(centroids, near, entries)
 
@@ -116,21 +149,15 @@ def _storing_lists(graph: CentroidGraph, ratio: float, width: int):
     return run
 
 
-def _nearest_lists(centroids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """All lists in the order in which each vector reads them."""
-    return np.argsort(-(vectors.astype(np.float32) @ centroids.T), axis=1, kind="stable")
-
-
-def _read_lists(centroids: np.ndarray, width: int):
-    """The ``width`` lists that each query reads."""
+def _read_lists(graph: CentroidGraph, ratio: float):
+    """The lists that each query reads: those within ``ratio`` of the nearest."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.iloc[start : start + ROWS_AT_ONCE]
-                near = _nearest_lists(centroids, _stacked(part["vector"]))[:, :width]
-                who = np.repeat(np.arange(len(part)), near.shape[1])
-                yield pd.DataFrame({"list": near.ravel(), "rep": part["rep"].to_numpy()[who], "vector": part["vector"].to_numpy()[who]})
+            for start in range(0, len(batch), WALKS_AT_ONCE):
+                part = batch.iloc[start : start + WALKS_AT_ONCE]
+                who, which = np.nonzero(graph.relative_distances(_stacked(part["vector"]).astype(np.float32), ratio) <= ratio)
+                yield pd.DataFrame({"list": which, "rep": part["rep"].to_numpy()[who], "vector": part["vector"].to_numpy()[who]})
 
     return run
 
@@ -146,14 +173,14 @@ def _best(score: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return who[kept], which[kept]
 
 
-def lists_to_read(distinct: DataFrame, stored: DataFrame, asked: DataFrame, centroids: np.ndarray, k: int, recall: float, sample: int, seed: int = 9) -> int:
-    """How many lists queries must read to find the share ``recall`` of their ``k`` nearest vectors.
+def ratio_to_read(distinct: DataFrame, stored: DataFrame, asked: DataFrame, graph: CentroidGraph, k: int, recall: float, sample: int, seed: int = 9) -> float:
+    """Up to how many times the nearest centroid's distance queries must read to find the share ``recall`` of their ``k`` nearest vectors.
 
-    Measured on ``sample`` of the queries, drawn by a hash, which are compared with all vectors.
+    Measured on about ``sample`` of the queries, drawn by a hash, which are compared with all vectors.
     """
-    drawn = asked.orderBy(F.xxhash64(F.lit(seed), "rep"), "rep").limit(sample).toPandas()
+    drawn = _drawn(asked, asked.count(), sample, seed)
     if not len(drawn):
-        return 1
+        return 1.0
     queries, reps = _stacked(drawn["vector"]), drawn["rep"].to_numpy()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,11 +196,11 @@ def lists_to_read(distinct: DataFrame, stored: DataFrame, asked: DataFrame, cent
     near = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).select("query", "rep")
     held = stored.select("rep", "list").join(F.broadcast(near), "rep").toPandas()
     if not len(held):
-        return 1
-    place = np.argsort(_nearest_lists(centroids, queries), axis=1)
-    held["place"] = place[held["query"], held["list"]] + 1
-    needed = np.sort(held.groupby(["query", "rep"])["place"].min().to_numpy())
-    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))])
+        return 1.0
+    all_lists = np.sqrt(np.maximum(2 - 2 * (queries.astype(np.float32) @ graph.centroids.T), 0))
+    held["ratio"] = (all_lists / np.maximum(all_lists.min(axis=1, keepdims=True), LEAST_DISTANCE))[held["query"], held["list"]]
+    needed = np.sort(held.groupby(["query", "rep"])["ratio"].min().to_numpy())
+    return max(1.0, float(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))])) + 1e-4
 
 
 def nearest_neighbours(
@@ -182,10 +209,9 @@ def nearest_neighbours(
     k: int = 5,
     list_rows: int = 250,
     store_ratio: float = 1.15,
-    recall: float = 0.99,
-    least_width: int = 48,
+    recall: float = 0.97,
     measured_queries: int = 400,
-    max_fit_rows: int = 20_000,
+    max_fit_rows: int = 100_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -194,8 +220,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``, its cosine in double precision;
     equal scores go by the smaller id.  Null vectors, those of length zero, with null or non-finite components or
     of another dimension than most, and rows with a null id, take no part.  Equal vectors are indexed once.
-    Every query reads as many lists as finding the share ``recall`` of the true neighbours of ``measured_queries``
-    of them takes, and at least ``least_width``.
+    Every query reads the lists within a ratio of its nearest centroid's distance, such that ``measured_queries`` of them
+    find the share ``recall`` of their true neighbours.
     """
     usable = f"id is not null and vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
 
@@ -220,8 +246,8 @@ def nearest_neighbours(
     stored = materialize(distinct.mapInPandas(_storing_lists(graph, store_ratio, 8), schema), "neighbours")
     named = materialize(asked.join(distinct, "vector", "left").select(F.col("id").alias("query_id"), F.coalesce("rep", "id").alias("rep"), "vector"), "neighbours")
     probes = named.groupBy("rep").agg(F.first("vector").alias("vector"))
-    width = max(least_width, lists_to_read(distinct, stored, probes, graph.centroids, k, recall, measured_queries))
-    probes = probes.mapInPandas(_read_lists(graph.centroids, width), schema)
+    ratio = ratio_to_read(distinct, stored, probes, graph, k, recall, measured_queries)
+    probes = probes.mapInPandas(_read_lists(graph, ratio), schema)
     # A long list is cut into blocks, and its queries go to all of them.
     blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int")).drop("blocks")
