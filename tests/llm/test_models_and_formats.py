@@ -1,5 +1,7 @@
 """Learned models on held-out rows, archives on round trips, page text on made-up pages, neighbours on brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ import corpus_pipeline
 from churnlens.llm import jobs
 from churnlens.llm.html_text import extract_text, main_text
 from churnlens.llm.language import fit_languages, identify_languages, keep_identified
-from churnlens.llm.neighbours import nearest_neighbours
+from churnlens.llm.neighbours import fit_graph, nearest_neighbours
 from churnlens.llm.toxicity import fit_toxicity, score_toxicity
 from churnlens.llm.warc import digest_of, read_archives, write_archives
 
@@ -157,6 +159,17 @@ def test_neighbours_against_all_pairs(spark):
     assert got[got["query_id"] == 200].sort_values("rank")["vec_id"].tolist() == [100, 101, 102, 103, 104]
 
 
+def test_centroids_are_fitted_in_little_memory(spark):
+    rows = np.random.default_rng(4).standard_normal((20_000, 32)).astype("float32")
+    df = spark.createDataFrame(list(enumerate(rows.tolist())), "rep long, vector array<float>")
+    tracemalloc.start()
+    graph = fit_graph(df, len(rows), list_rows=4, max_rows=len(rows))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(graph.centroids) == 5_000
+    assert peak < 80 << 20
+
+
 def test_neighbours_are_found_among_many_lists(spark):
     """Vectors without clusters, whose neighbours lie scattered over many of the 1,200 lists."""
     x = np.random.default_rng(8).standard_normal((12_000, 64))
