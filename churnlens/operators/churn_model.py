@@ -1,7 +1,7 @@
-"""Churn scoring with an MLlib random forest, and held-out evaluation.
+"""Churn scoring with a random forest, and held-out evaluation.
 
-Training and scoring are distributed MLlib jobs; the only driver-side values
-are a handful of class counts.
+Training and scoring are distributed jobs; the driver holds only class counts
+and the trees.
 """
 
 from __future__ import annotations
@@ -12,15 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.conform import latest_customer_snapshot
 from churnlens.operators.features import customer_features, point_in_time_inputs, risk_bucket
+from churnlens.operators.forest import Forest, fit
 from churnlens.session import materialize
 from churnlens.sources.versions import commit_version, current_version, next_version
 
@@ -45,10 +43,6 @@ class ForestParams:
     min_instances_per_node: int = 5
     max_depth: int = 10
     max_bins: int = 32
-    # None: the session's shuffle partition count, so training spreads over
-    # the cluster as the customer table grows.
-    partitions: int | None = None
-    max_memory_mb: int = 2048
 
 
 def churn_label(state: Column) -> Column:
@@ -61,39 +55,15 @@ def model_frame(features: DataFrame) -> DataFrame:
     return features.select("customer_id", churn_label(F.col("state_transition")).alias("label"), *cols)
 
 
-def _balanced(frame: DataFrame) -> tuple[DataFrame, list]:
-    """Add weight N / (2 x class count); returns the frame and the class counts."""
-    counts = frame.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
-    total = sum(r["n"] for r in counts)
-    weights = {r["label"]: total / (2.0 * r["n"]) for r in counts}
-    w = F.lit(0.0)
-    for label, value in weights.items():
-        w = F.when(F.col("label") == label, F.lit(value)).otherwise(w)
-    return frame.withColumn("weight", w), counts
-
-
-def fit_forest(frame: DataFrame, params: ForestParams = ForestParams()):
+def fit_forest(frame: DataFrame, params: ForestParams = ForestParams()) -> tuple[Forest | None, float | None]:
     """Fit the forest, or return the constant class probability for one-class input."""
-    weighted, counts = _balanced(frame)
+    counts = {r["label"]: r["n"] for r in frame.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2:
-        return None, (float(counts[0]["label"]) if counts else 0.0)
-    assembled = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(weighted)
-    # A seeded forest repeats only under the same partitioning and row order.
-    parts = params.partitions or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    assembled = assembled.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
-    rf = RandomForestClassifier(
-        labelCol="label",
-        featuresCol="features",
-        weightCol="weight",
-        numTrees=params.num_trees,
-        seed=params.seed,
-        minInstancesPerNode=params.min_instances_per_node,
-        maxDepth=params.max_depth,
-        maxBins=params.max_bins,
-        featureSubsetStrategy="sqrt",
-        maxMemoryInMB=params.max_memory_mb,
-    )
-    return rf.fit(assembled), None
+        return None, float(next(iter(counts), 0.0))
+    # Both classes weigh the same: N / (2 x class count) for each row.
+    weights = [sum(counts.values()) / (2.0 * counts[label]) for label in (0.0, 1.0)]
+    grown = params.num_trees, params.max_depth, params.max_bins, params.min_instances_per_node, params.seed
+    return fit(frame, "customer_id", "label", MODEL_FEATURES, weights, *grown), None
 
 
 def data_version(frame: DataFrame, params: ForestParams) -> str:
@@ -103,30 +73,25 @@ def data_version(frame: DataFrame, params: ForestParams) -> str:
     """
     row = F.xxhash64("customer_id", "label", *[F.round(c, 6) for c in MODEL_FEATURES])
     figures = frame.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
-    parts = params.partitions or frame.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return hashlib.sha256(repr((*figures, params, parts, MODEL_FEATURES)).encode()).hexdigest()[:32]
+    return hashlib.sha256(repr((*figures, params, MODEL_FEATURES)).encode()).hexdigest()[:32]
 
 
 def fit_once(frame: DataFrame, params: ForestParams, store: str):
     """``fit_forest``, but a forest fitted to the same data before is read from ``store``, and a new one added to it."""
     spark, root = frame.sparkSession, f"{store.rstrip('/')}/data={data_version(frame, params)}"
     if found := current_version(spark, root):
-        return RandomForestClassificationModel.load(f"{found}/forest"), None
+        return Forest.load(spark, f"{found}/forest"), None
     model, constant = fit_forest(frame, params)
     if model is not None:
         version = next_version(spark, root)
-        model.save(f"{version}/forest")
+        model.save(spark, f"{version}/forest")
         commit_version(spark, version)
     return model, constant
 
 
-def score_frame(model, constant, frame: DataFrame) -> DataFrame:
+def score_frame(model: Forest | None, constant: float | None, frame: DataFrame) -> DataFrame:
     """Churn probability for every row of ``frame``."""
-    if model is None:
-        return frame.withColumn("churn_probability", F.lit(float(constant)))
-    assembled = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(frame)
-    scored = model.transform(assembled)
-    return scored.withColumn("churn_probability", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    return frame.withColumn("churn_probability", F.lit(float(constant)) if model is None else model.column(MODEL_FEATURES))
 
 
 def churn_scores(
@@ -173,7 +138,7 @@ def holdout_evaluation(features: DataFrame, params: ForestParams = ForestParams(
     train = frame.where(~F.col("_held")).drop("_held")
     hold = frame.where(F.col("_held")).drop("_held")
     model, constant = fit_forest(train, params)
-    scored = score_frame(model, constant, hold)
+    scored = materialize(score_frame(model, constant, hold).select("label", "churn_probability"), "holdout-scores")
     stats = scored.agg(
         F.count(F.lit(1)).alias("holdout_size"),
         F.sum("label").cast("bigint").alias("holdout_churners"),
@@ -223,7 +188,8 @@ def churn_backtest(
         train = labelled(frames[before], churned_soon(known, before, days))
         test = labelled(frames[date], churned_soon(latest, date, days))
         size = test.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).cast("long").alias("churners")).first()
-        auc = area_under_roc(score_frame(*fit_forest(train, params), test), size["churners"], size["n"])
+        scored = materialize(score_frame(*fit_forest(train, params), test).select("label", "churn_probability"), "backtest-scores")
+        auc = area_under_roc(scored, size["churners"], size["n"])
         rows.append((date.date(), train.count(), size["n"], size["churners"], auc))
     return customers.sparkSession.createDataFrame(
         rows, "observation_date date, train_customers long, active_customers long, churners long, auc double"
