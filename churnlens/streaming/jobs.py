@@ -71,7 +71,8 @@ def without_replays(rows: DataFrame, kept: DataFrame, delay: dt.timedelta = dt.t
         filter(new, t -> not exists(old, k -> t - k between 0 and {micros})), cast(array() as array<bigint>),
         (stay, t) -> if(size(stay) > 0 and t - element_at(stay, -1) <= {micros}, stay, array_append(stay, t)))""")
     stay = copies.select("invoice_id", F.explode(staying).alias("_t"))
-    once = named.dropDuplicates(["invoice_id", "synced_at"]).withColumn("_t", F.unix_micros("synced_at"))
+    # By the same columns as the join after it, so that whole rows are shuffled once.
+    once = named.withColumn("_t", F.unix_micros("synced_at")).dropDuplicates(["invoice_id", "_t"])
     return once.join(stay, ["invoice_id", "_t"], "left_semi").select(*rows.columns).unionByName(rows.where("invoice_id is null or synced_at is null"))
 
 

@@ -9,6 +9,7 @@ from churnlens.operators import sla as L
 from churnlens.plans.publish import publish_layers
 from churnlens.session import shared_root
 from churnlens.sources import exports, ingest
+from churnlens.streaming.jobs import without_replays
 
 
 def _tmp():
@@ -218,3 +219,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(session("yarn", "/shared")) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session("yarn", None))
+
+
+def test_whole_rows_are_shuffled_once_to_find_replays(spark, capsys):
+    rows = spark.createDataFrame([("a", dt.datetime(2024, 1, 1), "x")], "invoice_id string, synced_at timestamp, payload string")
+    found = without_replays(rows, rows.select("invoice_id", "synced_at").limit(0))
+    found.explain()
+    # The other two bring together each invoice's times.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 3
+    assert found.count() == 1
