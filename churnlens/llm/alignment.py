@@ -138,13 +138,13 @@ def groups_text(found: Alignment, size: int) -> str:
 
 
 class Part(NamedTuple):
-    """What a stretch of text adds to the figures of its document; a link is ``first id << 32 | second id``."""
+    """What a stretch of text adds to the figures of its document; a link is ``first id << 32 | second id``, in eight bytes."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    links: tuple[int, ...]
+    links: bytes
 
 
 class Aligner:
@@ -167,10 +167,10 @@ class Aligner:
         found = align(*(list(chain.from_iterable(row[side] for row in ids)) for side in (1, 2)), self.a.length, self.b.length)
         groups = groups_text(found, max(len(self.a.spell), len(self.b.spell))).split(";")
         i, j = found.links
-        links = (found.a[i] << 32 | found.b[j]).tolist()
+        links = (found.a[i] << 32 | found.b[j]).tobytes()
         group = link = 0
-        for (stretch, a, b), next_group, next_link in zip(ids, np.searchsorted(found.ends_a, sizes[:, 0], "right").tolist(), np.searchsorted(i, sizes[:, 0]).tolist()):
-            self.known[stretch] = Part(len(a), len(b), next_group - group, ";".join(groups[group:next_group]), tuple(links[link:next_link]))
+        for (stretch, a, b), next_group, next_link in zip(ids, np.searchsorted(found.ends_a, sizes[:, 0], "right").tolist(), (8 * np.searchsorted(i, sizes[:, 0])).tolist()):
+            self.known[stretch] = Part(len(a), len(b), next_group - group, ";".join(groups[group:next_group]), links[link:next_link])
             group, link = next_group, next_link
 
     def parts(self, texts: list[str | None]) -> list[list[Part]]:
@@ -204,7 +204,7 @@ def link_tokens(docs: DataFrame, path_a: str, path_b: str, text_col: str = "text
         for parts in aligner.parts(texts):
             n_a, n_b, n_groups, groups, links = zip(*parts) if parts else [()] * 5
             checksum = hashlib.sha256(";".join(groups).encode()).hexdigest() if parts else ""
-            rows.append((sum(n_a), sum(n_b), sum(n_groups), checksum, np.array(list(chain.from_iterable(links)), dtype=np.int64)))
+            rows.append((sum(n_a), sum(n_b), sum(n_groups), checksum, np.frombuffer(b"".join(links), dtype=np.int64)))
         return dict(zip(["n_a", "n_b", "n_groups", "groups_sha256", "links"], zip(*rows) if rows else [[]] * 5))
 
     return derive(docs, text_col, run, FIGURES, TEXT_BLOCK)

@@ -6,9 +6,10 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
-from churnlens.llm.alignment import align, alignment_figures, byte_level_bpe, groups_text, piece_bpe, ranks_among
+from churnlens.llm.alignment import Aligner, Tokenizer, align, alignment_figures, byte_level_bpe, groups_text, piece_bpe, ranks_among
 
 # Made-up texts with special tokens as plain text, odd white space, control characters and other scripts.
 TEXTS = [
@@ -78,3 +79,11 @@ def test_corpus_counts(spark, files, most_carried):
     assert Counter((r.doc_id, r.n_links, r.count_sum, r.n_best) for r in found) == expected
     assert {r.groups_sha256 for r in found if r.n_a == 0} == {""}
     assert alignment_figures(docs.limit(0), *files).count() == 0
+
+
+def test_remembered_links_take_eight_bytes_each():
+    letters = Tokenizer(lambda texts: [list(text.encode()) for text in texts], [bytes([i]) for i in range(128)], np.ones(128, dtype=np.int64))
+    (parts,) = Aligner(letters, letters).parts(["ab cd"])
+    links = b"".join(part.links for part in parts)
+    assert len(links) == 8 * len(" ab cd")
+    assert np.frombuffer(links, dtype=np.int64).tolist() == [i << 32 | i for i in b" ab cd"]
