@@ -11,6 +11,7 @@ stored.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from math import exp, factorial
 from typing import NamedTuple
 
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from churnlens.session import materialize
 
-ROWS_AT_ONCE = 1 << 15
+ROWS_AT_ONCE = 1 << 14  # whose bins and places fit in the cache of a core
 TREES_AT_ONCE = 8  # whose counts are handed on together
 CELLS = 500  # values that are closer than about a 500th, absolute or relative, can share a bin
 NO_CUT = 255  # every bin is at most this, so that all rows go left
+TOP = 6  # levels passed in one step: their 64 ends are the bits of a number
 
 # How often a bootstrap draws a row, by 16 random bits.
 DRAWS = np.searchsorted(np.cumsum([exp(-1) / factorial(n) for n in range(9)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
@@ -40,9 +42,11 @@ class Forest(NamedTuple):
 
     def probability(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """Mean share of the second class over all trees, for rows given by feature."""
-        bins, total = binned(values, self.cuts), 0.0
-        for feature, cut, share in zip(self.feature, self.cut, self.share):
-            total = total + share[reached(bins, feature, cut, len(share))]
+        width, total = self.share.shape[1], 0.0
+        rows = BinnedRows(binned(values, self.cuts), 1 + max(map(len, self.cuts)))
+        ends = open_ends(self.feature, self.cut, width, len(self.cuts), rows.bins)
+        for feature, cut, share, some in zip(self.feature, self.cut, self.share, ends):
+            total = total + share[rows.reached(feature, cut, some, width)]
         return total / len(self.share)
 
     def column(self, features: Sequence[str]) -> Column:
@@ -69,29 +73,73 @@ def binned(values: Sequence[np.ndarray], cuts: Sequence[np.ndarray]) -> np.ndarr
     return np.stack([np.searchsorted(c, v) for c, v in zip(cuts, values)]).astype(np.uint8)
 
 
-def reached(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, width: int) -> np.ndarray:
-    """The node that each row comes to in the level of ``width`` nodes, counted from 0."""
-    flat, rows = bins.ravel(), np.arange(bins.shape[1])
-    start, node = feature.astype(np.intp) * len(rows), np.zeros(len(rows), dtype=np.intp)
-    # Most of the time of a fit goes into this loop; writing to the same arrays halves it.
-    at, value, bound = np.empty_like(node), np.empty(len(rows), dtype=np.uint8), np.empty(len(rows), dtype=np.uint8)
-    for _ in range(width.bit_length() - 1):
-        np.take(start, node, out=at, mode="clip")
-        at += rows
-        np.take(flat, at, out=value, mode="clip")
-        np.take(cut, node, out=bound, mode="clip")
-        node += node
-        node += value > bound
-        node += 1
-    return node - (width - 1)
+def open_ends(feature: np.ndarray, cut: np.ndarray, width: int, features: int, bins: int) -> np.ndarray:
+    """For each tree, feature and bin, which nodes that feature leaves open to a row, as bits of a number.
+
+    The nodes are those of the level of ``width`` nodes, or of level ``TOP`` if that comes before.  A row comes to the
+    only node that all its features leave open.
+    """
+    levels = min(width.bit_length() - 1, TOP)
+    trees, places = np.arange(len(feature)), np.arange(bins)
+    ends = np.full((len(feature), features, bins), (1 << (1 << levels)) - 1, dtype=np.uint64)
+    for level in range(levels):
+        half = 1 << (levels - level - 1)
+        for node in range(1 << level):
+            left = ((1 << half) - 1) << (2 * half * node)
+            at = (1 << level) - 1 + node
+            goes_right = places > cut[:, at, None]
+            ends[trees, feature[:, at]] &= ~np.where(goes_right, np.uint64(left), np.uint64(left << half))
+    return ends
+
+
+class BinnedRows:
+    """Rows as the bins of their features, to be sent down many trees."""
+
+    def __init__(self, found: np.ndarray, bins: int):
+        """``found`` has the bin of each feature (first axis) and row."""
+        self.bins, self.size, self.flat = bins, found.shape[1], found.ravel()
+        # Two features are looked up at once.
+        self.pairs = [(found[i].astype(np.intp) * bins + found[i + 1]) if i + 1 < len(found) else found[i].astype(np.intp) for i in range(0, len(found), 2)]
+
+    def reached(self, feature: np.ndarray, cut: np.ndarray, ends: np.ndarray, width: int, rows: np.ndarray | None = None) -> np.ndarray:
+        """The node that each row, or each of ``rows``, comes to in the level of ``width`` nodes, counted from 0.
+
+        ``ends`` are the tree's ``open_ends``.
+        """
+        # Most of the time of a fit goes into this and the counting; "clip" lets numpy skip its check of each place.
+        left = None
+        for i, pair in enumerate(self.pairs):
+            table = (ends[2 * i, :, None] & ends[2 * i + 1]).ravel() if 2 * i + 1 < len(ends) else ends[2 * i]
+            found = table.take(pair if rows is None else pair.take(rows, mode="clip"), mode="clip")
+            left = found if left is None else np.bitwise_and(left, found, out=left)
+        # One bit is left; those below it are as many as the nodes before this one.
+        left -= np.uint64(1)
+        node, top = np.bitwise_count(left).astype(np.intp), min(width.bit_length() - 1, TOP)
+        if width >> top > 1:
+            rows = np.arange(self.size) if rows is None else rows
+            start = feature.astype(np.intp) * self.size
+            node += (1 << top) - 1
+            at, value, bound = np.empty_like(node), np.empty(len(node), dtype=np.uint8), np.empty(len(node), dtype=np.uint8)
+            for _ in range(width.bit_length() - 1 - top):
+                np.take(start, node, out=at, mode="clip")
+                at += rows
+                np.take(self.flat, at, out=value, mode="clip")
+                np.take(cut, node, out=bound, mode="clip")
+                node += node
+                node += value > bound
+                node += 1
+            node -= width - 1
+        return node
 
 
 def draws(keys: np.ndarray, salt: np.uint64) -> np.ndarray:
     """How often the tree with this ``salt`` draws each row."""
-    mixed = (keys ^ salt) * np.uint64(0xFF51AFD7ED558CCD)
+    mixed = keys ^ salt
+    mixed *= np.uint64(0xFF51AFD7ED558CCD)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xC4CEB9FE1A85EC53)
-    return DRAWS[mixed >> np.uint64(48)]
+    mixed >>= np.uint64(48)
+    return DRAWS.take(mixed.view(np.int64), mode="clip")
 
 
 def feature_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
@@ -119,6 +167,17 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held)
 
 
+def blocks_of(rows: DataFrame, features: Sequence[str], cuts: Sequence[np.ndarray]) -> DataFrame:
+    """``rows`` in blocks of some thousand, with their keys, classes and bins as bytes, which every level can read at once."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in _chunks(batches):
+            columns = chunk["key"].to_numpy(), chunk["label"].to_numpy().astype(np.uint8), binned([chunk[f].to_numpy() for f in features], cuts)
+            yield pd.DataFrame({name: [column.tobytes()] for name, column in zip(("keys", "classes", "bins"), columns)})
+
+    return materialize(rows.mapInPandas(pack, "keys binary, classes binary, bins binary"), "forest-blocks")
+
+
 def best_splits(counts: np.ndarray, weights: np.ndarray, least_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The split of each node that lowers the Gini impurity most, from counts by node, feature, bin and class.
 
@@ -151,6 +210,7 @@ def fit(
     rows = frame.select(F.xxhash64(key).alias("key"), F.col(label).cast("int").alias("label"), *features)
     rows = materialize(rows.repartition(frame.sparkSession.sparkContext.defaultParallelism, "key"), "forest-rows")
     cuts = feature_cuts(rows, features, min(bins, NO_CUT))
+    blocks = blocks_of(rows, features, cuts)
     bins, asked = 1 + max(map(len, cuts)), int(np.ceil(np.sqrt(len(features))))
     random, weights = np.random.default_rng(seed), np.array(weights)
     salts = random.integers(0, 1 << 64, trees, dtype=np.uint64)
@@ -164,17 +224,22 @@ def fit(
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts = np.zeros((trees, asked, width * bins * 2), dtype=np.int32)
-            for chunk in _chunks(batches):
-                found = binned([chunk[f].to_numpy() for f in features], cuts)
-                keys, classes = chunk["key"].to_numpy().view(np.uint64), chunk["label"].to_numpy()
-                flat, places = found.ravel(), np.arange(len(chunk))
+            ends = open_ends(feature, cut, width, len(features), bins)
+            for block in chain.from_iterable(batch.itertuples() for batch in batches):
+                keys, classes = np.frombuffer(block.keys, dtype=np.uint64), np.frombuffer(block.classes, dtype=np.uint8)
+                found = BinnedRows(np.frombuffer(block.bins, dtype=np.uint8).reshape(len(features), -1), bins)
+                twice = found.flat.astype(np.uint16) * 2
                 for tree in range(trees):
-                    node, drawn = reached(found, feature[tree], cut[tree], width), draws(keys, salts[tree])
-                    cell = node * (2 * bins) + classes
+                    drawn = draws(keys, salts[tree])
+                    some = np.flatnonzero(drawn > 0)  # over a third of the rows are not drawn
+                    node, times = found.reached(feature[tree], cut[tree], ends[tree], width, some), drawn[some].astype(np.float64)
+                    cell = node * (2 * bins)
+                    cell += classes[some]
                     for place in range(asked):
-                        start = choice[tree, :, place].astype(np.intp) * len(chunk)
-                        value = flat.take(start.take(node) + places).astype(np.intp)
-                        counts[tree, place] += np.bincount(cell + 2 * value, drawn, counts.shape[2]).astype(np.int32)
+                        at = (choice[tree, :, place].astype(np.intp) * len(keys)).take(node, mode="clip")
+                        at += some
+                        value = cell + twice.take(at, mode="clip")
+                        counts[tree, place] += np.bincount(value, times, counts.shape[2]).astype(np.int32)
             for first in range(0, trees, TREES_AT_ONCE):
                 some = range(first, min(first + TREES_AT_ONCE, trees))
                 yield pd.DataFrame({"tree": some, "counts": [counts[tree].tobytes() for tree in some]})
@@ -186,7 +251,7 @@ def fit(
             made = np.column_stack([place, last, sides.reshape(width, 4)]).astype(np.int64)
             return pd.DataFrame({"tree": part["tree"].iloc[:1], "splits": [made.tobytes()]})
 
-        counted = rows.mapInPandas(count, "tree int, counts binary")
+        counted = blocks.mapInPandas(count, "tree int, counts binary")
         splits = counted.groupBy("tree").applyInPandas(split, "tree int, splits binary").collect()
         made = np.stack([np.frombuffer(s["splits"], dtype=np.int64).reshape(width, 6) for s in sorted(splits, key=lambda s: s["tree"])])
         place, last, sides = made[..., 0], made[..., 1], made[..., 2:].reshape(trees, width, 2, 2) * weights

@@ -1,10 +1,11 @@
 """The churn forest: its splits against brute force, and that it depends on the rows alone."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import churn_model as CM
-from churnlens.operators.forest import best_splits, feature_cuts
+from churnlens.operators.forest import BinnedRows, best_splits, blocks_of, feature_cuts, open_ends
 
 
 def _gini(a, b):
@@ -52,3 +53,30 @@ def test_scores_do_not_depend_on_how_the_work_is_spread(spark):
     found = scores("8")
     assert scores("3") == found
     assert np.mean([(p > 0.5) == label for label, p in found.values()]) > 0.95
+
+
+@pytest.mark.parametrize("features", [1, 4, 7])
+def test_rows_reach_the_nodes_of_a_plain_walk(features):
+    random = np.random.default_rng(features)
+    found = random.integers(0, 32, (features, 300)).astype(np.uint8)
+    feature, cut = random.integers(0, features, (2, 1023)).astype(np.uint8), random.integers(0, 32, (2, 1023)).astype(np.uint8)
+    rows, some = BinnedRows(found, 32), np.flatnonzero(random.integers(0, 2, 300))
+    for level in range(11):
+        ends = open_ends(feature, cut, 1 << level, features, 32)
+        for tree in range(2):
+            expected = []
+            for row in found.T:
+                node = 0
+                for _ in range(level):
+                    node = 2 * node + 1 + (row[feature[tree, node]] > cut[tree, node])
+                expected.append(node - (1 << level) + 1)
+            assert rows.reached(feature[tree], cut[tree], ends[tree], 1 << level).tolist() == expected
+            assert rows.reached(feature[tree], cut[tree], ends[tree], 1 << level, some).tolist() == [expected[i] for i in some]
+
+
+def test_levels_read_blocks_of_rows(spark):
+    rows = spark.range(0, 50_000, 1, 2).select(F.xxhash64("id").alias("key"), (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 7).cast("double").alias("x"))
+    blocks = blocks_of(rows, ["x"], [np.arange(6.0)]).collect()
+    assert len(blocks) <= 6 and sum(len(b["classes"]) for b in blocks) == 50_000
+    found = {(k, c, x) for b in blocks for k, c, x in zip(np.frombuffer(b["keys"], dtype=np.int64).tolist(), b["classes"], b["bins"])}
+    assert found == {(r.key, r.label, int(r.x)) for r in rows.collect()}
