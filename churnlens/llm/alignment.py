@@ -31,8 +31,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 # No token of either kind joins a space to a character before it that is no white space, so texts can be cut there.
 STRETCH = re.compile(r" (?:[^ ]+|(?<=\s) | \Z)*")
-TEXT_BLOCK = 1 << 20
-STRETCHES_KEPT = 100_000
+# What a task remembers and what it aligns at once are small, as every core of an executor holds its own.
+TEXT_BLOCK = 1 << 17
+STRETCHES_KEPT = 50_000
 
 
 class Tokenizer(NamedTuple):
@@ -175,11 +176,11 @@ class Aligner:
 
     def parts(self, texts: list[str | None]) -> list[list[Part]]:
         """The parts of each text; none if it is null or empty, or if a tokenizer doesn't give its bytes back."""
-        if len(self.known) > STRETCHES_KEPT:
-            self.known.clear()
         cut = [STRETCH.findall(" " + text) if text else [] for text in texts]
         self._learn([stretch for stretch in dict.fromkeys(chain.from_iterable(cut)) if stretch not in self.known])
         found = [list(map(self.known.__getitem__, stretches)) for stretches in cut]
+        if len(self.known) > STRETCHES_KEPT:
+            self.known.clear()
         return [[] if None in parts else parts for parts in found]
 
 

@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from churnlens.llm.alignment import Aligner, Tokenizer, align, alignment_figures, byte_level_bpe, groups_text, piece_bpe, ranks_among
+from churnlens.llm.alignment import STRETCHES_KEPT, TEXT_BLOCK, Aligner, Tokenizer, align, alignment_figures, byte_level_bpe, groups_text, piece_bpe, ranks_among
 
 # Made-up texts with special tokens as plain text, odd white space, control characters and other scripts.
 TEXTS = [
@@ -87,3 +87,12 @@ def test_remembered_links_take_eight_bytes_each():
     links = b"".join(part.links for part in parts)
     assert len(links) == 8 * len(" ab cd")
     assert np.frombuffer(links, dtype=np.int64).tolist() == [i << 32 | i for i in b" ab cd"]
+
+
+def test_memory_of_stretches_has_a_bound_after_each_block():
+    letters = Tokenizer(lambda texts: [list(text.encode()) for text in texts], [bytes([i]) for i in range(128)], np.ones(128, dtype=np.int64))
+    aligner = Aligner(letters, letters)
+    for start in range(0, 90_000, 15_000):
+        (parts,) = aligner.parts([" ".join(map(str, range(start, start + 15_000)))])
+        assert len(parts) == 15_000 and len(aligner.known) <= STRETCHES_KEPT <= 50_000
+    assert TEXT_BLOCK <= 1 << 17
