@@ -8,6 +8,7 @@ join has no hot keys, and both ways give the same sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ITEMS_AT_ONCE = 1 << 17
+
 
 def frequent_from(table: DataFrame, count_col: str, most: int) -> int:
     """The count from which on an item is frequent, so that at most ``most`` items are; 0 if all can be."""
@@ -52,6 +55,18 @@ class Frequent:
         return added, pa.ListArray.from_arrays(pa.array(left), pa.array(items[~known]))
 
 
+def summed(batches: Iterator[pa.RecordBatch], at: int, frequent: Frequent, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Look up the lists in column ``at``, about ``ITEMS_AT_ONCE`` items at a time: a batch of long lists has millions."""
+    for batch in batches:
+        sizes = batch.column(at).value_lengths().fill_null(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // ITEMS_AT_ONCE)) + 1).tolist(), len(batch)]
+        for low, high in pairwise(cuts):
+            part, edges = batch.slice(low, high - low), np.concatenate([[0], np.cumsum(sizes[low:high])])
+            columns = list(part.columns)
+            added, columns[at] = frequent.sums(part.column(at).flatten().to_numpy(), edges)
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, [np.diff(edges), *added])], names)
+
+
 def sum_frequent(rows: DataFrame, items: str, frequent: Frequent, sums: str) -> DataFrame:
     """``rows`` with the columns of ``sums`` (names and types), one for each figure of ``frequent``.
 
@@ -61,14 +76,7 @@ def sum_frequent(rows: DataFrame, items: str, frequent: Frequent, sums: str) ->
     at = rows.columns.index(items)
     schema = StructType(rows.schema.fields + StructType.fromDDL(f"n_{items} bigint, {sums}").fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, columns = batch.column(at), list(batch.columns)
-            edges = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
-            added, columns[at] = frequent.sums(lists.flatten().to_numpy(), edges)
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, [np.diff(edges), *added])], schema.fieldNames())
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: summed(batches, at, frequent, schema.fieldNames()), schema)
 
 
 def add_rare(rows: DataFrame, items: str, table: DataFrame, sums: dict[str, str]) -> DataFrame:

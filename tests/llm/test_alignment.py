@@ -7,9 +7,11 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from churnlens.llm.alignment import STRETCHES_KEPT, TEXT_BLOCK, Aligner, Tokenizer, align, alignment_figures, byte_level_bpe, groups_text, piece_bpe, ranks_among
+from churnlens.llm.lookup import ITEMS_AT_ONCE, summed
 
 # Made-up texts with special tokens as plain text, odd white space, control characters and other scripts.
 TEXTS = [
@@ -96,3 +98,23 @@ def test_memory_of_stretches_has_a_bound_after_each_block():
         (parts,) = aligner.parts([" ".join(map(str, range(start, start + 15_000)))])
         assert len(parts) == 15_000 and len(aligner.known) <= STRETCHES_KEPT <= 50_000
     assert TEXT_BLOCK <= 1 << 17
+
+
+def test_long_lists_are_looked_up_in_parts():
+    class Even:
+        """Counts even items and leaves the odd ones."""
+
+        most = 0
+
+        def sums(self, items, edges):
+            self.most = max(self.most, len(items))
+            lists = [items[low:high] for low, high in zip(edges, edges[1:])]
+            return [np.array([(part % 2 == 0).sum() for part in lists])], pa.array([part[part % 2 == 1] for part in lists], pa.list_(pa.int64()))
+
+    lists, even = [None, [], *([list(range(i, i + 1000)) for i in range(600)]), None, [1, 2, 4]], Even()
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(lists))), pa.array(lists, pa.list_(pa.int64()))], ["id", "items"])
+    parts = list(summed(iter([batch, batch.slice(0, 0)]), 1, even, ["id", "items", "n_items", "even"]))
+    found = [row for part in parts for row in part.to_pylist()]
+    assert [(r["id"], r["n_items"], r["even"]) for r in found] == [(i, len(x or []), sum(k % 2 == 0 for k in x or [])) for i, x in enumerate(lists)]
+    assert [r["items"] for r in found] == [[k for k in x or [] if k % 2] for x in lists]
+    assert even.most <= ITEMS_AT_ONCE + 1000
