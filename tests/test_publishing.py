@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import churn_model as CM
 from churnlens.operators import quality as Q
 from churnlens.plans import jobs, publish
-from churnlens.plans.layers import load_silver
+from churnlens.plans.layers import Bronze, features_from_silver, load_silver
 
 FEW_TREES = CM.ForestParams(num_trees=5, max_depth=4)
 
@@ -48,6 +48,38 @@ def test_gated_build_publishes_all_or_nothing(spark, sf0001, tmp_path, quick_for
     assert publish.current_version(spark, f"{root}/gold").endswith("v=00000003")
 
 
+def small_feeds(spark, folder):
+    """Store feeds in which each record but those without a key was loaded twice, and changed."""
+    loads = [(f"run-{day}", dt.datetime(2024, 5, day), day) for day in (1, 2)]
+    customers = [(c, "S", "2024-01-01", churn, "EU", "Pro", f"{10 * day}", run, at) for c, churn in (("A", None), ("B", "2024-04-01"), (None, None)) for run, at, day in loads]
+    offers = [(f"P{day}", c, 1.0, "Loyalty", 5.0 * day, "2024-02-01", "sales", "crm", run, at) for c in ("A", None) for run, at, day in loads]
+    bills = [("A", i, "2024-03-01", f"{day}", "USD", "paid", 1.0 * day, 0.0, 1.0 * day, at, run, at) for i in ("I1", "I2", None) for run, at, day in loads]
+    load = "ingestion_run_id string, ingested_at_utc timestamp"
+    tables = {
+        "churn_records": (customers, f"customer_id string, subscription_id string, signup_date string, churn_date string, region string, product_tier string, monthly_recurring_revenue string, {load}"),
+        "promotions": (offers, f"promotion_id string, customer_id string, tenure_months double, discount_type string, discount_percent double, promotion_start_date string, promotion_channel string, source_system string, {load}"),
+        "invoices": (bills, f"customer_id string, invoice_id string, invoice_date string, invoice_amount string, currency string, payment_status string, invoice_subtotal double, discount_amount double, invoice_total double, synced_at timestamp, {load}"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def picks(df):
+    """Whether ``df`` has yet to pick the latest loads, rather than reading them as stored."""
+    return "Aggregate" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+FIGURES = ("customer_id", "monthly_recurring_revenue", "max_discount_percent", "invoice_count", "invoice_total_amount")
+EXPECTED = [("A", 20, 10.0, 2, 4.0), ("B", 20, 0.0, 0, 0.0)]
+
+
+def test_latest_loads_are_picked_once_for_all_models(spark, tmp_path):
+    silver, _ = publish.publish_silver(Bronze.load(spark, small_feeds(spark, tmp_path)), f"{tmp_path}/layers")
+    assert not any(map(picks, (silver.customer_snapshot, silver.promotions_resolved, silver.billing_for_rollup)))
+    assert sorted(map(tuple, features_from_silver(silver).select(*FIGURES).collect())) == EXPECTED
+
+
 def test_gate_stops_the_build(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(Q, "broken_rules", lambda *feeds: tuple(f.selectExpr("*", "cast(null as string) as broken_rule") for f in feeds))
     with pytest.raises(publish.QualityGateError):
