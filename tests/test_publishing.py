@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import churn_model as CM
+from churnlens.operators import features as G
 from churnlens.operators import quality as Q
 from churnlens.plans import jobs, publish
 from churnlens.plans.layers import Bronze, features_from_silver, load_silver
@@ -80,6 +81,14 @@ def test_latest_loads_are_picked_once_for_all_models(spark, tmp_path):
     assert sorted(map(tuple, features_from_silver(silver).select(*FIGURES).collect())) == EXPECTED
 
 
+def test_served_features_are_made_from_the_written_tables(spark, tmp_path, quick_forest, monkeypatch):
+    made, full = [], G.customer_features
+    monkeypatch.setattr(G, "customer_features", lambda *tables: made.append(tables) or full(*tables))
+    publish.publish_serving_tables(spark, small_feeds(spark, tmp_path), f"{tmp_path}/serving")
+    assert not any(map(picks, made[0][:3]))
+    assert sorted(map(tuple, full(*made[0]).select(*FIGURES).collect())) == EXPECTED
+
+
 def test_gate_stops_the_build(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(Q, "broken_rules", lambda *feeds: tuple(f.selectExpr("*", "cast(null as string) as broken_rule") for f in feeds))
     with pytest.raises(publish.QualityGateError):
