@@ -2,7 +2,9 @@
 
 import pytest
 
+from churnlens.operators.common import latest_per_key
 from churnlens.plans import jobs
+from churnlens.plans.layers import load_silver
 
 # Jobs that must stay inside the JVM (no Python evaluation nodes in their plans).
 JVM_ONLY = [
@@ -57,3 +59,20 @@ def test_scans_are_pruned(spark, sf0001):
     assert len(scans) == 1 and "payment_status" not in scans[0] and "invoice_amount" not in scans[0]
     scans = _scans(jobs.check_invoice_math(spark, sf0001))
     assert len(scans) == 1 and "customer_id" not in scans[0]
+
+
+def test_picks_of_numbered_ids_sort_by_a_hash_first(spark, sf0001):
+    silver = load_silver(spark, sf0001)
+    for picked in (silver.billing_current, silver.billing_for_rollup, silver.promotions_resolved):
+        sorts = [line.partition("Sort [")[2] for line in _plan(picked).splitlines() if " Sort [" in line]
+        # Spark's name for a computed grouping key.
+        assert sorts and all(s.startswith("_groupingexpression#") for s in sorts)
+
+
+def test_a_hash_before_the_keys_changes_no_pick(spark):
+    rows = [("a1", 1, "x", None), ("a1", 2, None, 5), ("a1", 2, "y", 4), ("a2", None, "z", 1), (None, 3, "v", 1), (None, 3, "w", None)]
+    df = spark.createDataFrame(rows, "id string, at int, text string, n int").select("text", "id", "n", "at")
+    expected = {("y", "a1", 4, 2), ("z", "a2", 1, None), ("w", None, None, 3)}
+    for alike in (False, True):
+        picked = latest_per_key(df, ["id"], ["at"], alike)
+        assert picked.columns == df.columns and {tuple(r) for r in picked.collect()} == expected
