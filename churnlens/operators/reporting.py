@@ -64,6 +64,7 @@ def conform_for_reporting(churn_records: DataFrame, invoices: DataFrame, promoti
         invoices.withColumn("invoice_id", F.trim("invoice_id")).where(F.col("invoice_id").isNotNull()),
         ["invoice_id"],
         ["synced_at", "ingested_at_utc"],
+        alike=True,
     )
     inv = inv_raw.select(
         "invoice_id",
